@@ -146,20 +146,6 @@ def load_append(store: StoredTable, batch: DataFrame) -> None:
     store.append(batch)
 
 
-def _partitions_of(df: DataFrame, column: str) -> set:
-    return {r[0] for r in df.select(column).distinct().collect()}
-
-
-def _touched(store: StoredTable, batch: DataFrame, key: list[str]) -> tuple[DataFrame, set]:
-    """Stored rows of the partitions the batch writes to or holds keys in, and those partitions."""
-    p = store.partition_by
-    current = store.read()
-    keys = batch.select(*key).distinct()
-    old_homes = current.join(keys, key, "left_semi").select(p).distinct()
-    parts = _partitions_of(batch.select(p).unionByName(old_homes), p)
-    return current.where(in_partitions(p, parts)), parts
-
-
 def in_partitions(column: str, values: set) -> Column:
     non_null = [v for v in values if v is not None]
     cond = F.col(column).isin(non_null) if non_null else F.lit(False)
@@ -168,35 +154,77 @@ def in_partitions(column: str, values: set) -> Column:
     return cond
 
 
-def load_merge(store: StoredTable, batch: DataFrame, unique_key: str | Sequence[str]) -> None:
+def _plan_partitions(store: StoredTable, batch: DataFrame, key: list[str], moves: bool) -> tuple[set, set]:
+    """Partitions a keyed load rewrites, and those of them left holding rows.
+
+    One small job: stored (key, partition) pairs are matched with the batch keys and
+    reduced per partition; only partition values reach the driver. With ``moves``
+    matched stored rows leave their partition (they are replaced by batch rows).
+    """
+    p = store.partition_by
+    hit_keys = batch.select(*key).distinct().withColumn("__hit", F.lit(True))
+    stored = (
+        store.read()
+        .select(*key, p)
+        .join(hit_keys, key, "left")
+        .groupBy(p)
+        .agg(
+            F.count_if(F.col("__hit").isNotNull()).alias("__hits"),
+            F.count_if(F.col("__hit").isNull()).alias("__rest"),
+        )
+        .where(F.col("__hits") > 0)
+        .select(p, (F.col("__rest") > 0).alias("__kept"), F.lit(False).alias("__batch"))
+    )
+    incoming = batch.select(p).distinct().select(p, F.lit(True).alias("__kept"), F.lit(True).alias("__batch"))
+    rows = stored.unionByName(incoming).collect()
+    wanted = {r[0] for r in rows}
+    present = {r[0] for r in rows if r[2] or r[1] or not moves}
+    return wanted, present
+
+
+def load_merge(store: StoredTable, batch: DataFrame, unique_key: str | Sequence[str], check_keys: bool = True) -> None:
+    """Full-row upsert; ``check_keys=False`` when the batch is unique by construction."""
     key = _keys(unique_key)
-    _unique_keys(batch, key)
-    affected, parts = _touched(store, batch, key)
-    store.replace_partitions(merge(affected, batch, key), parts)
+    if check_keys:
+        _unique_keys(batch, key)
+    parts, present = _plan_partitions(store, batch, key, moves=True)
+    affected = store.read().where(in_partitions(store.partition_by, parts))
+    store.replace_partitions(merge(affected, batch, key), parts, present)
 
 
 def load_merge_columns(
-    store: StoredTable, batch: DataFrame, unique_key: str | Sequence[str], update_columns: Sequence[str]
+    store: StoredTable,
+    batch: DataFrame,
+    unique_key: str | Sequence[str],
+    update_columns: Sequence[str],
+    check_keys: bool = True,
 ) -> None:
+    """Upsert where matched rows keep every column but ``update_columns`` (and stay put)."""
     key = _keys(unique_key)
-    _unique_keys(batch, key)
-    affected, parts = _touched(store, batch, key)
-    store.replace_partitions(merge_columns(affected, batch, key, update_columns), parts)
+    if check_keys:
+        _unique_keys(batch, key)
+    if store.partition_by in update_columns:
+        raise ValueError("the partition column cannot be an update column")
+    parts, present = _plan_partitions(store, batch, key, moves=False)
+    affected = store.read().where(in_partitions(store.partition_by, parts))
+    new = merge_columns(affected, batch, key, update_columns)
+    # matched rows stay in their stored partition; only new keys land in batch partitions
+    store.replace_partitions(new, parts, None)
 
 
 def load_delete_insert(store: StoredTable, batch: DataFrame, unique_key: str | Sequence[str]) -> None:
     key = _keys(unique_key)
-    affected, parts = _touched(store, batch, key)
-    store.replace_partitions(delete_insert(affected, batch, key), parts)
+    parts, present = _plan_partitions(store, batch, key, moves=True)
+    affected = store.read().where(in_partitions(store.partition_by, parts))
+    store.replace_partitions(delete_insert(affected, batch, key), parts, present)
 
 
 def load_insert_overwrite(store: StoredTable, batch: DataFrame) -> None:
     """Dynamic partition overwrite: the batch's partitions are replaced, nothing else."""
-    parts = _partitions_of(batch, store.partition_by)
-    store.replace_partitions(batch, parts)
+    store.overwrite_partitions(batch)
 
 
-def load_replace_where(store: StoredTable, batch: DataFrame, predicate: Column) -> None:
+def load_replace_where(store: StoredTable, batch: DataFrame, predicate: Column, check_batch: bool = True) -> None:
     """Delete stored rows matching the predicate, then insert the batch.
 
     Only partitions holding matching rows or batch rows are rewritten; with a
@@ -204,9 +232,18 @@ def load_replace_where(store: StoredTable, batch: DataFrame, predicate: Column)
     """
     p = store.partition_by
     hit = F.coalesce(predicate, F.lit(False))
-    if batch.where(~hit).limit(1).count():
+    if check_batch and batch.where(~hit).limit(1).count():
         raise ValueError("batch holds rows outside the replace predicate")
-    current = store.read()
-    parts = _partitions_of(current.where(hit).select(p).unionByName(batch.select(p)), p)
-    affected = current.where(in_partitions(p, parts))
-    store.replace_partitions(affected.where(~hit).unionByName(batch), parts)
+    stored = (
+        store.read()
+        .groupBy(p)
+        .agg(F.count_if(hit).alias("__hits"), F.count_if(~hit).alias("__rest"))
+        .where(F.col("__hits") > 0)
+        .select(p, (F.col("__rest") > 0).alias("__kept"))
+    )
+    incoming = batch.select(p).distinct().select(p, F.lit(True).alias("__kept"))
+    rows = stored.unionByName(incoming).collect()
+    parts = {r[0] for r in rows}
+    present = {r[0] for r in rows if r[1]}
+    affected = store.read().where(in_partitions(p, parts))
+    store.replace_partitions(affected.where(~hit).unionByName(batch), parts, present)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from urllib.parse import unquote
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -30,6 +31,16 @@ log = logging.getLogger("martkit")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _parse(value: str, dtype: str):
+    if dtype == "date":
+        return dt.date.fromisoformat(value)
+    if dtype.startswith("timestamp"):
+        return dt.datetime.fromisoformat(value)
+    if dtype in ("int", "bigint", "smallint", "tinyint"):
+        return int(value)
+    return value
+
+
 def _partition_dir(value) -> str:
     if value is None:
         return NULL_PARTITION
@@ -49,25 +60,64 @@ class StoredTable:
         self.schema = schema
         self.partition_by = partition_by
         self.columns = [f.name for f in schema.fields]
+        self._exists = False
+        self._df: DataFrame | None = None
 
     # reading -----------------------------------------------------------
     def exists(self) -> bool:
-        try:
-            self.spark.read.schema(self.schema).parquet(self.path)
-            return True
-        except AnalysisException:
-            return False
+        if not self._exists:
+            try:
+                self._df = self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+                self._exists = True
+            except AnalysisException:
+                return False
+        return True
 
     def read(self) -> DataFrame:
-        """The stored rows, in schema column order; an absent table reads as empty."""
-        try:
-            df = self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
+        """The stored rows, in schema column order; an absent table reads as empty.
+
+        The file listing is kept until this object writes again.
+        """
+        if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        return df.select(*self.columns)
+        if self._df is None:
+            self._df = self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+        return self._df
+
+    def max_partition_value(self):
+        """Largest non-NULL partition value holding rows, or None.
+
+        Candidates come from the file listing; each is confirmed by a scan pruned to
+        that one partition (an emptied partition keeps one empty file), so this
+        usually costs one tiny job however large the table is.
+        """
+        for value in sorted(self.partition_values(), reverse=True):
+            if self.read().where(F.col(self.partition_by) == F.lit(value)).limit(1).count():
+                return value
+        return None
 
-    def is_empty(self) -> bool:
-        return not self.exists() or self.read().limit(1).count() == 0
+    def partition_values(self) -> set:
+        """Partition values holding data files, read from the file listing (no Spark job).
+
+        The planner lists these files anyway; the values are the ``column=value``
+        folder names, typed like the partition column. NULL is left out.
+        """
+        if not self.partition_by or not self.exists():
+            return set()
+        marker = f"/{self.partition_by}="
+        dtype = self.schema[self.partition_by].dataType.simpleString()
+        raw = set()
+        for f in self.read().inputFiles():
+            i = f.rfind(marker)
+            if i >= 0:
+                value = unquote(f[i + len(marker):].split("/", 1)[0])
+                if value != NULL_PARTITION:
+                    raw.add(value)
+        return {_parse(value, dtype) for value in raw}
+
+    def _written(self) -> None:
+        self._exists = True
+        self._df = None
 
     # writing -----------------------------------------------------------
     def _conform(self, df: DataFrame) -> DataFrame:
@@ -86,20 +136,52 @@ class StoredTable:
         return df.write
 
     def overwrite(self, df: DataFrame) -> None:
+        """Replace the whole table (checkpointing first if the rows were read from it)."""
         df = self._conform(df)
         if self.exists():
             df = df.checkpoint()
         self._writer(df).mode("overwrite").parquet(self.path)
+        self._written()
         log.info("overwrote %s", self.path)
 
     def append(self, df: DataFrame) -> None:
         self._writer(self._conform(df)).mode("append").parquet(self.path)
+        self._written()
         log.info("appended to %s", self.path)
 
-    def replace_partitions(self, df: DataFrame, partitions: Iterable) -> None:
+    def overwrite_partitions(self, df: DataFrame) -> None:
+        """Dynamic partition overwrite: partitions holding rows of ``df`` are replaced.
+
+        Files are swapped only at job commit, so ``df`` may read this table.
+        """
+        if not self.partition_by:
+            raise ValueError("overwrite_partitions needs a partitioned table")
+        if not self.exists():
+            self.overwrite(df)
+            return
+        (
+            self._writer(self._conform(df))
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path)
+        )
+        self._written()
+
+    def clear_partitions(self, values: Iterable) -> None:
+        """Leave the listed partitions without rows."""
+        data_schema = StructType([f for f in self.schema.fields if f.name != self.partition_by])
+        empty = self.spark.createDataFrame([], data_schema)
+        for value in values:
+            # static overwrite of one partition folder with no rows clears it
+            empty.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={_partition_dir(value)}")
+        self._written()
+
+    def replace_partitions(self, df: DataFrame, partitions: Iterable, present: Iterable | None = None) -> None:
         """Make each listed partition hold exactly the rows of ``df`` for it.
 
-        Rows of ``df`` outside the listed partitions are an error of the caller.
+        ``present`` names the partitions ``df`` has rows in, when the caller knows;
+        otherwise they are collected (one small job). Listed partitions without
+        rows are emptied.
         """
         if not self.partition_by:
             raise ValueError("replace_partitions needs a partitioned table")
@@ -109,25 +191,18 @@ class StoredTable:
         if not self.exists():
             self.overwrite(df)
             return
-        new = self._conform(df).checkpoint()
-        present = {r[0] for r in new.select(self.partition_by).distinct().collect()}
-        stray = present - wanted
-        if stray:
-            raise ValueError(f"rows outside the partitions being replaced: {sorted(stray, key=str)[:5]}")
+        new = self._conform(df)
+        if present is None:
+            present = {r[0] for r in new.select(self.partition_by).distinct().collect()}
+            stray = set(present) - wanted
+            if stray:
+                raise ValueError(f"rows outside the partitions being replaced: {sorted(stray, key=str)[:5]}")
+        present = set(present)
         if present:
-            (
-                self._writer(new)
-                .mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .parquet(self.path)
-            )
+            self.overwrite_partitions(new)
         emptied = wanted - present
         if emptied:
-            data_schema = StructType([f for f in self.schema.fields if f.name != self.partition_by])
-            empty = self.spark.createDataFrame([], data_schema)
-            for value in emptied:
-                # static overwrite of one partition folder with no rows clears it
-                empty.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={_partition_dir(value)}")
+            self.clear_partitions(emptied)
         log.info("replaced %d partitions of %s (%d emptied)", len(wanted), self.path, len(emptied))
 
     def stored_partitions(self, condition=None) -> set:

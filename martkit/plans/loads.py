@@ -60,6 +60,8 @@ STG_PAYMENTS_SCHEMA = StructType(
 )
 
 LOOKBACK_DAYS = 3
+# Replayed sources hold one row per order id and staged payments one per payment id,
+# so the loads below skip the merge's repeated-key check.
 # the three columns a matched row takes from the batch in the column-limited merge
 MERGE_UPDATE_COLUMNS = ("status", "amount", "updated_at")
 
@@ -108,7 +110,9 @@ def _store(spark: SparkSession, path: str, schema: StructType) -> StoredTable:
 
 
 def _watermark(store: StoredTable):
-    return inc.high_water_mark(store.read(), "order_date") if store.exists() else None
+    """Latest order_date in the target: the targets are partitioned by it, so the
+    maximum comes from the partition folders holding data."""
+    return store.max_partition_value()
 
 
 def _date_of(run: dt.datetime) -> dt.date:
@@ -141,7 +145,7 @@ def run_merge_update_columns(store: StoredTable, src: OrderFactSource, run: dt.d
         inc.load_full(store, rows)
     else:
         batch = rows.where(F.col("order_date") >= F.lit(mark - dt.timedelta(days=LOOKBACK_DAYS)))
-        inc.load_merge_columns(store, batch, "order_id", MERGE_UPDATE_COLUMNS)
+        inc.load_merge_columns(store, batch, "order_id", MERGE_UPDATE_COLUMNS, check_keys=False)
 
 
 def run_fct_orders_merge(store: StoredTable, src: OrderFactSource, run: dt.datetime) -> None:
@@ -151,7 +155,7 @@ def run_fct_orders_merge(store: StoredTable, src: OrderFactSource, run: dt.datet
         inc.load_full(store, rows)
     else:
         batch = rows.where(F.col("order_date") > F.lit(mark - dt.timedelta(days=LOOKBACK_DAYS)))
-        inc.load_merge(store, batch, "order_id")
+        inc.load_merge(store, batch, "order_id", check_keys=False)
 
 
 def run_insert_overwrite(store: StoredTable, src: OrderFactSource, run: dt.datetime) -> None:
@@ -169,7 +173,7 @@ def run_replace_where(store: StoredTable, src: OrderFactSource, run: dt.datetime
         inc.load_full(store, rows)
     else:
         predicate = F.col("order_date") >= F.lit(_date_of(run) - dt.timedelta(days=LOOKBACK_DAYS))
-        inc.load_replace_where(store, rows.where(predicate), predicate)
+        inc.load_replace_where(store, rows.where(predicate), predicate, check_batch=False)
 
 
 def replace_days(store: StoredTable, rows: DataFrame, days: Iterable[dt.date]) -> None:
@@ -357,7 +361,7 @@ def run_payment_ingest(store: StoredTable, payments: DataFrame, run: dt.datetime
     if mark is None:
         inc.load_full(store, staged)
     else:
-        inc.load_merge(store, staged, "payment_id")
+        inc.load_merge(store, staged, "payment_id", check_keys=False)
 
 
 def payments_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,8 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_path(root, name))
+    # a stream reads a folder: take the table's file from the data folder
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 # payments -------------------------------------------------------------------
@@ -95,8 +96,10 @@ def hourly_view_counts(stream: DataFrame, lateness: str = VIEW_LATENESS) -> Data
     Repeated deliveries are identical rows, so deduplicating on (view_id,
     viewed_at) under a watermark is exact while letting Spark drop old state.
     """
-    views = stream.withWatermark("viewed_at", lateness).dropDuplicates(["view_id", "viewed_at"])
-    return views.groupBy(F.window("viewed_at", "1 hour")).agg(
+    # watermarks need a zoned timestamp; the cast is undone on the window bounds
+    timed = stream.withColumn("__event_ts", F.col("viewed_at").cast("timestamp"))
+    views = timed.withWatermark("__event_ts", lateness).dropDuplicates(["view_id", "__event_ts"])
+    return views.groupBy(F.window("__event_ts", "1 hour")).agg(
         F.count(F.lit(1)).alias("n_views"),
         F.size(F.collect_set("customer_id")).cast("bigint").alias("n_customers"),
     )
