@@ -259,49 +259,66 @@ LAST_RUN = dt.date(2025, 1, 16)
 MICROBATCH_BEGIN = dt.date(2024, 11, 1)
 
 
-def _scheduled(spark: SparkSession, root: str, name: str, runner, schema: StructType, **kw) -> DataFrame:
-    work = workspace(spark, name)
+STRATEGIES = {
+    "append": (run_append, ORDER_FACT_SCHEMA),
+    "delete_insert": (run_delete_insert, ORDER_FACT_SCHEMA),
+    "merge_columns": (run_merge_update_columns, MERGE_FACT_SCHEMA),
+    "fct_merge": (run_fct_orders_merge, FCT_ORDERS_SCHEMA),
+    "insert_overwrite": (run_insert_overwrite, ORDER_FACT_SCHEMA),
+    "replace_where": (run_replace_where, ORDER_FACT_SCHEMA),
+    "microbatch": (run_microbatch, ORDER_FACT_SCHEMA),
+}
+
+
+def scheduled_load(
+    spark: SparkSession, root: str, strategy: str, runs: list[dt.datetime], **kw
+) -> DataFrame:
+    """The target of one load strategy after the given runs over the order change feed."""
+    runner, schema = STRATEGIES[strategy]
+    work = workspace(spark, f"inc_{strategy}")
     src = OrderFactSource(spark, root, work)
     store = _store(spark, f"{work}/target", schema)
-    run_schedule(runner, store, src, daily_run_times(FIRST_RUN, LAST_RUN), **kw)
+    run_schedule(runner, store, src, runs, **kw)
     return store.read()
 
 
+def _scheduled(spark: SparkSession, root: str, strategy: str, **kw) -> DataFrame:
+    return scheduled_load(spark, root, strategy, daily_run_times(FIRST_RUN, LAST_RUN), **kw)
+
+
 def inc_append_orders(spark: SparkSession, root: str) -> DataFrame:
     """Append-only order fact after the daily runs: later and late rows are never revisited."""
-    return _scheduled(spark, root, "inc_append", run_append, ORDER_FACT_SCHEMA)
+    return _scheduled(spark, root, "append")
 
 
 def inc_delete_insert_orders(spark: SparkSession, root: str) -> DataFrame:
     """Delete-and-insert order fact after the daily runs (inclusive three-day lookback)."""
-    return _scheduled(spark, root, "inc_delete_insert", run_delete_insert, ORDER_FACT_SCHEMA)
+    return _scheduled(spark, root, "delete_insert")
 
 
 def inc_merge_update_columns(spark: SparkSession, root: str) -> DataFrame:
     """Order fact merged on order_id, matched rows taking only status, amount, updated_at."""
-    return _scheduled(spark, root, "inc_merge_columns", run_merge_update_columns, MERGE_FACT_SCHEMA)
+    return _scheduled(spark, root, "merge_columns")
 
 
 def fct_orders_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """fct_orders kept current by a full-row merge over a strict three-day lookback."""
-    return _scheduled(spark, root, "fct_orders_merge", run_fct_orders_merge, FCT_ORDERS_SCHEMA)
+    return _scheduled(spark, root, "fct_merge")
 
 
 def inc_insert_overwrite_orders(spark: SparkSession, root: str) -> DataFrame:
     """Order fact whose last three days by the clock are replaced partition by partition."""
-    return _scheduled(spark, root, "inc_insert_overwrite", run_insert_overwrite, ORDER_FACT_SCHEMA)
+    return _scheduled(spark, root, "insert_overwrite")
 
 
 def inc_replace_where_orders(spark: SparkSession, root: str) -> DataFrame:
     """Order fact whose rows within three days of the clock are replaced by predicate."""
-    return _scheduled(spark, root, "inc_replace_where", run_replace_where, ORDER_FACT_SCHEMA)
+    return _scheduled(spark, root, "replace_where")
 
 
 def inc_microbatch_orders(spark: SparkSession, root: str) -> DataFrame:
     """Order fact loaded in daily event-time batches, redoing the run day and three before."""
-    return _scheduled(
-        spark, root, "inc_microbatch", run_microbatch, ORDER_FACT_SCHEMA, begin=MICROBATCH_BEGIN
-    )
+    return _scheduled(spark, root, "microbatch", begin=MICROBATCH_BEGIN)
 
 
 BACKFILL_START = dt.date(2024, 11, 10)
@@ -364,11 +381,16 @@ def run_payment_ingest(store: StoredTable, payments: DataFrame, run: dt.datetime
         inc.load_merge(store, staged, "payment_id", check_keys=False)
 
 
-def payments_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Staged payments after monthly high-water-mark runs merged on payment_id."""
+def payment_ingest_runs(spark: SparkSession, root: str, runs: list[dt.datetime]) -> DataFrame:
+    """Staged payments after the given high-water-mark runs."""
     work = workspace(spark, "payments_ingest")
     payments = read_source(spark, root, "payments")
     store = StoredTable(spark, f"{work}/stg_payments", STG_PAYMENTS_SCHEMA, partition_by="created_month")
-    for run in monthly_run_times(PAYMENT_FIRST_RUN, PAYMENT_LAST_RUN):
+    for run in runs:
         run_payment_ingest(store, payments, run)
     return store.read().drop("created_month")
+
+
+def payments_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Staged payments after monthly high-water-mark runs merged on payment_id."""
+    return payment_ingest_runs(spark, root, monthly_run_times(PAYMENT_FIRST_RUN, PAYMENT_LAST_RUN))

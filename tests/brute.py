@@ -16,14 +16,15 @@ def read(sf_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{sf_dir}/{name}.parquet")
 
 
-def stg_payments(payments: pd.DataFrame) -> pd.DataFrame:
+def stg_payments(payments: pd.DataFrame, floor: bool = True) -> pd.DataFrame:
     p = payments.copy()
     p["_amt"] = p["amount"].astype("float64").fillna(float("-inf"))
     p["_st"] = p["status"].fillna("")
     p["_has_st"] = p["status"].notna()
     p = p.sort_values(["id", "batched_at", "_amt", "_has_st", "_st"], ascending=[True, False, False, False, False])
     p = p.drop_duplicates("id", keep="first")
-    p = p[p["created"].notna() & (p["created"] > pd.Timestamp("1900-01-01"))]
+    if floor:
+        p = p[p["created"].notna() & (p["created"] > pd.Timestamp("1900-01-01"))]
     return pd.DataFrame(
         {
             "payment_id": p["id"],
@@ -141,3 +142,37 @@ def simulate(strategy: str, changes: pd.DataFrame, paid: dict, runs: list[dt.dat
         else:
             raise ValueError(strategy)
     return target
+
+
+def payment_ingest(payments: pd.DataFrame, runs: list[dt.datetime]) -> list[dict]:
+    """Staged payments after high-water-mark runs merged on payment_id."""
+    target: dict = {}
+    for run in runs:
+        seen = stg_payments_unfiltered(payments[payments["batched_at"] < pd.Timestamp(run)])
+        created = [r["created_at"] for r in target.values() if r["created_at"] is not None]
+        mark = max(created) if created else None
+        for r in seen:
+            if r["created_at"] is None:
+                continue
+            cutoff = pd.Timestamp("1900-01-01") if mark is None else mark
+            if r["created_at"] > cutoff:
+                target[r["payment_id"]] = r
+    return list(target.values())
+
+
+def stg_payments_unfiltered(payments: pd.DataFrame) -> list[dict]:
+    staged = stg_payments(payments, floor=False)
+    rows = []
+    for r in staged.itertuples(index=False):
+        created = None if pd.isna(r.created_at) else r.created_at
+        rows.append(
+            {
+                "payment_id": r.payment_id,
+                "order_id": None if pd.isna(r.order_id) else int(r.order_id),
+                "payment_method": r.payment_method,
+                "status": r.status,
+                "amount": r.amount,
+                "created_at": created,
+            }
+        )
+    return rows
