@@ -62,6 +62,9 @@ class StoredTable:
         self.columns = [f.name for f in schema.fields]
         self._exists = False
         self._df: DataFrame | None = None
+        # partition values known to hold rows, kept current by this object's writes;
+        # None when unknown (then read from the file listing)
+        self._values: set | None = None
 
     # reading -----------------------------------------------------------
     def exists(self) -> bool:
@@ -87,14 +90,13 @@ class StoredTable:
     def max_partition_value(self):
         """Largest non-NULL partition value holding rows, or None.
 
-        Candidates come from the file listing; each is confirmed by a scan pruned to
-        that one partition (an emptied partition keeps one empty file), so this
-        usually costs one tiny job however large the table is.
+        The set of partitions holding rows is read once (one small job over the
+        partition column) and then kept current by this object's partition writes.
         """
-        for value in sorted(self.partition_values(), reverse=True):
-            if self.read().where(F.col(self.partition_by) == F.lit(value)).limit(1).count():
-                return value
-        return None
+        if self._values is None and self.exists():
+            self._values = self.stored_partitions()
+        known = [v for v in (self._values or ()) if v is not None]
+        return max(known) if known else None
 
     def partition_values(self) -> set:
         """Partition values holding data files, read from the file listing (no Spark job).
@@ -115,9 +117,10 @@ class StoredTable:
                     raw.add(value)
         return {_parse(value, dtype) for value in raw}
 
-    def _written(self) -> None:
+    def _written(self, values: set | None = None) -> None:
         self._exists = True
         self._df = None
+        self._values = values
 
     # writing -----------------------------------------------------------
     def _conform(self, df: DataFrame) -> DataFrame:
@@ -198,11 +201,16 @@ class StoredTable:
             if stray:
                 raise ValueError(f"rows outside the partitions being replaced: {sorted(stray, key=str)[:5]}")
         present = set(present)
+        if self._values is None:
+            self._values = self.stored_partitions()
+        known = self._values
         if present:
             self.overwrite_partitions(new)
-        emptied = wanted - present
+        # only partitions holding rows need clearing; the rest are already empty
+        emptied = (wanted - present) & known
         if emptied:
             self.clear_partitions(emptied)
+        self._values = (known - wanted) | present
         log.info("replaced %d partitions of %s (%d emptied)", len(wanted), self.path, len(emptied))
 
     def stored_partitions(self, condition=None) -> set:

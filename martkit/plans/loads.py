@@ -95,14 +95,24 @@ class OrderFactSource:
         )
         self.paid.overwrite(paid)
 
+        self._held: list[DataFrame] = []
+
     def orders(self, as_of: dt.datetime) -> DataFrame:
         return staging.stg_orders(replay_source(self.changes, as_of))
 
+    def _hold(self, df: DataFrame) -> DataFrame:
+        return df
+
+    def release(self) -> None:
+        for df in self._held:
+            df.unpersist()
+        self._held = []
+
     def order_status_fact(self, as_of: dt.datetime) -> DataFrame:
-        return marts.order_status_fact(self.orders(as_of), self.paid.read())
+        return self._hold(marts.order_status_fact(self.orders(as_of), self.paid.read()))
 
     def fct_orders(self, as_of: dt.datetime) -> DataFrame:
-        return marts.fct_orders(self.orders(as_of), self.paid.read())
+        return self._hold(marts.fct_orders(self.orders(as_of), self.paid.read()))
 
 
 def _store(spark: SparkSession, path: str, schema: StructType) -> StoredTable:
@@ -247,6 +257,7 @@ def backfill_days(
 def run_schedule(runner, store: StoredTable, src: OrderFactSource, runs: Iterable[dt.datetime], **kw) -> StoredTable:
     for run in runs:
         runner(store, src, run, **kw)
+        src.release()
         log.info("load run at %s done on %s", run, store.path)
     return store
 
