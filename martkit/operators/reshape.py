@@ -241,8 +241,9 @@ def column_values(
     if max_records is not None:
         ranked = ranked.limit(max_records)
     if default is not None:
+        value_type = counted.schema["value"].dataType.simpleString()
         fallback = df.sparkSession.createDataFrame(
-            [(v, None) for v in default], counted.schema
+            [(v, None) for v in default], f"value {value_type}, n_records bigint"
         )
         has_rows = ranked.limit(1).count() > 0
         return ranked if has_rows else fallback
