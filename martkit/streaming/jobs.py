@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from martkit.operators.incremental import in_partitions
 from martkit.operators.store import StoredTable
 from martkit.plans import staging
 from martkit.plans.replay import SOURCE_COLUMNS
@@ -15,8 +16,6 @@ from martkit.streaming.upserts import BUCKET, bucketed_store, run_to_end, upsert
 
 # Buckets of the upsert targets: a micro-batch rewrites only the buckets its keys hash to.
 UPSERT_BUCKETS = 16
-# How far behind the newest event a page view may arrive and still be deduplicated exactly.
-VIEW_LATENESS = "3 days"
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -80,67 +79,64 @@ def order_changes_stream_apply(spark: SparkSession, root: str) -> DataFrame:
 
 # page views per hour -----------------------------------------------------------
 
+SEEN_SCHEMA = StructType(
+    [
+        StructField("view_id", StringType()),
+        StructField("viewed_at", TimestampNTZType()),
+        StructField("customer_id", LongType()),
+        StructField("view_day", DateType()),
+    ]
+)
 HOURLY_SCHEMA = StructType(
     [
         StructField("window_start", TimestampNTZType()),
         StructField("n_views", LongType()),
         StructField("n_customers", LongType()),
-        StructField("window_day", TimestampNTZType()),
+        StructField("view_day", DateType()),
     ]
 )
 
 
-def hourly_view_counts(stream: DataFrame, lateness: str = VIEW_LATENESS) -> DataFrame:
-    """Per event-time hour: distinct views and distinct known customers.
+class HourlyViews:
+    """Exact distinct views and customers per event-time hour, for any lateness.
 
-    Repeated deliveries are identical rows, so deduplicating on (view_id,
-    viewed_at) under a watermark is exact while letting Spark drop old state.
+    Every distinct view is kept once in a table partitioned by its day; a
+    micro-batch adds the views not seen before and recounts only the days it
+    touched. A repeated delivery is found in its own day's partition however late
+    it arrives, and a replayed micro-batch adds nothing, so restarts are exact.
     """
-    # watermarks need a zoned timestamp; the cast is undone on the window bounds
-    timed = stream.withColumn("__event_ts", F.col("viewed_at").cast("timestamp"))
-    views = timed.withWatermark("__event_ts", lateness).dropDuplicates(["view_id", "__event_ts"])
-    return views.groupBy(F.window("__event_ts", "1 hour")).agg(
-        F.count(F.lit(1)).alias("n_views"),
-        F.size(F.collect_set("customer_id")).cast("bigint").alias("n_customers"),
-    )
 
+    def __init__(self, spark: SparkSession, work: str):
+        self.seen = StoredTable(spark, f"{work}/views_seen", SEEN_SCHEMA, partition_by="view_day")
+        self.hourly = StoredTable(spark, f"{work}/hourly", HOURLY_SCHEMA, partition_by="view_day")
 
-def page_views_hourly(spark: SparkSession, stream: DataFrame, work: str) -> StoredTable:
-    store = StoredTable(spark, f"{work}/hourly", HOURLY_SCHEMA, partition_by="window_day")
-
-    def upsert(batch: DataFrame) -> None:
-        rows = batch.select(
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            "n_views",
-            "n_customers",
-            F.date_trunc("day", F.col("window.start")).cast("timestamp_ntz").alias("window_day"),
-        )
-        if not store.exists():
-            store.overwrite(rows)
-            return
-        days = {r[0] for r in rows.select("window_day").distinct().collect()}
+    def add(self, batch: DataFrame) -> None:
+        fresh = batch.select("view_id", "viewed_at", "customer_id").withColumn(
+            "view_day", F.to_date("viewed_at")
+        ).dropDuplicates(["view_id"])
+        days = {r[0] for r in fresh.select("view_day").distinct().collect()}
         if not days:
             return
-        from martkit.operators.incremental import in_partitions, merge
-
-        current = store.read().where(in_partitions("window_day", days))
-        store.replace_partitions(merge(current, rows, "window_start"), days)
-
-    query = (
-        hourly_view_counts(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, _epoch: upsert(df))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    query.stop()
-    return store
+        if self.seen.exists():
+            known = self.seen.read().where(in_partitions("view_day", days)).select("view_id")
+            fresh = fresh.join(known, "view_id", "left_anti")
+        self.seen.append(fresh)
+        views = self.seen.read().where(in_partitions("view_day", days))
+        counts = views.groupBy(F.date_trunc("hour", "viewed_at").cast("timestamp_ntz").alias("window_start")).agg(
+            F.count(F.lit(1)).alias("n_views"),
+            F.count_distinct("customer_id").alias("n_customers"),
+        ).withColumn("view_day", F.to_date("window_start"))
+        self.hourly.replace_partitions(counts, days, days)
+
+
+def page_views_hourly(spark: SparkSession, stream: DataFrame, work: str) -> StoredTable:
+    views = HourlyViews(spark, work)
+    run_to_end(stream, views.add, f"{work}/checkpoint")
+    return views.hourly
 
 
 def page_views_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     """Distinct views and customers per event-time hour, from the page view stream."""
     work = workspace(spark, "page_views_hourly")
     store = page_views_hourly(spark, read_stream(spark, root, "page_views"), work)
-    return store.read().drop("window_day")
+    return store.read().drop("view_day")
