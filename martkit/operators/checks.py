@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.operators.ordering import with_neighbours
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -326,10 +328,11 @@ def check_sequential_values(
     Ordered by the column within each ``by`` group; repeats fail; the first row and NULLs pass.
     """
     keys = _by(by)
-    if not keys:
-        raise ValueError("check_sequential_values needs a group key so the ordering spreads over tasks")
-    w = Window.partitionBy(*keys).orderBy(F.col(column))
-    prev = F.lag(F.col(column)).over(w)
+    if keys:
+        w = Window.partitionBy(*keys).orderBy(F.col(column))
+        framed = df.withColumn(f"previous_{column}", F.lag(F.col(column)).over(w))
+    else:
+        framed = with_neighbours(df, [column], column).withColumnRenamed("__prev", f"previous_{column}")
     expected = (
         F.timestamp_add(datepart.upper(), F.lit(interval), F.col(f"previous_{column}"))
         if datepart
@@ -337,8 +340,7 @@ def check_sequential_values(
     )
     out_cols = list(keep) if keep is not None else [*keys, column]
     return (
-        df.select(*{*keys, column, *(keep or [])}, prev.alias(f"previous_{column}"))
-        .where(F.col(f"previous_{column}").isNotNull() & F.col(column).isNotNull())
+        framed.where(F.col(f"previous_{column}").isNotNull() & F.col(column).isNotNull())
         .where(F.col(column) != expected)
         .select(*out_cols, f"previous_{column}")
     )
@@ -359,20 +361,23 @@ def check_mutually_exclusive_ranges(
     Returns the input columns plus ``lower_bound``, ``upper_bound`` and ``next_lower_bound``.
     """
     keys = _by(partition_by)
-    if not keys:
-        raise ValueError("check_mutually_exclusive_ranges needs partition_by so the ordering spreads over tasks")
     op = {"allowed": "<=", "not_allowed": "=", "required": "<"}.get(gaps)
     if op is None:
         raise ValueError("gaps must be 'allowed', 'not_allowed' or 'required'")
     lo, hi = _col(lower), _col(upper)
-    w = Window.partitionBy(*keys).orderBy(F.col("lower_bound"), F.col("upper_bound"))
     framed = df.withColumns({"lower_bound": lo, "upper_bound": hi})
-    framed = framed.withColumns(
-        {
-            "next_lower_bound": F.lead(F.col("lower_bound")).over(w),
-            "is_last": F.lead(F.lit(1)).over(w).isNull(),
-        }
-    )
+    if keys:
+        w = Window.partitionBy(*keys).orderBy(F.col("lower_bound"), F.col("upper_bound"))
+        framed = framed.withColumns(
+            {
+                "next_lower_bound": F.lead(F.col("lower_bound")).over(w),
+                "is_last": F.lead(F.lit(1)).over(w).isNull(),
+            }
+        )
+    else:
+        framed = with_neighbours(framed, ["lower_bound", "upper_bound"], "lower_bound").select(
+            *framed.columns, F.col("__next").alias("next_lower_bound"), F.col("__is_last").alias("is_last")
+        )
     lb, ub, nxt = F.col("lower_bound"), F.col("upper_bound"), F.col("next_lower_bound")
     ordered = lb <= ub if zero_length_range_allowed else lb < ub
     follows = {"<=": ub <= nxt, "=": ub == nxt, "<": ub < nxt}[op]

@@ -169,3 +169,24 @@ def test_suite_reports_severity_and_thresholds(spark):
         "dupes": (1, "error"), "nulls": (1, "warn"), "many_nulls": (1, "warn"),
         "clean": (0, "pass"), "filtered": (0, "pass"),
     }
+
+
+def test_ungrouped_orderings_span_ranges(spark):
+    # enough rows that the global order spreads over several ranges
+    seq = spark.createDataFrame([(v,) for v in list(range(0, 400, 2)) + [250, 401, 403]], "v int")
+    got = rows(C.check_sequential_values(seq, "v", 2))
+    assert got == sorted([(250, 250), (401, 398)], key=str)
+    ranges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(150, 152), (500, 499)], "lo int, hi int")
+    bad = rows(C.check_mutually_exclusive_ranges(ranges, "lo", "hi").select("lo", "hi"))
+    assert bad == sorted([(150, 151), (150, 152), (500, 499)], key=str)
+
+
+def test_ungrouped_sequential_matches_by_hand(spark):
+    import random
+
+    rnd = random.Random(11)
+    values = [rnd.randint(0, 300) for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    ordered = sorted(values)
+    want = sorted(((b, a) for a, b in zip(ordered, ordered[1:]) if b != a + 1), key=str)
+    assert rows(C.check_sequential_values(df, "v", 1)) == want
