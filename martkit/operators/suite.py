@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -57,6 +58,15 @@ def check_frame(check: Check) -> DataFrame:
     return counted.select(F.lit(check.name).alias("check_name"), "failures", _status(check).alias("status"))
 
 
+STORE_THREADS = 8
+
+
+def _store(spark: SparkSession, check: Check, path: str) -> Check:
+    check.violations.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    return Check(check.name, stored, check.failures, check.severity, check.error_if, check.warn_if, check.where)
+
+
 def run_checks(
     spark: SparkSession, checks: Sequence[Check], store_root: str | None = None
 ) -> DataFrame:
@@ -65,14 +75,13 @@ def run_checks(
     With ``store_root`` each check's violations are written to
     ``<store_root>/<name>`` and counted from the stored rows, so they are computed once.
     """
-    frames = []
-    for check in checks:
-        if store_root:
-            path = f"{store_root}/{check.name}"
-            check.violations.write.mode("overwrite").parquet(path)
-            stored = spark.read.parquet(path)
-            check = Check(check.name, stored, check.failures, check.severity, check.error_if, check.warn_if, check.where)
-        frames.append(check_frame(check))
+    checks = list(checks)
+    if store_root:
+        # the stores are independent Spark jobs: submit them together so small
+        # checks fill the cores while large ones run
+        with ThreadPoolExecutor(max_workers=max(1, min(STORE_THREADS, len(checks)))) as pool:
+            checks = list(pool.map(lambda c: _store(spark, c, f"{store_root}/{c.name}"), checks))
+    frames = [check_frame(check) for check in checks]
     if not frames:
         return spark.createDataFrame([], RESULT_SCHEMA)
     out = frames[0]
