@@ -337,15 +337,28 @@ BACKFILL_END = dt.date(2024, 11, 24)
 BACKFILL_SOURCE_AS_OF = dt.datetime(2025, 1, 16)
 
 
+class MicrobatchTarget:
+    """A microbatch target with its batch log, for scheduled runs and explicit backfills."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str = "microbatch_backfill"):
+        work = workspace(spark, name)
+        self.src = OrderFactSource(spark, root, work)
+        self.store = _store(spark, f"{work}/target", ORDER_FACT_SCHEMA)
+        self.batch_log = BatchLog(spark, f"{work}/batch_log")
+
+    def run(self, runs: list[dt.datetime], begin: dt.date = MICROBATCH_BEGIN) -> None:
+        run_schedule(run_microbatch, self.store, self.src, runs, begin=begin)
+
+    def backfill(self, start: dt.date, end: dt.date, source_as_of: dt.datetime, retry_only: bool = True) -> list:
+        return backfill_days(self.store, self.src, start, end, source_as_of, self.batch_log, retry_only)
+
+
 def microbatch_backfill_rerun(spark: SparkSession, root: str) -> DataFrame:
     """The microbatch target after an explicit backfill of 2024-11-10..24 at the latest source."""
-    work = workspace(spark, "microbatch_backfill")
-    src = OrderFactSource(spark, root, work)
-    store = _store(spark, f"{work}/target", ORDER_FACT_SCHEMA)
-    run_schedule(run_microbatch, store, src, daily_run_times(FIRST_RUN, LAST_RUN), begin=MICROBATCH_BEGIN)
-    batch_log = BatchLog(spark, f"{work}/batch_log")
-    backfill_days(store, src, BACKFILL_START, BACKFILL_END, BACKFILL_SOURCE_AS_OF, batch_log)
-    return store.read()
+    target = MicrobatchTarget(spark, root)
+    target.run(daily_run_times(FIRST_RUN, LAST_RUN))
+    target.backfill(BACKFILL_START, BACKFILL_END, BACKFILL_SOURCE_AS_OF)
+    return target.store.read()
 
 
 FULL_REFRESH_AT = dt.datetime(2025, 1, 16)

@@ -176,3 +176,11 @@ def stg_payments_unfiltered(payments: pd.DataFrame) -> list[dict]:
             }
         )
     return rows
+
+
+def backfill(target: list[dict], changes: pd.DataFrame, paid: dict, start: dt.date, end: dt.date,
+             source_as_of: dt.datetime) -> list[dict]:
+    """Replace the day batches start..end of a microbatch target with the source at a time."""
+    days = {start + dt.timedelta(days=i) for i in range((end - start).days + 1)}
+    rows = order_rows(replay(changes, source_as_of), paid)
+    return [r for r in target if r["order_date"] not in days] + [r for r in rows if r["order_date"] in days]

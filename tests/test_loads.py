@@ -43,3 +43,31 @@ def test_rerunning_a_run_changes_nothing(spark, data_dir):
     once = loads.scheduled_load(spark, root, "delete_insert", RUNS)
     twice = loads.scheduled_load(spark, root, "delete_insert", RUNS + RUNS[-1:])
     assert not diff([tuple(r) for r in once.collect()], [tuple(r) for r in twice.collect()])
+
+
+def test_backfill_is_idempotent_and_resumable(spark, data_dir):
+    root = f"{data_dir}/odd"
+    begin = dt.date(2024, 11, 20)
+    at = dt.datetime(2025, 1, 16)
+    start, end = dt.date(2024, 11, 22), dt.date(2024, 11, 28)
+    changes = brute.read(root, "order_changes")
+    paid = brute.order_payments(brute.stg_payments(brute.read(root, "payments")))
+    want = brute.backfill(brute.simulate("microbatch", changes, paid, RUNS, begin=begin), changes, paid, start, end, at)
+
+    def rows(target):
+        cols = target.store.read().columns
+        return [tuple(r) for r in target.store.read().collect()], [tuple(w[c] for c in cols) for w in want]
+
+    once = loads.MicrobatchTarget(spark, root, "test_backfill_once")
+    once.run(RUNS, begin)
+    assert once.backfill(start, end, at) == [start + dt.timedelta(days=i) for i in range(7)]
+    assert not diff(*rows(once))
+    assert once.backfill(start, end, at) == []  # finished days are not redone
+    once.backfill(start, end, at, retry_only=False)  # redoing them changes nothing
+    assert not diff(*rows(once))
+
+    stopped = loads.MicrobatchTarget(spark, root, "test_backfill_stopped")
+    stopped.run(RUNS, begin)
+    stopped.backfill(start, start + dt.timedelta(days=2), at)  # a run stopped after three days
+    stopped.backfill(start, end, at)
+    assert not diff(*rows(stopped))
