@@ -393,16 +393,31 @@ def payments_as_of(payments: DataFrame, run: dt.datetime) -> DataFrame:
     return staging.latest_captures(payments.where(F.col("batched_at") < F.lit(run)))
 
 
+def payment_watermark(store: StoredTable):
+    """Latest created_at loaded: read from the newest month partition only."""
+    month = store.max_partition_value()
+    if month is None:
+        return None
+    newest = store.read().where(F.col("created_month") == F.lit(month))
+    return inc.high_water_mark(newest, "created_at")
+
+
 def run_payment_ingest(store: StoredTable, payments: DataFrame, run: dt.datetime) -> None:
     source = payments_as_of(payments, run)
-    mark = inc.high_water_mark(store.read(), "created_at") if store.exists() else None
+    mark = payment_watermark(store)
     if mark is not None:
         source = source.where(F.col("created") > F.lit(mark))
     staged = staging.stage_payments(source).withColumn("created_month", F.trunc("created_at", "month"))
     if mark is None:
         inc.load_full(store, staged)
-    else:
+        return
+    # the batch is planned and then written: keep it so its deduplication runs once
+    # (lost blocks are recomputed from lineage)
+    staged = staged.persist()
+    try:
         inc.load_merge(store, staged, "payment_id", check_keys=False)
+    finally:
+        staged.unpersist()
 
 
 def payment_ingest_runs(spark: SparkSession, root: str, runs: list[dt.datetime]) -> DataFrame:
