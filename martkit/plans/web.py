@@ -114,15 +114,19 @@ def page_view_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessionize(views, "customer_id", "viewed_at", gap_minutes=30)
 
 
-def approx_top_landing_urls(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The k most viewed (host, path) pairs with their view counts.
+def approx_top_landing_urls(spark: SparkSession, root: str, k: int = 20, heavy_share: float = 0.01) -> DataFrame:
+    """The k most viewed (host, path) pairs, plus every pair holding more than
+    ``heavy_share`` of all views, with their view counts.
 
-    Counts come from a partial-then-final aggregation, so they are exact; only
-    the k largest groups reach the driver.
+    Counts come from a partial-then-final aggregation, so they are exact. At most
+    k + 1 / heavy_share pairs are returned, however many pairs exist.
     """
     parts = page_view_url_parts(spark, root)
     counted = parts.groupBy("url_host", "url_path").agg(F.count(F.lit(1)).alias("n_views_est"))
-    return counted.orderBy(F.col("n_views_est").desc(), "url_host", "url_path").limit(k)
+    total = parts.count()
+    top = counted.orderBy(F.col("n_views_est").desc(), "url_host", "url_path").limit(k)
+    heavy = counted.where(F.col("n_views_est") > F.lit(heavy_share * total))
+    return top.unionByName(heavy).distinct()
 
 
 def sessions_window(key: str, ts: str):
