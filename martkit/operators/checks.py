@@ -225,19 +225,34 @@ def check_equal_rowcount(
 
 
 def check_fewer_rows_than(
-    df: DataFrame, compare: DataFrame, by: Sequence[str] | None = None
+    df: DataFrame, compare: DataFrame, by: Sequence[str] | None = None, strict: bool = False
 ) -> DataFrame:
-    """Both row counts and ``row_count_delta``: the excess if larger, 1 if equal, else 0."""
+    """Both row counts and ``row_count_delta``: the excess if larger, 1 if equal, else 0.
+
+    Grouped, a group on one side only scores 0 (NULL counts); ``strict`` joins
+    groups null-safely and reads a missing side as 0 rows.
+    """
     keys = _by(by)
     a = _counts(df, keys, "count_our_model")
     b = _counts(compare, keys, "count_comparison_model")
     if keys:
-        joined = a.join(b, keys, "full")
+        if strict:
+            cond = [a[k].eqNullSafe(b[k]) for k in keys]
+            joined = a.join(b, cond, "full").select(
+                *[F.coalesce(a[k], b[k]).alias(k) for k in keys], "count_our_model", "count_comparison_model"
+            )
+        else:
+            joined = a.join(b, keys, "full")
     else:
         joined = _both_counts(df, compare, "count_our_model", "count_comparison_model")
     ours, theirs = F.col("count_our_model"), F.col("count_comparison_model")
+    if strict:
+        ours, theirs = F.coalesce(ours, F.lit(0)), F.coalesce(theirs, F.lit(0))
     delta = F.when(ours > theirs, ours - theirs).when(ours == theirs, F.lit(1)).otherwise(F.lit(0))
-    return joined.select(*keys, ours, theirs, delta.cast("bigint").alias("row_count_delta"))
+    return joined.select(
+        *keys, ours.alias("count_our_model"), theirs.alias("count_comparison_model"),
+        delta.cast("bigint").alias("row_count_delta"),
+    )
 
 
 def check_equality(

@@ -25,10 +25,11 @@ from martkit.session import workspace
 log = logging.getLogger("martkit")
 
 
-def publish(df: DataFrame, name: str, kind: str, path: str | None = None, partition_by: str | None = None) -> DataFrame:
-    """Publish a model as a temp view ('view') or a stored Parquet table ('table').
+def materialize(df: DataFrame, name: str, kind: str, path: str | None = None, partition_by: str | None = None) -> DataFrame:
+    """Publish a model as a temp view ('view') or a rebuilt Parquet table ('table').
 
-    A table is written once and read back, so later models start from stored rows.
+    A table is fully refreshed on every build, ignoring what was stored before,
+    then read back, so later models start from stored rows.
     """
     if kind == "view":
         df.createOrReplaceTempView(name)
@@ -120,7 +121,7 @@ def project_data_tests(spark: SparkSession, root: str) -> DataFrame:
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
     """Staged customers, published as a view, with its key tests reported."""
     p = Project(spark, root)
-    staged = publish(p.stg_customers, "stg_customers", "view")
+    staged = materialize(p.stg_customers, "stg_customers", "view")
     report(spark, customer_tests(staged))
     return staged
 
@@ -128,7 +129,7 @@ def stg_customers(spark: SparkSession, root: str) -> DataFrame:
 def stg_orders(spark: SparkSession, root: str, target: str = staging.PROD, as_of: dt.date | None = None) -> DataFrame:
     """Staged orders, published as a view, with the four order tests reported."""
     p = Project(spark, root, target, as_of)
-    staged = publish(p.stg_orders, "stg_orders", "view")
+    staged = materialize(p.stg_orders, "stg_orders", "view")
     report(spark, order_tests(staged, p.stg_customers))
     return staged
 
@@ -142,7 +143,7 @@ def stg_payments(spark: SparkSession, root: str) -> DataFrame:
     """Staged payments on a full load, stored as a table, with the source tests reported."""
     p = Project(spark, root)
     work = workspace(spark, "stg_payments")
-    stored = publish(p.stg_payments, "stg_payments", "table", f"{work}/stg_payments")
+    stored = materialize(p.stg_payments, "stg_payments", "table", f"{work}/stg_payments")
     report(spark, payment_source_tests(p.source("payments")))
     return stored
 
@@ -156,7 +157,7 @@ def fct_orders(spark: SparkSession, root: str) -> DataFrame:
     """The order fact on a full load, stored as a table, with its tests reported."""
     p = Project(spark, root)
     work = workspace(spark, "fct_orders")
-    stored = publish(p.fct_orders, "fct_orders", "table", f"{work}/fct_orders")
+    stored = materialize(p.fct_orders, "fct_orders", "table", f"{work}/fct_orders")
     report(spark, fct_orders_tests(stored))
     return stored
 
@@ -170,7 +171,7 @@ def dim_customers(spark: SparkSession, root: str) -> DataFrame:
     """The customer dimension, stored as a table."""
     p = Project(spark, root)
     work = workspace(spark, "dim_customers")
-    return publish(p.dim_customers, "dim_customers", "table", f"{work}/dim_customers")
+    return materialize(p.dim_customers, "dim_customers", "table", f"{work}/dim_customers")
 
 
 def quarterly_revenue_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -302,18 +303,18 @@ def build_all_models(spark: SparkSession, root: str) -> DataFrame:
     p = Project(spark, root)
     work = workspace(spark, "build")
     built: dict[str, DataFrame] = {}
-    built["stg_customers"] = publish(p.stg_customers, "stg_customers", "view")
-    built["stg_orders"] = publish(p.stg_orders, "stg_orders", "view")
-    built["stg_payments"] = publish(p.stg_payments, "stg_payments", "table", f"{work}/stg_payments")
+    built["stg_customers"] = materialize(p.stg_customers, "stg_customers", "view")
+    built["stg_orders"] = materialize(p.stg_orders, "stg_orders", "view")
+    built["stg_payments"] = materialize(p.stg_payments, "stg_payments", "table", f"{work}/stg_payments")
     paid = marts.order_payments(built["stg_payments"])
-    built["fct_orders"] = publish(marts.fct_orders(built["stg_orders"], paid), "fct_orders", "table", f"{work}/fct_orders")
-    built["dim_customers"] = publish(
+    built["fct_orders"] = materialize(marts.fct_orders(built["stg_orders"], paid), "fct_orders", "table", f"{work}/fct_orders")
+    built["dim_customers"] = materialize(
         marts.dim_customers(built["stg_customers"], built["fct_orders"]), "dim_customers", "table", f"{work}/dim_customers"
     )
-    built["order_status_fact"] = publish(
+    built["order_status_fact"] = materialize(
         marts.order_status_fact(built["stg_orders"], paid), "order_status_fact", "table", f"{work}/order_status_fact"
     )
-    built["quarterly_revenue_trends"] = publish(
+    built["quarterly_revenue_trends"] = materialize(
         marts.quarterly_revenue_trends(built["order_status_fact"]), "quarterly_revenue_trends", "table",
         f"{work}/quarterly_revenue_trends",
     )

@@ -190,3 +190,14 @@ def test_ungrouped_sequential_matches_by_hand(spark):
     ordered = sorted(values)
     want = sorted(((b, a) for a, b in zip(ordered, ordered[1:]) if b != a + 1), key=str)
     assert rows(C.check_sequential_values(df, "v", 1)) == want
+
+
+def test_fewer_rows_than_grouped_strict(spark):
+    a = spark.createDataFrame([("x",), ("x",), (None,)], "g string")
+    b = spark.createDataFrame([("x",), ("y",), (None,), (None,)], "g string")
+    loose = {(r.g, r.row_count_delta) for r in C.check_fewer_rows_than(a, b, by=["g"]).collect()}
+    assert loose == {("x", 1), (None, 0), ("y", 0)}
+    strict = {(r.g, r.row_count_delta) for r in C.check_fewer_rows_than(a, b, by=["g"], strict=True).collect()}
+    assert strict == {("x", 1), (None, 0), ("y", 0)}
+    strict_b = {(r.g, r.row_count_delta) for r in C.check_fewer_rows_than(b, a, by=["g"], strict=True).collect()}
+    assert strict_b == {("x", 0), (None, 1), ("y", 1)}

@@ -129,3 +129,17 @@ def test_date_spine_counts_boundaries(spark):
     assert hours.count() == 3 and hours.columns == ["date_hour"]
     with pytest.raises(ValueError):
         R.date_spine(spark, "day", dt.date(2024, 1, 2), dt.date(2024, 1, 2))
+
+
+def test_seed_load_infers_types_and_keeps_overrides(spark, tmp_path):
+    from martkit.sources.seeds import seed_load
+
+    path = tmp_path / "seed.csv"
+    # a made-up seed; the first header carries a byte-order mark
+    path.write_text("﻿code,qty,price,day,flag,note\n007,1,1.5,2024-01-02,true,\n010,,2,2024-01-03,false,x\n",
+                    encoding="utf-8")
+    df = seed_load(spark, str(path), {"code": "string"})
+    assert df.dtypes == [("code", "string"), ("qty", "bigint"), ("price", "double"), ("day", "date"),
+                         ("flag", "boolean"), ("note", "string")]
+    assert [tuple(r) for r in df.collect()] == [
+        ("007", 1, 1.5, dt.date(2024, 1, 2), True, None), ("010", None, 2.0, dt.date(2024, 1, 3), False, "x")]
