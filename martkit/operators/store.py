@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from urllib.parse import unquote
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -31,16 +30,6 @@ log = logging.getLogger("martkit")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _parse(value: str, dtype: str):
-    if dtype == "date":
-        return dt.date.fromisoformat(value)
-    if dtype.startswith("timestamp"):
-        return dt.datetime.fromisoformat(value)
-    if dtype in ("int", "bigint", "smallint", "tinyint"):
-        return int(value)
-    return value
-
-
 def _partition_dir(value) -> str:
     if value is None:
         return NULL_PARTITION
@@ -98,25 +87,6 @@ class StoredTable:
         known = [v for v in (self._values or ()) if v is not None]
         return max(known) if known else None
 
-    def partition_values(self) -> set:
-        """Partition values holding data files, read from the file listing (no Spark job).
-
-        The planner lists these files anyway; the values are the ``column=value``
-        folder names, typed like the partition column. NULL is left out.
-        """
-        if not self.partition_by or not self.exists():
-            return set()
-        marker = f"/{self.partition_by}="
-        dtype = self.schema[self.partition_by].dataType.simpleString()
-        raw = set()
-        for f in self.read().inputFiles():
-            i = f.rfind(marker)
-            if i >= 0:
-                value = unquote(f[i + len(marker):].split("/", 1)[0])
-                if value != NULL_PARTITION:
-                    raw.add(value)
-        return {_parse(value, dtype) for value in raw}
-
     def _written(self, values: set | None = None) -> None:
         self._exists = True
         self._df = None

@@ -11,7 +11,7 @@ from martkit.operators.store import StoredTable
 from martkit.plans import staging
 from martkit.plans.replay import SOURCE_COLUMNS
 from martkit.session import workspace
-from martkit.sources.tables import SCHEMAS, source_path
+from martkit.sources.tables import SCHEMAS
 from martkit.streaming.upserts import BUCKET, bucketed_store, run_to_end, upsert_latest
 
 # Buckets of the upsert targets: a micro-batch rewrites only the buckets its keys hash to.
