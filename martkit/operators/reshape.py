@@ -184,32 +184,42 @@ def like_to_regex(pattern: str) -> str:
 
 
 def relations_by_pattern(
-    spark: SparkSession, table_pattern: str, database: str | None = None, exclude: str = ""
+    spark: SparkSession, table_pattern: str, schema_pattern: str | None = None, exclude: str = ""
 ) -> list[str]:
-    """Catalog tables and views whose names match a case-insensitive LIKE pattern, sorted."""
+    """Catalog relations whose names match case-insensitive LIKE patterns, sorted.
+
+    Without ``schema_pattern`` the current database and temporary views are
+    searched and bare names are returned; with it, every matching database is
+    searched and names come back qualified as ``database.table``.
+    """
     rx = re.compile(like_to_regex(table_pattern), re.IGNORECASE)
     ex = re.compile(like_to_regex(exclude), re.IGNORECASE) if exclude else None
-    names = {t.name for t in spark.catalog.listTables(database) if rx.match(t.name)}
-    if ex:
-        names = {n for n in names if not ex.match(n)}
-    return sorted(names)
+
+    def keep(name: str) -> bool:
+        return bool(rx.match(name)) and not (ex and ex.match(name))
+
+    if schema_pattern is None:
+        return sorted({t.name for t in spark.catalog.listTables() if keep(t.name)})
+    srx = re.compile(like_to_regex(schema_pattern), re.IGNORECASE)
+    out = set()
+    for db in spark.catalog.listDatabases():
+        if srx.match(db.name):
+            out |= {f"{db.name}.{t.name}" for t in spark.catalog.listTables(db.name) if not t.isTemporary and keep(t.name)}
+    return sorted(out)
 
 
 def union_by_pattern(
     spark: SparkSession,
     table_pattern: str,
-    database: str | None = None,
+    schema_pattern: str | None = None,
     exclude: str = "",
     source_column_name: str | None = "_source_relation",
 ) -> DataFrame:
-    """Consolidate every catalog table matching the pattern into one relation."""
-    names = relations_by_pattern(spark, table_pattern, database, exclude)
+    """Consolidate every catalog relation matching the patterns into one relation."""
+    names = relations_by_pattern(spark, table_pattern, schema_pattern, exclude)
     if not names:
         raise ValueError(f"no relation matches {table_pattern!r}")
-    qualify = (lambda n: f"{database}.{n}") if database else (lambda n: n)
-    return union_relations(
-        [(n, spark.table(qualify(n))) for n in names], source_column_name=source_column_name
-    )
+    return union_relations([(n, spark.table(n)) for n in names], source_column_name=source_column_name)
 
 
 def column_values(

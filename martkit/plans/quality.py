@@ -17,7 +17,7 @@ from martkit.operators.suite import Check, run_checks
 from martkit.plans import staging
 from martkit.plans.build import customer_history_snapshot as build_history
 from martkit.plans.project import Project
-from martkit.plans.web import url_breakdown
+from martkit.operators.enrich import url_breakdown
 from martkit.session import workspace
 
 # Payment methods that must never occur.

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.arith import equal_width_bucket, safe_add, safe_divide, safe_subtract
+from martkit.functions.arith import safe_add, safe_divide, safe_subtract
 from martkit.functions.keys import surrogate_key
+from martkit.operators.enrich import bucket_histogram
 from martkit.operators import reshape
 from martkit.plans import staging
 from martkit.plans.project import Project
@@ -130,16 +131,9 @@ def safe_order_measures(spark: SparkSession, root: str) -> DataFrame:
     return order_measures(with_nulls)
 
 
-def bucket_histogram(df: DataFrame, column: str, min_value, max_value, num_buckets: int, name: str = "n_orders") -> DataFrame:
-    """Rows per equal-width bucket of a column."""
-    return df.groupBy(equal_width_bucket(F.col(column), min_value, max_value, num_buckets).alias("bucket")).agg(
-        F.count(F.lit(1)).alias(name)
-    )
-
-
 def order_amount_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Orders per 50-unit bucket of paid amount between 0 and 500."""
-    return bucket_histogram(Project(spark, root).fct_orders, "amount", 0, 500, 10)
+    return bucket_histogram(Project(spark, root).fct_orders, "amount", 0, 500, 10, name="n_orders")
 
 
 SPINE_START = dt.date(2018, 1, 1)

@@ -6,27 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.geo import haversine
-from martkit.functions.web import url_host, url_parameter, url_path
+from martkit.operators.enrich import url_attribution, url_breakdown
 from martkit.operators.sessions import sessionize
 from martkit.sources import read_source
 
-# Campaign parameters read from page URLs.
-UTM_PARAMETERS = ("utm_source", "utm_medium", "utm_campaign")
 # Stores are small enough to ship to every task as one array column below this many rows.
 STORE_ARRAY_LIMIT = 100_000
 
 
-def url_breakdown(df: DataFrame, field: str = "page_url") -> DataFrame:
-    """Add ``url_host`` and ``url_path`` to a table of URLs."""
-    return df.withColumns({"url_host": url_host(F.col(field)), "url_path": url_path(F.col(field))})
-
-
-def url_attribution(df: DataFrame, field: str = "page_url", parameters=UTM_PARAMETERS) -> DataFrame:
-    """Rows per combination of URL parameters (NULL a value of its own), as ``n_views``."""
-    cols = [url_parameter(F.col(field), p).alias(p) for p in parameters]
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_views"))
-
-
 def page_view_url_parts(spark: SparkSession, root: str) -> DataFrame:
     """Every page view with the host and path of its URL."""
     views = read_source(spark, root, "page_views")

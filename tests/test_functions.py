@@ -114,3 +114,18 @@ def test_url_parameter(spark):
         ("a#f", None, None),
         (None, "b", "a"),
     ]
+
+
+def test_enrichment_operators(spark):
+    from martkit.operators import enrich
+
+    df = spark.createDataFrame([(1, None, 4, 48.864716, 2.349014, 52.379189, 4.899431)],
+                               "a int, b int, c int, la double, lo double, lb double, lob double")
+    out = enrich.safe_measures(df, add={"s": ["a", "b", "c"]}, subtract={"d": ["c", "b", "a"]},
+                               divide={"q": ("a", "b"), "r": ("c", "a")}).first()
+    assert (out.s, out.d, out.q, out.r) == (5, 3, None, 4.0)
+    assert round(enrich.geo_distances(df, "la", "lo", "lb", "lob", "km").first().distance_km) == 430
+    keyed = enrich.surrogate_keys(df, ["a", "b"]).first().surrogate_key
+    assert len(keyed) == 32
+    hist = enrich.bucket_histogram(spark.createDataFrame([(v,) for v in (-1, 0, 49, 50, 500)], "v int"), "v", 0, 500, 10)
+    assert sorted(tuple(r) for r in hist.collect()) == [(0, 1), (1, 2), (2, 1), (11, 1)]

@@ -143,3 +143,11 @@ def test_seed_load_infers_types_and_keeps_overrides(spark, tmp_path):
                          ("flag", "boolean"), ("note", "string")]
     assert [tuple(r) for r in df.collect()] == [
         ("007", 1, 1.5, dt.date(2024, 1, 2), True, None), ("010", None, 2.0, dt.date(2024, 1, 3), False, "x")]
+
+
+def test_union_by_pattern_excludes(spark):
+    base = spark.createDataFrame([(1, "a")], "user_id int, event string")
+    base.createOrReplaceTempView("clicks_20240101")
+    base.createOrReplaceTempView("clicks_archive")
+    out = R.union_by_pattern(spark, "clicks_%", exclude="%archive", source_column_name="src")
+    assert [r.src for r in out.collect()] == ["clicks_20240101"]
