@@ -91,14 +91,16 @@ def distinct_views(views: DataFrame) -> DataFrame:
 
 def nearest_store_per_view(spark: SparkSession, root: str) -> DataFrame:
     """For each distinct located page view, the nearest store open that day."""
-    views = distinct_views(read_source(spark, root, "page_views"))
-    return nearest_open_store(views, read_source(spark, root, "shop_locations"))
+    # repeats are identical rows, so dropping unlocated views first keeps the
+    # filter below the deduplicating shuffle
+    views = read_source(spark, root, "page_views").where(F.col("geo_lat").isNotNull() & F.col("geo_lon").isNotNull())
+    return nearest_open_store(distinct_views(views), read_source(spark, root, "shop_locations"))
 
 
 def page_view_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions of each known customer's page views, split by 30 minutes of inactivity."""
-    views = distinct_views(read_source(spark, root, "page_views")).where(F.col("customer_id").isNotNull())
-    return sessionize(views, "customer_id", "viewed_at", gap_minutes=30)
+    known = read_source(spark, root, "page_views").where(F.col("customer_id").isNotNull())
+    return sessionize(distinct_views(known), "customer_id", "viewed_at", gap_minutes=30)
 
 
 def approx_top_landing_urls(spark: SparkSession, root: str, k: int = 20, heavy_share: float = 0.01) -> DataFrame:
