@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.geo import haversine
+from martkit.functions.geo import EARTH_RADIUS_MI, KM_PER_MILE, haversine
 from martkit.operators.enrich import url_attribution, url_breakdown
 from martkit.operators.sessions import sessionize
+from martkit.session import ensure_checkpoint_dir
 from martkit.sources import read_source
 
 # Stores are small enough to ship to every task as one array column below this many rows.
@@ -39,17 +40,18 @@ def store_distance_miles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def nearest_open_store(views: DataFrame, stores: DataFrame) -> DataFrame:
+def nearest_open_store(views: DataFrame, stores: DataFrame, array_limit: int = STORE_ARRAY_LIMIT) -> DataFrame:
     """Per view with a position: the nearest store open on the view's date and its distance in km.
 
-    The store list is checked to be small and shipped to every task as one array
-    literal; each view then picks its minimum (distance, store_id) inside
-    whole-stage code, with no join and no pairs materialized.
+    Up to ``array_limit`` stores (counted first) are shipped to every task as one
+    array literal; each view then picks its minimum (distance, store_id) inside
+    whole-stage code, with no join and no pairs materialized. Above the limit
+    the search runs as grid joins (``nearest_open_store_by_grid``).
     """
     located = stores.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     n = located.count()
-    if n > STORE_ARRAY_LIMIT:
-        raise ValueError(f"{n} stores exceed the in-task store list limit of {STORE_ARRAY_LIMIT}")
+    if n > array_limit:
+        return nearest_open_store_by_grid(views, located)
     rows = located.select("store_id", "latitude", "longitude", "opened_on", "closed_on").collect()
     store_array = F.array(
         *[
@@ -116,3 +118,100 @@ def approx_top_landing_urls(spark: SparkSession, root: str, k: int = 20, heavy_s
     top = counted.orderBy(F.col("n_views_est").desc(), "url_host", "url_path").limit(k)
     heavy = counted.where(F.col("n_views_est") > F.lit(heavy_share * total))
     return top.unionByName(heavy).distinct()
+
+
+# Radius of the distance definition in km, and the finest grid cell of the store search.
+RADIUS_KM = EARTH_RADIUS_MI * KM_PER_MILE
+GRID_BASE_DEGREES = 0.5
+
+
+def _open_on(day, opened, closed):
+    return (opened <= day) & (closed.isNull() | (day < closed))
+
+
+def days_with_open_store(stores: DataFrame, days: DataFrame) -> DataFrame:
+    """The days (column ``day``) on which at least one store is open.
+
+    Openings count +1 and closings -1 on their dates; a running sum over the
+    distinct event dates gives the number of open stores from each date on.
+    """
+    events = stores.select(F.col("opened_on").alias("d"), F.lit(1).alias("delta")).unionByName(
+        stores.where(F.col("closed_on").isNotNull()).select(F.col("closed_on").alias("d"), F.lit(-1).alias("delta"))
+    ).groupBy("d").agg(F.sum("delta").alias("delta"))
+    running = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0)  # one row per event date
+    steps = events.select("d", F.sum("delta").over(running).alias("n_open"))
+    nxt = Window.orderBy("d")
+    spans = steps.select("d", F.lead("d").over(nxt).alias("until"), "n_open").where(F.col("n_open") > 0)
+    cond = (days["day"] >= spans["d"]) & (spans["until"].isNull() | (days["day"] < spans["until"]))
+    return days.join(F.broadcast(spans), cond, "left_semi")
+
+
+def _lower_bound_km(lat, lon, c: float):
+    """Shortest great-circle distance from (lat, lon) to any point outside the 3x3 block of
+    grid cells of size ``c`` degrees around it; 0 where the block wraps the antimeridian."""
+    i, j = F.floor(lat / c), F.floor(lon / c)
+    south, north = (i - 1) * c, (i + 2) * c
+    west, east = (j - 1) * c, (j + 2) * c
+    big = F.lit(1e9)
+    d_south = F.when(south > -90, lat - south).otherwise(big)
+    d_north = F.when(north < 90, north - lat).otherwise(big)
+    d_lat = F.least(d_south, d_north)
+    d_lon = F.least(lon - west, east - lon)
+    phi_max = F.least(F.greatest(F.abs(south), F.abs(north)), F.lit(90.0))
+    by_lat = F.lit(RADIUS_KM) * F.radians(d_lat)
+    by_lon = F.lit(2 * RADIUS_KM) * F.asin(F.cos(F.radians(phi_max)) * F.sin(F.radians(d_lon) / 2))
+    wraps = (west < -180) | (east > 180)
+    return F.when(wraps, F.lit(0.0)).otherwise(F.least(by_lat, by_lon))
+
+
+def nearest_open_store_by_grid(views: DataFrame, stores: DataFrame, base: float = GRID_BASE_DEGREES) -> DataFrame:
+    """Exact nearest open store for store tables of any size, as equi-joins on grid cells.
+
+    Each level joins the views still unresolved to the stores of their 3x3 block of
+    cells. A view is resolved once its best candidate is closer than anything
+    outside the block can be; otherwise the cell size doubles. At 180 degrees the
+    block covers the globe, so every remaining view is resolved. Views on days
+    with no open store at all are dropped first, so none reaches the last level
+    without a candidate.
+    """
+    ensure_checkpoint_dir(views.sparkSession)
+    pending = views.where(F.col("geo_lat").isNotNull() & F.col("geo_lon").isNotNull()).select(
+        "view_id", "geo_lat", "geo_lon", F.to_date("viewed_at").alias("day")
+    )
+    open_days = days_with_open_store(stores, pending.select("day").distinct())
+    pending = pending.join(open_days, "day", "left_semi")
+    shifts = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+    found = []
+    c = base
+    while True:
+        last = c >= 180
+        cells = stores.select(
+            "store_id", "latitude", "longitude", "opened_on", "closed_on",
+            F.floor(F.col("latitude") / c).alias("si"), F.floor(F.col("longitude") / c).alias("sj"),
+            F.explode(shifts).alias("s"),
+        ).select(
+            "store_id", "latitude", "longitude", "opened_on", "closed_on",
+            (F.col("si") + F.col("s.di")).alias("ci"), (F.col("sj") + F.col("s.dj")).alias("cj"),
+        )
+        here = pending.withColumns({"ci": F.floor(F.col("geo_lat") / c), "cj": F.floor(F.col("geo_lon") / c)})
+        pairs = here.join(cells, ["ci", "cj"]).where(_open_on(F.col("day"), F.col("opened_on"), F.col("closed_on")))
+        best = pairs.groupBy("view_id").agg(
+            F.min(F.struct(
+                haversine(F.col("geo_lat"), F.col("geo_lon"), F.col("latitude"), F.col("longitude"), "km").alias("d"),
+                F.col("store_id").alias("store_id"),
+            )).alias("best")
+        )
+        judged = here.join(best, "view_id", "left").withColumn(
+            "__ok", F.col("best").isNotNull() & (F.lit(last) | (F.col("best.d") < _lower_bound_km(F.col("geo_lat"), F.col("geo_lon"), c)))
+        ).checkpoint()
+        found.append(judged.where("__ok").select(
+            "view_id", F.col("best.store_id").alias("store_id"), F.col("best.d").alias("distance_km")
+        ))
+        pending = judged.where(~F.col("__ok")).select("view_id", "geo_lat", "geo_lon", "day")
+        if last or pending.isEmpty():
+            break
+        c *= 2
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out
