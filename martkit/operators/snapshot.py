@@ -17,24 +17,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, StringType, TimestampNTZType
 
 from martkit.functions.keys import surrogate_key
 from martkit.operators.store import StoredTable
 
 
-def history_schema(current: DataFrame, unique_key: str) -> StructType:
-    fields = [f for f in current.schema.fields]
-    return StructType(
-        fields
-        + [
-            StructField("valid_from", TimestampNTZType(), True),
-            StructField("valid_to", TimestampNTZType(), True),
-            StructField("scd_id", StringType(), True),
-        ]
-    )
-
-
 def scd2_snapshot(
     open_rows: DataFrame,
     current: DataFrame,

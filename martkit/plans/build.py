@@ -13,6 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from martkit.operators import checks as chk
 from martkit.operators.snapshot import snapshot_run
@@ -245,8 +246,7 @@ def extract_runs(extracts: DataFrame) -> list[tuple[int, dt.datetime]]:
 
 
 def history_store(spark: SparkSession, path: str) -> StoredTable:
-    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
-
+    """The stored customer history, partitioned by valid_to (open rows in the NULL partition)."""
     schema = StructType(
         [
             StructField("customer_id", LongType()),
