@@ -41,31 +41,38 @@ def _fct_with_status(p: Project) -> DataFrame:
 # one builder per check: Project -> violations ---------------------------------
 
 def v_unique(p: Project) -> DataFrame:
+    """Payment ids landing in more than one row of the raw table, with their row count."""
     return chk.check_unique(p.source("payments"), "id")
 
 
 def v_not_null(p: Project) -> DataFrame:
+    """Raw payments without an order id."""
     return chk.check_not_null(p.source("payments"), "orderid")
 
 
 def v_accepted_values(p: Project) -> DataFrame:
+    """Order states outside the accepted list, compared exactly, with their counts."""
     return chk.check_accepted_values(p.source("shop_orders"), "status", staging.ORDER_STATUSES)
 
 
 def v_relationships(p: Project) -> DataFrame:
+    """Order customer keys that match no customer row (repeats kept)."""
     return chk.check_relationships(p.source("shop_orders"), "user_id", p.source("shop_customers"), "id")
 
 
 def v_equal_rowcount(p: Project) -> DataFrame:
+    """Staged orders against the order fact, counted per status and full-joined."""
     out = chk.check_equal_rowcount(p.stg_orders, _fct_with_status(p), by=["status"])
     return out
 
 
 def v_fewer_rows_than(p: Project) -> DataFrame:
+    """Row counts of the order fact against staged orders, with the delta score."""
     return chk.check_fewer_rows_than(p.fct_orders, p.stg_orders)
 
 
 def v_equality(p: Project) -> DataFrame:
+    """Rows of fct_orders and of the order fact with status found on one side only."""
     cols = ["order_id", "customer_id", "order_date", "amount"]
     return chk.check_equality(p.fct_orders, p.order_status_fact, compare_columns=cols, precision=2).select(
         "order_id", "customer_id", "order_date", F.col("amount").cast("decimal(30,2)").alias("amount"), "which_diff"
@@ -73,38 +80,47 @@ def v_equality(p: Project) -> DataFrame:
 
 
 def v_expression_is_true(p: Project) -> DataFrame:
+    """Successful staged payments whose amount is not positive."""
     return chk.check_expression_is_true(p.stg_payments, "status <> 'success' or amount > 0")
 
 
 def v_recency(p: Project) -> DataFrame:
+    """Hosts whose newest page view is older than three days before 2025-01-15."""
     return chk.check_recency(_views_with_parts(p), "viewed_at", "day", 3, RECENCY_AS_OF, by=["url_host"])
 
 
 def v_at_least_one(p: Project) -> DataFrame:
+    """Hosts whose page views never carry a customer."""
     return chk.check_at_least_one(_views_with_parts(p), "customer_id", by=["url_host"])
 
 
 def v_not_constant(p: Project) -> DataFrame:
+    """Orders whose staged payments all use one payment method."""
     return chk.check_not_constant(p.stg_payments, "payment_method", by=["order_id"])
 
 
 def v_not_empty_string(p: Project) -> DataFrame:
+    """Customers whose first name is empty after trimming spaces."""
     return chk.check_not_empty_string(p.source("shop_customers"), "first_name").select("id", "first_name")
 
 
 def v_cardinality_equality(p: Project) -> DataFrame:
+    """(order, row count) pairs that differ between the order fact and staged payments."""
     return chk.check_cardinality_equality(p.fct_orders, "order_id", p.stg_payments, "order_id")
 
 
 def v_not_null_proportion(p: Project) -> DataFrame:
+    """Hosts where under three quarters of the page views carry a latitude."""
     return chk.check_not_null_proportion(_views_with_parts(p), "geo_lat", 0.75, 1.0, by=["url_host"])
 
 
 def v_not_accepted_values(p: Project) -> DataFrame:
+    """Forbidden payment methods (paypal, store_credit) present in the raw table."""
     return chk.check_not_accepted_values(p.source("payments"), "paymentmethod", FORBIDDEN_METHODS)
 
 
 def v_relationships_where(p: Project) -> DataFrame:
+    """Successful staged payments whose order is in neither order table."""
     return chk.check_relationships_where(
         p.stg_payments, "order_id", _known_order_ids(p), "id",
         from_condition=F.col("status") == "success", keep=[F.col("payment_id").alias("id")],
@@ -112,6 +128,7 @@ def v_relationships_where(p: Project) -> DataFrame:
 
 
 def v_mutually_exclusive_ranges(p: Project, history: DataFrame | None = None) -> DataFrame:
+    """Customer history versions overlapping the next version of the same customer."""
     if history is None:
         history = build_history(p.spark, p.root)
     upper = F.coalesce(F.col("valid_to"), F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz"))
@@ -121,14 +138,17 @@ def v_mutually_exclusive_ranges(p: Project, history: DataFrame | None = None) ->
 
 
 def v_sequential_values(p: Project) -> DataFrame:
+    """Extract rows that do not follow the previous extract number of their customer by one."""
     return chk.check_sequential_values(p.source("customer_extracts"), "extract_no", 1, by=["id"])
 
 
 def v_unique_combination(p: Project) -> DataFrame:
+    """(extract_no, id) pairs landing in more than one extract row."""
     return chk.check_unique_combination(p.source("customer_extracts"), ["extract_no", "id"])
 
 
 def v_accepted_range(p: Project) -> DataFrame:
+    """Raw payments whose amount in cents lies outside 0..10,000,000."""
     return chk.check_accepted_range(p.source("payments"), "amount", 0, 10_000_000)
 
 
