@@ -392,9 +392,21 @@ def payment_watermark(store: StoredTable):
     return inc.high_water_mark(newest, "created_at")
 
 
-def run_payment_ingest(store: StoredTable, payments: DataFrame, run: dt.datetime) -> None:
-    source = payments_as_of(payments, run)
+def run_payment_ingest(
+    store: StoredTable, payments: DataFrame, run: dt.datetime, since: dt.datetime | None = None
+) -> None:
+    """One high-water-mark run at ``run``; ``since`` is the previous completed run, if any.
+
+    After a completed run every payment whose latest capture came before it is
+    either loaded or at or below the high-water mark for good, so only captures
+    from ``since`` on can enter the batch: a run reads the captures that arrived
+    since the previous one, not the whole landing table.
+    """
     mark = payment_watermark(store)
+    window = payments.where(F.col("batched_at") < F.lit(run))
+    if mark is not None and since is not None:
+        window = window.where(F.col("batched_at") >= F.lit(since))
+    source = staging.latest_captures(window)
     if mark is not None:
         source = source.where(F.col("created") > F.lit(mark))
     staged = staging.stage_payments(source).withColumn("created_month", F.trunc("created_at", "month"))
@@ -415,8 +427,10 @@ def payment_ingest_runs(spark: SparkSession, root: str, runs: list[dt.datetime])
     work = workspace(spark, "payments_ingest")
     payments = read_source(spark, root, "payments")
     store = StoredTable(spark, f"{work}/stg_payments", STG_PAYMENTS_SCHEMA, partition_by="created_month")
+    since = None  # a restarted schedule passes None once: that run reads every capture
     for run in runs:
-        run_payment_ingest(store, payments, run)
+        run_payment_ingest(store, payments, run, since)
+        since = run
     return store.read().drop("created_month")
 
 
