@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martkit.session import ensure_checkpoint_dir
+
 log = logging.getLogger("martkit")
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -112,6 +114,7 @@ class StoredTable:
         """Replace the whole table (checkpointing first if the rows were read from it)."""
         df = self._conform(df)
         if self.exists():
+            ensure_checkpoint_dir(self.spark)
             df = df.checkpoint()
         self._writer(df).mode("overwrite").parquet(self.path)
         self._written()
