@@ -26,13 +26,15 @@ RESULT_SCHEMA = StructType(
 class Check:
     """One configured check.
 
+    ``violations`` is a DataFrame, or a function building it (called inside the
+    runner, so checks that must first build their input do so in parallel).
     ``failures`` turns the violation rows into a failure count (default: the row
     count). ``severity`` is 'error' or 'warn'; ``error_if`` and ``warn_if`` are
     conditions on the count such as '!= 0' or '> 10'.
     """
 
     name: str
-    violations: DataFrame
+    violations: DataFrame | Callable[[], DataFrame]
     failures: Callable[[DataFrame], Column] | None = None
     severity: str = "error"
     error_if: str = "!= 0"
@@ -52,7 +54,8 @@ def _status(check: Check) -> Column:
 
 def check_frame(check: Check) -> DataFrame:
     """One row: the check's name, failure count and status."""
-    rows = check.violations if check.where is None else check.violations.where(check.where)
+    violations = _violations(check)
+    rows = violations if check.where is None else violations.where(check.where)
     agg = check.failures(rows) if check.failures else F.count(F.lit(1))
     counted = rows.agg(F.coalesce(agg, F.lit(0)).cast("bigint").alias("failures"))
     return counted.select(F.lit(check.name).alias("check_name"), "failures", _status(check).alias("status"))
@@ -61,8 +64,12 @@ def check_frame(check: Check) -> DataFrame:
 STORE_THREADS = 8
 
 
+def _violations(check: Check) -> DataFrame:
+    return check.violations() if callable(check.violations) else check.violations
+
+
 def _store(spark: SparkSession, check: Check, path: str) -> Check:
-    check.violations.write.mode("overwrite").parquet(path)
+    _violations(check).write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     return Check(check.name, stored, check.failures, check.severity, check.error_if, check.warn_if, check.where)
 

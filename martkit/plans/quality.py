@@ -217,5 +217,7 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
     Each check's violations are stored under a fresh folder before counting.
     """
     p = Project(spark, root)
-    checks = [Check(name, build(p), failures, severity) for name, build, failures, severity in SUITE]
+    checks = [
+        Check(name, (lambda b=build: b(p)), failures, severity) for name, build, failures, severity in SUITE
+    ]
     return run_checks(spark, checks, store_root=workspace(spark, "check_suite"))
