@@ -26,6 +26,10 @@ def labelled_texts(
         .agg(F.min("label").alias("label"), F.max("label").alias("other"))
         .where("label = other")
     )
+    # A first cut by hash value leaves about three times the wanted rows of each label, however many it has.
+    counts = agreed.groupBy("label").agg(F.count("*").alias("n"))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("n")
+    agreed = agreed.join(F.broadcast(counts), "label").where(share <= 3_000_000 * per_class)
     by_hash = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         agreed.select("doc_id", "label", F.row_number().over(by_hash).alias("place"))
