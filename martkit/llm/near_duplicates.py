@@ -16,7 +16,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.components import connected_components
@@ -28,6 +28,8 @@ SHINGLE_WORDS = 5
 LINK_PERCENT = 75
 #: 21 bands of 3 bins: a pair just at the threshold shares no bucket with probability 0.00001.
 BANDS, BAND_BINS, BINS = 21, 3, 64
+#: Size of the bitmap of wanted documents: one megabyte.
+FILTER_BITS = 1 << 23
 _BIN_SHIFT = np.uint64(64 - 6)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 #: For every bin, the order in which an empty bin looks for a filled one.
@@ -105,23 +107,42 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_shingles long, node binary, buckets array<long>")
 
 
-def full_sets(docs: DataFrame) -> DataFrame:
-    """``node`` and ``shingles``, the whole shingle set, per row."""
+def _bit(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
+
+
+def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node`` and ``shingles``, the whole shingle set, for the ``wanted`` (``node``, ``first_id``).
+
+    A bitmap of fixed size, in which every wanted id sets one bit, keeps most other
+    texts from being hashed and sent on; the join then leaves exactly the wanted.
+    """
+    bits = wanted.select(_bit("first_id").alias("bit")).groupBy(F.shiftright("bit", 6).alias("at"))
+    found = bits.agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).collect()
+    bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bitmap[[r.at for r in found]] = [r.bits for r in found]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            bit = batch["bit"].to_numpy()
+            batch = batch[(bitmap[bit >> 6] >> (bit & 63)) & 1 == 1]
             texts = [(t or "").encode() for t in batch["text"]]
             for low, high in blocks(texts):
                 sets = shingle_sets(texts[low:high])
-                yield pd.DataFrame({"node": [_digest(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
+                ids = batch["doc_id"].iloc[low:high].to_numpy()
+                yield pd.DataFrame({"doc_id": ids, "node": [_digest(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
 
-    return docs.select("text").mapInPandas(run, "node binary, shingles array<long>")
+    hashed = docs.where("doc_id IS NOT NULL").select("doc_id", "text", _bit("doc_id").alias("bit"))
+    sets = hashed.mapInPandas(run, "doc_id long, node binary, shingles array<long>")
+    return sets.join(wanted, "node").where("doc_id = first_id").dropDuplicates(["node"]).select("node", "shingles")
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets reach the threshold."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
+    left, right = (
+        sets.select(F.col("node").alias(end), F.col("shingles").alias(name)).join(pairs.select(end).distinct(), end, "left_semi")
+        for end, name in (("a", "left"), ("b", "right"))
+    )
     common = F.size(F.array_intersect("left", "right"))
     united = F.size("left") + F.size("right") - common
     return pairs.join(left, "a").join(right, "b").where(100 * common >= LINK_PERCENT * united).select("a", "b")
@@ -134,10 +155,10 @@ def near_duplicate_links(docs: DataFrame, marks: DataFrame, groups: DataFrame, s
         .dropDuplicates(["node"])
         .select("node", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
     )
-    shared = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    shared = placed.groupBy("bucket").count().where("count > 1")
     members = scratch.save(placed.join(shared.select("bucket"), "bucket"))
-    wanted = members.select("node").distinct().join(groups, "node").select(F.col("first_id").alias("doc_id")).distinct()
-    sets = scratch.save(full_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")).dropDuplicates(["node"]))
+    wanted = scratch.save(members.select("node").distinct().join(groups.select("node", "first_id"), "node"))
+    sets = scratch.save(full_sets(docs, wanted))
 
     roots, tried, links, turn = None, None, None, 0
     while True:
@@ -151,13 +172,15 @@ def near_duplicate_links(docs: DataFrame, marks: DataFrame, groups: DataFrame, s
             labelled.groupBy("bucket")
             .agg(F.min(F.struct(order, "node", "size", "root")).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high"))
             .where("low != high")
-            .select("bucket", F.col("centre.node").alias("centre"), F.col("centre.size").alias("centre_size"), F.col("centre.root").alias("centre_root"))
+            .select("bucket", "centre")
         )
+        # A centre leaves its bucket once the others have been compared with it; settled buckets leave whole.
+        compared = scratch.save(labelled.join(centres, "bucket").where("node != centre.node"))
+        members = compared.select("bucket", "node", "size")
         pairs = (
-            labelled.join(centres, "bucket")
-            .where("root != centre_root")
-            .where(100 * F.least("size", "centre_size") >= LINK_PERCENT * F.greatest("size", "centre_size"))
-            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+            compared.where("root != centre.root")
+            .where(100 * F.least("size", "centre.size") >= LINK_PERCENT * F.greatest("size", "centre.size"))
+            .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
             .distinct()
         )
         pairs = scratch.save(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
