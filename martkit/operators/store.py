@@ -63,7 +63,9 @@ class StoredTable:
             try:
                 self._df = self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
                 self._exists = True
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 return False
         return True
 

@@ -34,6 +34,7 @@ def materialize(df: DataFrame, name: str, kind: str, path: str | None = None, pa
     """
     if kind == "view":
         df.createOrReplaceTempView(name)
+        log.info("built view %s", name)
         return df
     if kind != "table" or not path:
         raise ValueError("a table needs kind='table' and a path")

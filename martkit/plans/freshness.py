@@ -35,7 +35,7 @@ def lag_distribution(lags: DataFrame, lag: str, count_name: str) -> DataFrame:
 def order_insert_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Orders per number of days between their order_date and their first insert commit.
 
-    Orders without an insert change or without a date fall under a NULL lateness.
+    Orders without an insert change are not counted; those without a date fall under a NULL lateness.
     """
     changes = read_source(spark, root, "order_changes")
     inserts = changes.where(F.lower("op") == F.lit("insert")).groupBy("id").agg(
@@ -50,6 +50,7 @@ def order_insert_lateness(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_capture_lag(spark: SparkSession, root: str) -> DataFrame:
     """Payment captures per number of days between creation and capture by the loader."""
-    payments = read_source(spark, root, "payments")
+    # a capture delivered again is the same capture
+    payments = read_source(spark, root, "payments").dropDuplicates(["id", "batched_at"])
     lags = payments.select(F.date_diff(F.to_date("batched_at"), F.to_date("created")).alias("lag_days"))
     return lag_distribution(lags, "lag_days", "n_captures")

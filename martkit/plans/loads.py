@@ -392,17 +392,29 @@ def payment_watermark(store: StoredTable):
     return inc.high_water_mark(newest, "created_at")
 
 
+COMPLETED_RUNS_SCHEMA = StructType([StructField("run", TimestampNTZType()), StructField("mark", TimestampNTZType())])
+
+
+def last_completed_run(completed: StoredTable) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """Time and high-water mark of the newest completed run, or (None, None)."""
+    newest = completed.read().agg(F.max(F.struct("run", "mark")).alias("newest")).first().newest
+    return (newest.run, newest.mark) if newest else (None, None)
+
+
 def run_payment_ingest(
-    store: StoredTable, payments: DataFrame, run: dt.datetime, since: dt.datetime | None = None
+    store: StoredTable, payments: DataFrame, run: dt.datetime, since: dt.datetime | None = None, mark: dt.datetime | None = None
 ) -> None:
-    """One high-water-mark run at ``run``; ``since`` is the previous completed run, if any.
+    """One high-water-mark run at ``run``; ``since`` and ``mark`` are those of the previous completed run, if any.
+
+    The mark comes from the record of completed runs, never from the target: a
+    stopped run may have written its newest month only, and taking the mark from
+    there would skip the rest for good.
 
     After a completed run every payment whose latest capture came before it is
     either loaded or at or below the high-water mark for good, so only captures
     from ``since`` on can enter the batch: a run reads the captures that arrived
     since the previous one, not the whole landing table.
     """
-    mark = payment_watermark(store)
     window = payments.where(F.col("batched_at") < F.lit(run))
     if mark is not None and since is not None:
         window = window.where(F.col("batched_at") >= F.lit(since))
@@ -427,13 +439,21 @@ def payment_ingest_runs(spark: SparkSession, root: str, runs: list[dt.datetime])
     work = workspace(spark, "payments_ingest")
     payments = read_source(spark, root, "payments")
     store = StoredTable(spark, f"{work}/stg_payments", STG_PAYMENTS_SCHEMA, partition_by="created_month")
-    since = None  # a restarted schedule passes None once: that run reads every capture
-    for run in runs:
-        run_payment_ingest(store, payments, run, since)
-        since = run
+    ingest_payments(store, StoredTable(spark, f"{work}/completed_runs", COMPLETED_RUNS_SCHEMA), payments, runs)
     return store.read().drop("created_month")
 
 
+def ingest_payments(store: StoredTable, completed: StoredTable, payments: DataFrame, runs: list[dt.datetime]) -> None:
+    """The runs not yet recorded in ``completed``, each recorded once its rows are written."""
+    since, mark = last_completed_run(completed)
+    for run in runs:
+        if since is not None and run <= since:
+            continue
+        run_payment_ingest(store, payments, run, since, mark)
+        since, mark = run, payment_watermark(store)
+        completed.append(store.spark.createDataFrame([(since, mark)], COMPLETED_RUNS_SCHEMA))
+
+
 def payments_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Staged payments after monthly high-water-mark runs merged on payment_id."""
     return payment_ingest_runs(spark, root, monthly_run_times(PAYMENT_FIRST_RUN, PAYMENT_LAST_RUN))

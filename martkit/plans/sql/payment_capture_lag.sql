@@ -1,7 +1,7 @@
 -- payment captures per day count between creation and capture, with cumulative share
 with c as (
     select datediff('day', cast(created as date), cast(batched_at as date)) as lag_days, count(*) as n_captures
-    from payments group by 1
+    from (select id, batched_at, any_value(created) as created from payments group by 1, 2) group by 1
 )
 select lag_days, n_captures,
        case when lag_days is not null then

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,9 +14,6 @@ from martkit.operators.sessions import sessionize
 from martkit.session import ensure_checkpoint_dir
 from martkit.sources import read_source
 
-# Stores are small enough to ship to every task as one array column below this many rows.
-STORE_ARRAY_LIMIT = 100_000
-
 
 def page_view_url_parts(spark: SparkSession, root: str) -> DataFrame:
     """Every page view with the host and path of its URL."""
@@ -40,52 +40,6 @@ def store_distance_miles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def nearest_open_store(views: DataFrame, stores: DataFrame, array_limit: int = STORE_ARRAY_LIMIT) -> DataFrame:
-    """Per view with a position: the nearest store open on the view's date and its distance in km.
-
-    Up to ``array_limit`` stores (counted first) are shipped to every task as one
-    array literal; each view then picks its minimum (distance, store_id) inside
-    whole-stage code, with no join and no pairs materialized. Above the limit
-    the search runs as grid joins (``nearest_open_store_by_grid``).
-    """
-    located = stores.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    n = located.count()
-    if n > array_limit:
-        return nearest_open_store_by_grid(views, located)
-    rows = located.select("store_id", "latitude", "longitude", "opened_on", "closed_on").collect()
-    store_array = F.array(
-        *[
-            F.struct(
-                F.lit(r.store_id).cast("bigint").alias("store_id"),
-                F.lit(r.latitude).cast("double").alias("lat"),
-                F.lit(r.longitude).cast("double").alias("lon"),
-                F.lit(r.opened_on).cast("date").alias("opened_on"),
-                F.lit(r.closed_on).cast("date").alias("closed_on"),
-            )
-            for r in rows
-        ]
-    ) if rows else F.array().cast("array<struct<store_id:bigint,lat:double,lon:double,opened_on:date,closed_on:date>>")
-    day = F.to_date("viewed_at")
-    open_stores = F.filter(
-        store_array,
-        lambda s: (s["opened_on"] <= day) & (s["closed_on"].isNull() | (day < s["closed_on"])),
-    )
-    ranked = F.transform(
-        open_stores,
-        lambda s: F.struct(
-            haversine(F.col("geo_lat"), F.col("geo_lon"), s["lat"], s["lon"], "km").alias("distance_km"),
-            s["store_id"].alias("store_id"),
-        ),
-    )
-    best = F.array_min(ranked)
-    return (
-        views.where(F.col("geo_lat").isNotNull() & F.col("geo_lon").isNotNull())
-        .select("view_id", best.alias("best"))
-        .where(F.col("best").isNotNull())
-        .select("view_id", F.col("best.store_id").alias("store_id"), F.col("best.distance_km").alias("distance_km"))
-    )
-
-
 def distinct_views(views: DataFrame) -> DataFrame:
     """One row per view_id: repeated deliveries are identical, so any copy will do."""
     return views.dropDuplicates(["view_id"])
@@ -120,9 +74,8 @@ def approx_top_landing_urls(spark: SparkSession, root: str, k: int = 20, heavy_s
     return top.unionByName(heavy).distinct()
 
 
-# Radius of the distance definition in km, and the finest grid cell of the store search.
+# Radius of the distance definition in km.
 RADIUS_KM = EARTH_RADIUS_MI * KM_PER_MILE
-GRID_BASE_DEGREES = 0.5
 
 
 def _open_on(day, opened, closed):
@@ -146,72 +99,71 @@ def days_with_open_store(stores: DataFrame, days: DataFrame) -> DataFrame:
     return days.join(F.broadcast(spans), cond, "left_semi")
 
 
-def _lower_bound_km(lat, lon, c: float):
-    """Shortest great-circle distance from (lat, lon) to any point outside the 3x3 block of
-    grid cells of size ``c`` degrees around it; 0 where the block wraps the antimeridian."""
-    i, j = F.floor(lat / c), F.floor(lon / c)
-    south, north = (i - 1) * c, (i + 2) * c
-    west, east = (j - 1) * c, (j + 2) * c
-    big = F.lit(1e9)
-    d_south = F.when(south > -90, lat - south).otherwise(big)
-    d_north = F.when(north < 90, north - lat).otherwise(big)
-    d_lat = F.least(d_south, d_north)
-    d_lon = F.least(lon - west, east - lon)
+def _lower_bound_km(lat, lon, columns: int):
+    """Shortest distance from a point to anything outside the 3x3 block of grid cells around it.
+
+    The globe has ``columns`` cells of 360 / columns degrees along each parallel;
+    three columns or fewer leave nothing to the east or west of the block.
+    """
+    c = 360 / columns
+    row, col = F.floor((lat + 90) / c), F.floor((lon + 180) / c)
+    south, north = (row - 1) * c - 90, (row + 2) * c - 90
+    west, east = (col - 1) * c - 180, (col + 2) * c - 180
+    far = F.lit(1e9)
+    d_lat = F.least(F.when(south > -90, lat - south).otherwise(far), F.when(north < 90, north - lat).otherwise(far))
     phi_max = F.least(F.greatest(F.abs(south), F.abs(north)), F.lit(90.0))
     by_lat = F.lit(RADIUS_KM) * F.radians(d_lat)
-    by_lon = F.lit(2 * RADIUS_KM) * F.asin(F.cos(F.radians(phi_max)) * F.sin(F.radians(d_lon) / 2))
-    wraps = (west < -180) | (east > 180)
-    return F.when(wraps, F.lit(0.0)).otherwise(F.least(by_lat, by_lon))
+    if columns <= 3:
+        return by_lat
+    d_lon = F.least(lon - west, east - lon, F.lit(180.0))
+    return F.least(by_lat, F.lit(2 * RADIUS_KM) * F.asin(F.cos(F.radians(phi_max)) * F.sin(F.radians(d_lon) / 2)))
 
 
-def nearest_open_store_by_grid(views: DataFrame, stores: DataFrame, base: float = GRID_BASE_DEGREES) -> DataFrame:
-    """Exact nearest open store for store tables of any size, as equi-joins on grid cells.
+def nearest_open_store(views: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per view with a position: the nearest store open on the view's date and its distance in km.
 
-    Each level joins the views still unresolved to the stores of their 3x3 block of
-    cells. A view is resolved once its best candidate is closer than anything
-    outside the block can be; otherwise the cell size doubles. At 180 degrees the
-    block covers the globe, so every remaining view is resolved. Views on days
-    with no open store at all are dropped first, so none reaches the last level
-    without a candidate.
+    Exact for any number of stores, as equi-joins on grid cells. Views are first
+    reduced to distinct positions and days. Each level joins those still
+    unresolved to the stores in their 3x3 block of cells; one is resolved once its
+    best candidate is closer than anything outside the block can be, otherwise the
+    cell size doubles. The first cells hold about one store each, so few levels
+    are needed and few positions reach the coarse ones. Cells wrap around at 180
+    degrees. Views on days without an open store are left out.
     """
     ensure_checkpoint_dir(views.sparkSession)
-    pending = views.where(F.col("geo_lat").isNotNull() & F.col("geo_lon").isNotNull()).select(
+    stores = stores.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    located = views.where(F.col("geo_lat").isNotNull() & F.col("geo_lon").isNotNull()).select(
         "view_id", "geo_lat", "geo_lon", F.to_date("viewed_at").alias("day")
     )
-    open_days = days_with_open_store(stores, pending.select("day").distinct())
-    pending = pending.join(open_days, "day", "left_semi")
-    shifts = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    found = []
-    c = base
+    places = located.select("geo_lat", "geo_lon", "day").distinct()
+    pending = places.join(days_with_open_store(stores, places.select("day").distinct()), "day", "left_semi")
+    shifts = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
+    columns, found = max(2, int(360 / math.sqrt(360 * 180 / max(stores.count(), 1)))), []
     while True:
-        last = c >= 180
-        cells = stores.select(
-            "store_id", "latitude", "longitude", "opened_on", "closed_on",
-            F.floor(F.col("latitude") / c).alias("si"), F.floor(F.col("longitude") / c).alias("sj"),
-            F.explode(shifts).alias("s"),
-        ).select(
-            "store_id", "latitude", "longitude", "opened_on", "closed_on",
-            (F.col("si") + F.col("s.di")).alias("ci"), (F.col("sj") + F.col("s.dj")).alias("cj"),
+        c, last = 360 / columns, columns <= 2
+        row, col = F.floor((F.col("latitude") + 90) / c), F.floor((F.col("longitude") + 180) / c)
+        near = F.array_distinct(F.array(*[F.struct((row + a).alias("row"), F.pmod(col + b, F.lit(columns)).alias("col")) for a, b in shifts]))
+        cells = stores.withColumn("cell", F.explode(near)).select("*", "cell.row", "cell.col").drop("cell")
+        here = pending.withColumns(
+            {"row": F.floor((F.col("geo_lat") + 90) / c), "col": F.pmod(F.floor((F.col("geo_lon") + 180) / c), F.lit(columns))}
+        )
+        distance = haversine(F.col("geo_lat"), F.col("geo_lon"), F.col("latitude"), F.col("longitude"), "km")
+        best = (
+            here.join(cells, ["row", "col"])
+            .where(_open_on(F.col("day"), F.col("opened_on"), F.col("closed_on")))
+            .groupBy("geo_lat", "geo_lon", "day")
+            .agg(F.min(F.struct(distance.alias("d"), F.col("store_id"))).alias("best"))
         )
-        here = pending.withColumns({"ci": F.floor(F.col("geo_lat") / c), "cj": F.floor(F.col("geo_lon") / c)})
-        pairs = here.join(cells, ["ci", "cj"]).where(_open_on(F.col("day"), F.col("opened_on"), F.col("closed_on")))
-        best = pairs.groupBy("view_id").agg(
-            F.min(F.struct(
-                haversine(F.col("geo_lat"), F.col("geo_lon"), F.col("latitude"), F.col("longitude"), "km").alias("d"),
-                F.col("store_id").alias("store_id"),
-            )).alias("best")
+        sure = F.lit(last) | (F.col("best.d") < _lower_bound_km(F.col("geo_lat"), F.col("geo_lon"), columns))
+        judged = (
+            pending.join(best, ["geo_lat", "geo_lon", "day"], "left")
+            .withColumn("sure", F.coalesce(F.col("best").isNotNull() & sure, F.lit(False)))
+            .checkpoint()
         )
-        judged = here.join(best, "view_id", "left").withColumn(
-            "__ok", F.col("best").isNotNull() & (F.lit(last) | (F.col("best.d") < _lower_bound_km(F.col("geo_lat"), F.col("geo_lon"), c)))
-        ).checkpoint()
-        found.append(judged.where("__ok").select(
-            "view_id", F.col("best.store_id").alias("store_id"), F.col("best.d").alias("distance_km")
-        ))
-        pending = judged.where(~F.col("__ok")).select("view_id", "geo_lat", "geo_lon", "day")
+        found.append(judged.where("sure").select("geo_lat", "geo_lon", "day", "best.store_id", F.col("best.d").alias("distance_km")))
+        pending = judged.where("NOT sure").select("geo_lat", "geo_lon", "day")
         if last or pending.isEmpty():
             break
-        c *= 2
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+        columns //= 2
+    resolved = reduce(DataFrame.unionByName, found)
+    return located.join(resolved, ["geo_lat", "geo_lon", "day"]).select("view_id", "store_id", "distance_km")

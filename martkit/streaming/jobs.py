@@ -22,8 +22,8 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # a stream reads a folder: take the table's file from the data folder
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    # as a glob, the path may be one file as well as a folder of files
+    return reader.parquet(f"{root.rstrip('/')}/{{{name}}}.parquet")
 
 
 # payments -------------------------------------------------------------------

@@ -126,28 +126,24 @@ def test_recency_by_group_and_dates(spark):
 
 
 def test_sequential_values_numeric_and_hours(spark):
-    df = spark.createDataFrame([("a", 2), ("a", 4), ("a", 6), ("a", 6), ("a", 10), ("b", 1)], "g string, v int")
-    assert rows(C.check_sequential_values(df, "v", 2, by=["g"])) == sorted([("a", 6, 6), ("a", 10, 6)], key=str)
-    ts = spark.createDataFrame(
-        [("a", dt.datetime(2024, 1, 1, h)) for h in (0, 1, 2, 4)], "g string, t timestamp_ntz"
-    )
+    df = spark.createDataFrame([("n", 15), ("n", 5), ("n", 10), ("n", 17), ("m", 3), ("m", 8), ("m", 8)], "g string, v int")
+    assert rows(C.check_sequential_values(df, "v", 5, by=["g"])) == sorted([("n", 17, 15), ("m", 8, 8)], key=str)
+    ts = spark.createDataFrame([("n", dt.datetime(2024, 5, 2, h)) for h in (7, 8, 11, 12)], "g string, t timestamp_ntz")
     got = C.check_sequential_values(ts, "t", 1, "hour", by=["g"]).collect()
-    assert [r.t.hour for r in got] == [4]
+    assert [r.t.hour for r in got] == [11]
 
 
 def test_mutually_exclusive_ranges(spark):
-    df = spark.createDataFrame(
-        [("s", 0, 1), ("s", 1, 2), ("s", 2, 4), ("t", 0, 5), ("t", 3, 6), ("u", 2, 2), ("u", 2, 3), ("v", None, 1)],
-        "k string, lo int, hi int",
-    )
+    # shifts per person: ann's meet, bo's overlap, cy has one of no length, di has no start
+    shifts = [("ann", 8, 12), ("ann", 12, 13), ("ann", 13, 20), ("bo", 6, 15), ("bo", 14, 18), ("cy", 9, 9), ("cy", 9, 11), ("di", None, 10)]
+    df = spark.createDataFrame(shifts, "k string, lo int, hi int")
     got = rows(C.check_mutually_exclusive_ranges(df, "lo", "hi", ["k"]).select("k", "lo", "hi"))
-    assert got == sorted([("t", 0, 5), ("u", 2, 2), ("v", None, 1)], key=str)
-    zero_ok = C.check_mutually_exclusive_ranges(df.where("k = 'u'"), "lo", "hi", ["k"], zero_length_range_allowed=True)
-    assert zero_ok.count() == 0
-    no_gaps = C.check_mutually_exclusive_ranges(df.where("k = 's'"), "lo", "hi", ["k"], gaps="not_allowed")
-    assert no_gaps.count() == 0
-    gaps_required = C.check_mutually_exclusive_ranges(df.where("k = 's'"), "lo", "hi", ["k"], gaps="required")
-    assert gaps_required.count() == 2
+    assert got == sorted([("bo", 6, 15), ("cy", 9, 9), ("di", None, 10)], key=str)
+    no_length = C.check_mutually_exclusive_ranges(df.where("k = 'cy'"), "lo", "hi", ["k"], zero_length_range_allowed=True)
+    assert no_length.count() == 0
+    meeting = df.where("k = 'ann'")
+    assert C.check_mutually_exclusive_ranges(meeting, "lo", "hi", ["k"], gaps="not_allowed").count() == 0
+    assert C.check_mutually_exclusive_ranges(meeting, "lo", "hi", ["k"], gaps="required").count() == 2
 
 
 def test_non_negative_total(spark):

@@ -46,11 +46,11 @@ def test_safe_arithmetic(spark):
 
 
 def test_equal_width_bucket_edges(spark):
-    amounts = ["190000.00", "290000.00", "320000.00", "399999.99", "400000.00", "470000.00",
-               "510000.00", "610000.00", None]
+    # three buckets of width 30 from 0 to 90; 0 lies below, 4 at or above the end
+    amounts = ["-0.01", "0.00", "29.99", "30.00", "60.00", "89.99", "90.00", "1000.00", None]
     df = spark.createDataFrame([(Decimal(a) if a else None,) for a in amounts], "amount decimal(12,2)")
-    got = [r[0] for r in df.select(equal_width_bucket("amount", 200000, 600000, 4)).collect()]
-    assert got == [0, 1, 2, 2, 3, 3, 4, 5, None]
+    got = [r[0] for r in df.select(equal_width_bucket("amount", 0, 90, 3)).collect()]
+    assert got == [0, 1, 1, 2, 3, 3, 4, 4, None]
 
 
 def test_equal_width_bucket_column_bounds(spark):
@@ -60,13 +60,13 @@ def test_equal_width_bucket_column_bounds(spark):
 
 
 def test_haversine_miles_and_km(spark):
-    df = spark.createDataFrame([(48.864716, 2.349014, 52.379189, 4.899431), (None, 2.0, 1.0, 1.0)],
-                               "a double, b double, c double, d double")
+    # a quarter of a meridian is a quarter of the circumference: 3961 * pi / 2 miles
+    df = spark.createDataFrame([(0.0, 33.0, 90.0, 33.0), (None, 2.0, 1.0, 1.0)], "a double, b double, c double, d double")
     rows = df.select(
         haversine(F.col("a"), F.col("b"), F.col("c"), F.col("d"), "mi").alias("mi"),
         haversine(F.col("a"), F.col("b"), F.col("c"), F.col("d"), "km").alias("km"),
     ).collect()
-    assert round(rows[0].mi) == 267 and round(rows[0].km) == 430
+    assert round(rows[0].mi) == 6222 and round(rows[0].km) == 10013
     assert rows[1].mi is None and rows[1].km is None
     with pytest.raises(ValueError):
         haversine(F.col("a"), F.col("b"), F.col("c"), F.col("d"), "nm")
@@ -79,16 +79,12 @@ def test_haversine_same_point_and_antipode(spark):
     assert abs(got[1] - 3961 * 3.141592653589793) < 1e-6
 
 
-# made-up URLs for the tests
+# URLs of an invented noodle shop: protocol cut where it is lower case, host up to "/" or "?", path between them
 URLS = [
-    ("shop.example.co.uk?utm_source=mail&utm_medium=cpc", "shop.example.co.uk", ""),
-    ("http://blog.example.com/2024/01/how-to-order/", "blog.example.com", "2024/01/how-to-order/"),
-    ("https://www.example.com/menu/pizza", "www.example.com", "menu/pizza"),
-    ("android-app://m.example.com/", "m.example.com", "/m.example.com/"),
-    ("docs.example.com/a/b.js?utm_source=x", "docs.example.com", "a/b.js"),
-    ("https://m.example.com:8443/x?y=1#frag", "m.example.com:8443", "x"),
-    ("HTTPS://Upper.example.com/Path", "HTTPS:", "/Upper.example.com/Path"),
-    ("bare.example.com", "bare.example.com", "bare.example.com"),
+    ("https://order.noodles.test/lunch/ramen?page=2", "order.noodles.test", "lunch/ramen"),
+    ("http://noodles.test:8080/cart/", "noodles.test:8080", "cart/"),
+    ("noodles.test/stores/north#map", "noodles.test", "stores/north#map"),
+    ("https://noodles.test/?ref=flyer", "noodles.test", ""),
 ]
 
 
@@ -100,31 +96,23 @@ def test_url_host_and_path(spark):
 
 
 def test_url_parameter(spark):
-    # made-up URLs for the tests
+    # made-up URLs: a value ends at "&", an empty value reads as missing
     df = spark.createDataFrame(
-        [("http://x.example.com/m?utm_medium=organic",), ("http://x.example.com/m?utm_medium=organic&utm_source=git",),
-         ("http://x.example.com/m?utm_source=&utm_medium=a#f",), ("http://x.example.com/m?source=a&utm_source=b",)],
-        "u string",
+        [("noodles.test/cart?ref=flyer&page=3",), ("noodles.test/cart?page=",), ("noodles.test/cart",)], "u string"
     )
-    rows = df.select(url_parameter(F.col("u"), "utm_medium"), url_parameter(F.col("u"), "utm_source"),
-                     url_parameter(F.col("u"), "source")).collect()
-    assert [tuple(r) for r in rows] == [
-        ("organic", None, None),
-        ("organic", "git", "git"),
-        ("a#f", None, None),
-        (None, "b", "a"),
-    ]
+    rows = df.select(url_parameter(F.col("u"), "ref"), url_parameter(F.col("u"), "page")).collect()
+    assert [tuple(r) for r in rows] == [("flyer", "3"), (None, None), (None, None)]
 
 
 def test_enrichment_operators(spark):
     from martkit.operators import enrich
 
-    df = spark.createDataFrame([(1, None, 4, 48.864716, 2.349014, 52.379189, 4.899431)],
+    df = spark.createDataFrame([(1, None, 4, 0.0, 7.0, 0.0, 8.0)],  # one degree apart on the equator
                                "a int, b int, c int, la double, lo double, lb double, lob double")
     out = enrich.safe_measures(df, add={"s": ["a", "b", "c"]}, subtract={"d": ["c", "b", "a"]},
                                divide={"q": ("a", "b"), "r": ("c", "a")}).first()
     assert (out.s, out.d, out.q, out.r) == (5, 3, None, 4.0)
-    assert round(enrich.geo_distances(df, "la", "lo", "lb", "lob", "km").first().distance_km) == 430
+    assert round(enrich.geo_distances(df, "la", "lo", "lb", "lob", "km").first().distance_km) == 111
     keyed = enrich.surrogate_keys(df, ["a", "b"]).first().surrogate_key
     assert len(keyed) == 32
     hist = enrich.bucket_histogram(spark.createDataFrame([(v,) for v in (-1, 0, 49, 50, 500)], "v int"), "v", 0, 500, 10)

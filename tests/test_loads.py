@@ -6,7 +6,10 @@ import datetime as dt
 
 import pytest
 
+from martkit.operators.store import StoredTable
 from martkit.plans import loads
+from martkit.session import workspace
+from martkit.sources import read_source
 from tests import brute
 from tests.compare import diff
 
@@ -71,3 +74,25 @@ def test_backfill_is_idempotent_and_resumable(spark, data_dir):
     stopped.backfill(start, start + dt.timedelta(days=2), at)  # a run stopped after three days
     stopped.backfill(start, end, at)
     assert not diff(*rows(stopped))
+
+
+def test_payment_ingest_restarts_after_a_half_written_run(spark, data_dir):
+    payments = read_source(spark, f"{data_dir}/odd", "payments")
+    runs = loads.monthly_run_times(dt.date(2024, 9, 1), dt.date(2025, 1, 1))
+
+    def tables(name):
+        work = workspace(spark, name)
+        return (
+            StoredTable(spark, f"{work}/target", loads.STG_PAYMENTS_SCHEMA, partition_by="created_month"),
+            StoredTable(spark, f"{work}/completed", loads.COMPLETED_RUNS_SCHEMA),
+        )
+
+    whole, whole_runs = tables("test_ingest_whole")
+    loads.ingest_payments(whole, whole_runs, payments, runs)
+    stopped, stopped_runs = tables("test_ingest_stopped")
+    loads.ingest_payments(stopped, stopped_runs, payments, runs[:2])
+    # the third run stops after its newest month: only that partition reaches the target
+    newest = whole.read().where("created_month = date'2024-10-01'")
+    stopped.replace_partitions(newest, {dt.date(2024, 10, 1)})
+    loads.ingest_payments(stopped, stopped_runs, payments, runs)
+    assert not diff([tuple(r) for r in stopped.read().collect()], [tuple(r) for r in whole.read().collect()])

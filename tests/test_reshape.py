@@ -29,26 +29,27 @@ def test_nullcheck_table_only_exact_empty_strings(spark):
 
 def test_deduplicate_keeps_rows_with_nulls(spark):
     df = spark.createDataFrame(
-        [(1, "click", 1), (1, "click", 2), (2, None, 1), (2, "view", None), (None, "x", 5)],
-        "user_id int, event string, version int",
+        [(70, "placed", 10), (70, "shipped", 30), (70, "packed", 20), (None, "lost", 4), (81, None, 9), (81, "placed", None)],
+        "parcel int, state string, seq int",
     )
-    out = R.deduplicate(df, ["user_id"], [F.col("version").desc()])
-    assert sorted(rows(out), key=str) == sorted([(1, "click", 2), (2, None, 1), (None, "x", 5)], key=str)
+    out = R.deduplicate(df, ["parcel"], [F.col("seq").desc()])
+    assert sorted(rows(out), key=str) == sorted([(70, "shipped", 30), (None, "lost", 4), (81, None, 9)], key=str)
 
 
 def test_pivot_fills_else_value_and_slugs(spark):
-    df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("S", "blue's"), ("M", "red")], "size string, color string")
-    out = R.pivot(df, ["size"], "color", ["red", "blue", "blue's"], quote_identifiers=False)
-    assert out.columns == ["size", "red", "blue", "blues"]
-    assert sorted(rows(out)) == [("M", 1, 0, 0), ("S", 1, 1, 1)]
+    sales = [("north", "app"), ("north", "app"), ("north", "chef's table"), ("south", "till"), ("south", None)]
+    df = spark.createDataFrame(sales, "store string, channel string")
+    out = R.pivot(df, ["store"], "channel", ["app", "till", "chef's table"], quote_identifiers=False)
+    assert out.columns == ["store", "app", "till", "chefs_table"]
+    assert sorted(rows(out)) == [("north", 2, 0, 1), ("south", 0, 1, 0)]
     with pytest.raises(ValueError):
-        R.pivot(df, ["size"], "color", ["a b", "a-b"], quote_identifiers=False)
+        R.pivot(df, ["store"], "channel", ["a b", "a-b"], quote_identifiers=False)
 
 
 def test_pivot_count_with_else_null(spark):
-    df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("M", "red")], "size string, color string")
-    out = R.pivot(df, ["size"], "color", ["red", "blue"], agg="count", else_value=None)
-    assert sorted(rows(out)) == [("M", 1, 0), ("S", 1, 1)]
+    df = spark.createDataFrame([("north", "till"), ("south", "till"), ("south", "app")], "store string, channel string")
+    out = R.pivot(df, ["store"], "channel", ["till", "app"], agg="count", else_value=None)
+    assert sorted(rows(out)) == [("north", 1, 0), ("south", 1, 1)]
 
 
 def test_slugify():
@@ -57,28 +58,23 @@ def test_slugify():
 
 
 def test_unpivot_keeps_nulls_and_lowercase_booleans(spark):
-    df = spark.createDataFrame(
-        [(1, dt.date(2024, 1, 1), "active", "x", True), (2, None, None, "y", False)],
-        "customer_id int, created_at date, status string, segment string, is_updated boolean",
-    )
-    out = R.unpivot(df, exclude=["customer_id", "created_at"], remove=["segment"])
-    assert sorted(rows(out), key=str) == sorted(
-        [(1, dt.date(2024, 1, 1), "status", "active"), (1, dt.date(2024, 1, 1), "is_updated", "true"),
-         (2, None, "status", None), (2, None, "is_updated", "false")], key=str)
+    df = spark.createDataFrame([(4, True, None, 12), (9, None, "harbour", 0)], "store int, open boolean, area string, seats int")
+    out = R.unpivot(df, exclude=["store"], remove=["seats"])
+    assert sorted(rows(out), key=str) == sorted([(4, "open", "true"), (4, "area", None), (9, "open", None), (9, "area", "harbour")], key=str)
 
 
 def test_union_relations_resolves_types_and_fills_nulls(spark):
-    a = spark.createDataFrame([(1, "ann", "pi"), (2, "bo", "7")], "id int, name string, favorite_number string")
-    b = spark.createDataFrame([(3, "red", 5)], "id int, Favorite_Color string, FAVORITE_NUMBER int")
-    out = R.union_relations([("a", a), ("b", b)], source_column_name="_src")
-    assert out.columns == ["_src", "id", "name", "favorite_number", "Favorite_Color"]
-    assert dict(out.dtypes)["favorite_number"] == "string"
-    assert rows(out) == [("a", 1, "ann", "pi", None), ("a", 2, "bo", "7", None), ("b", 3, None, "5", "red")]
-    assert R.union_relations([("a", a)], exclude=["NAME"], source_column_name=None).columns == ["id", "favorite_number"]
+    till = spark.createDataFrame([(11, "soup", "2x")], "sale int, dish string, amount string")
+    app = spark.createDataFrame([(12, 3, "ring twice")], "sale int, AMOUNT int, Note string")
+    out = R.union_relations([("till", till), ("app", app)], source_column_name="_src")
+    assert out.columns == ["_src", "sale", "dish", "amount", "Note"]
+    assert dict(out.dtypes)["amount"] == "string"
+    assert rows(out) == [("till", 11, "soup", "2x", None), ("app", 12, None, "3", "ring twice")]
+    assert R.union_relations([("till", till)], exclude=["DISH"], source_column_name=None).columns == ["sale", "amount"]
     with pytest.raises(ValueError):
-        R.union_relations([("a", a)], include=["id"], exclude=["name"])
+        R.union_relations([("till", till)], include=["sale"], exclude=["dish"])
     with pytest.raises(ValueError):
-        R.union_relations([("a", a)], include=["nothing"])
+        R.union_relations([("till", till)], include=["nothing"])
 
 
 def test_union_by_pattern_uses_like_semantics(spark):
@@ -151,3 +147,12 @@ def test_union_by_pattern_excludes(spark):
     base.createOrReplaceTempView("clicks_archive")
     out = R.union_by_pattern(spark, "clicks_%", exclude="%archive", source_column_name="src")
     assert [r.src for r in out.collect()] == ["clicks_20240101"]
+
+
+def test_seed_codes_stay_text(spark):
+    from martkit.sources.seeds import infer_types
+
+    # made-up codes that a plain cast would read as numbers, a date or a truth value
+    codes = spark.createDataFrame([("1D", "007", "2024-01", "Y", "12", "2024-02-29", "1.5")], "a string, b string, c string, d string, n string, day string, x string")
+    found = infer_types(codes, set())
+    assert [found[c] for c in codes.columns] == ["string"] * 4 + ["bigint", "date", "double"]

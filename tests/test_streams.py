@@ -65,3 +65,16 @@ def test_hourly_counts_match_batch(spark, data_dir):
     want = views.groupBy(F.date_trunc("hour", "viewed_at").cast("timestamp_ntz").alias("w")).agg(
         F.count_distinct("view_id"), F.count_distinct("customer_id"))
     assert not diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_stream_jobs_read_a_file_and_a_folder_alike(spark, data_dir):
+    work = workspace(spark, "test_layouts")
+    for name, job in (
+        ("payments", jobs.payments_stream_upsert),
+        ("order_changes", jobs.order_changes_stream_apply),
+        ("page_views", jobs.page_views_hourly_stream),
+    ):
+        from_file = [tuple(r) for r in job(spark, f"{data_dir}/sf0.001").collect()]
+        read_source(spark, f"{data_dir}/sf0.001", name).repartition(3).write.parquet(f"{work}/{name}.parquet")
+        assert from_file
+        assert not diff([tuple(r) for r in job(spark, work).collect()], from_file)
