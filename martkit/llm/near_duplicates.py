@@ -5,8 +5,8 @@ One-permutation hashing reads every shingle once: its hash picks one of
 an empty bin from a filled one chosen by that bin's own random order. Bands of
 bins hash into buckets; within a bucket each document is compared with one
 centre only (a star), so a bucket of n documents gives n - 1 candidate pairs.
-Later rounds draw new centres among documents that are not yet in one component,
-until a round confirms no further link.
+Later rounds draw a few new centres in buckets whose documents are not yet in one
+component, until a round confirms no further link.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ SHINGLE_WORDS = 5
 LINK_PERCENT = 75
 #: 21 bands of 3 bins: a pair just at the threshold shares no bucket with probability 0.00001.
 BANDS, BAND_BINS, BINS = 21, 3, 64
+#: Centres that a bucket gets in each round after the first.
+CENTRES = 4
 #: Size of the bitmap of wanted documents: one megabyte.
 FILTER_BITS = 1 << 23
 _BIN_SHIFT = np.uint64(64 - 6)
@@ -164,21 +166,23 @@ def near_duplicate_links(docs: DataFrame, marks: DataFrame, groups: DataFrame, s
     while True:
         if roots is None:
             labelled = members.withColumn("root", F.col("node"))
-            order = F.xxhash64("node")
+            orders = [F.xxhash64("node")]
         else:
             labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            order = F.xxhash64("node", "bucket", F.lit(turn))
+            orders = [F.xxhash64("node", "bucket", F.lit(CENTRES * turn + k)) for k in range(CENTRES)]
+        firsts = F.array(*[F.min(F.struct(order, "node", "size", "root")) for order in orders])
         centres = (
             labelled.groupBy("bucket")
-            .agg(F.min(F.struct(order, "node", "size", "root")).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high"))
+            .agg(firsts.alias("firsts"), F.min("root").alias("low"), F.max("root").alias("high"))
             .where("low != high")
-            .select("bucket", "centre")
+            .selectExpr("bucket", "array_distinct(transform(firsts, c -> struct(c.node, c.size, c.root))) AS centres")
         )
-        # A centre leaves its bucket once the others have been compared with it; settled buckets leave whole.
-        compared = scratch.save(labelled.join(centres, "bucket").where("node != centre.node"))
-        members = compared.select("bucket", "node", "size")
+        # Centres leave their bucket once all others have been compared with them; settled buckets leave whole.
+        compared = scratch.save(labelled.join(centres, "bucket"))
+        members = compared.where("NOT exists(centres, c -> c.node = node)").select("bucket", "node", "size")
         pairs = (
-            compared.where("root != centre.root")
+            compared.withColumn("centre", F.explode("centres"))
+            .where("root != centre.root")
             .where(100 * F.least("size", "centre.size") >= LINK_PERCENT * F.greatest("size", "centre.size"))
             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
             .distinct()
