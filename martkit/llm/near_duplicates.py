@@ -4,9 +4,11 @@ One-permutation hashing reads every shingle once: its hash picks one of
 ``BINS`` bins and each bin keeps its smallest hash. Optimal densification fills
 an empty bin from a filled one chosen by that bin's own random order. Bands of
 bins hash into buckets; within a bucket each document is compared with one
-centre only (a star), so a bucket of n documents gives n - 1 candidate pairs.
-Later rounds draw a few new centres in buckets whose documents are not yet in one
-component, until a round confirms no further link.
+centre only (a star), so a bucket of n documents gives n - 1 candidate pairs. A
+second round draws a few more centres in buckets whose documents are not yet in one
+component. What is still apart after that is compared in full by the smallest hashes
+of each set, crowded buckets after a split by further bands, so that no link is left
+to the choice of centres. Every candidate is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -28,8 +30,14 @@ SHINGLE_WORDS = 5
 LINK_PERCENT = 75
 #: 21 bands of 3 bins: a pair just at the threshold shares no bucket with probability 0.00001.
 BANDS, BAND_BINS, BINS = 21, 3, 64
-#: Centres that a bucket gets in each round after the first.
-CENTRES = 4
+#: Centres that a bucket gets in each star round.
+CENTRES = (1, 4)
+#: Buckets with more rows are split by a further band, at most this many times.
+BUCKET_ROWS, SPLITS = 2000, 2
+#: Smallest hashes of a set that stand for it where a whole bucket is compared; smaller sets are compared exactly.
+LOWEST = 256
+#: Standard deviations by which a pair's sketches may agree less than those of sets at the threshold do on average.
+TOLERANCE = 4.5
 #: Size of the bitmap of wanted documents: one megabyte.
 FILTER_BITS = 1 << 23
 _BIN_SHIFT = np.uint64(64 - 6)
@@ -64,8 +72,8 @@ def shingle_sets(texts: Sequence[bytes]) -> list[np.ndarray]:
     return sets
 
 
-def band_buckets(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """One row of ``BANDS`` bucket keys for each non-empty shingle set."""
+def signatures(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """One row of ``BINS`` smallest hashes, without gaps, for each non-empty shingle set."""
     bins = np.zeros((len(sets), BINS), dtype=np.uint64)
     filled = np.zeros((len(sets), BINS), dtype=bool)
     for row, hashes in enumerate(sets):
@@ -79,34 +87,63 @@ def band_buckets(sets: Sequence[np.ndarray]) -> np.ndarray:
         usable = todo & filled[:, donors]
         bins[usable] = original[:, donors][usable]
         todo &= ~usable
-    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(sets), BANDS)).copy()
+    return bins
+
+
+def band_buckets(bins: np.ndarray) -> np.ndarray:
+    """``BANDS`` bucket keys for each signature."""
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(bins), BANDS)).copy()
     for k in range(BAND_BINS):
         keys = mix(keys * _STEP + bins[:, k : BANDS * BAND_BINS : BAND_BINS])
     return keys.view(np.int64)
 
 
+def may_link(left: np.ndarray, right: np.ndarray, smaller: np.ndarray) -> np.ndarray:
+    """Whether sketches agree well enough for a link; ``smaller`` is the size of the smaller set.
+
+    The fewer shingles fill the bins, the less an agreement says and the more is let through.
+    """
+    level = LINK_PERCENT / 100
+    spread = np.sqrt(level * (1 - level) / np.minimum(smaller, BINS))
+    return (left == right).mean(axis=1) >= level - TOLERANCE * spread
+
+
+def _may_link(left: str, right: str, smaller: Column) -> Column:
+    @F.pandas_udf("boolean")
+    def judge(left: pd.Series, right: pd.Series, smaller: pd.Series) -> pd.Series:
+        return pd.Series(may_link(_stacked(left), _stacked(right), smaller.to_numpy()))
+
+    return judge(left, right, smaller)
+
+
+def _stacked(sketches: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), dtype=np.uint8).reshape(-1, BINS)
+
+
 def _digest(hashes: np.ndarray) -> bytes | None:
     return blake2b(hashes.tobytes(), digest_size=16).digest() if len(hashes) else None
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (128-bit digest of the shingle set) and ``buckets`` per row."""
+    """``doc_id``, ``n_shingles``, ``node`` (128-bit digest of the shingle set), ``buckets`` and ``sketch`` per row."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [(t or "").encode() for t in batch["text"]]
             for low, high in blocks(texts):
                 sets = shingle_sets(texts[low:high])
+                bins = signatures(sets)
                 yield pd.DataFrame(
                     {
                         "doc_id": batch["doc_id"].iloc[low:high].to_numpy(),
                         "n_shingles": [len(s) for s in sets],
                         "node": [_digest(s) for s in sets],
-                        "buckets": [b if len(s) else None for b, s in zip(band_buckets(sets), sets, strict=True)],
+                        "buckets": [b if len(s) else None for b, s in zip(band_buckets(bins), sets, strict=True)],
+                        "sketch": [b.tobytes() if len(s) else None for b, s in zip(bins.astype(np.uint8), sets, strict=True)],
                     }
                 )
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_shingles long, node binary, buckets array<long>")
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_shingles long, node binary, buckets array<long>, sketch binary")
 
 
 def _bit(doc_id: str) -> Column:
@@ -150,40 +187,100 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * common >= LINK_PERCENT * united).select("a", "b")
 
 
+def _alike_in_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+    """All pairs of one bucket that are in different components and may be linked.
+
+    Up to the smaller of two sets' last known hashes, both are known in full, and
+    their common share there estimates the resemblance of the whole sets.
+    """
+    rows = rows.sort_values("size")
+    size, node, sketch = rows["size"].to_numpy(), rows["node"].to_numpy(), _stacked(rows["sketch"])
+    root = pd.factorize(rows["root"])[0]
+    ends = np.searchsorted(size, size * 100 // LINK_PERCENT, side="right")
+    known = np.array([len(x) for x in rows["lowest"]])
+    distinct, rank = np.unique(np.concatenate(rows["lowest"].to_list()).view(np.uint32), return_inverse=True)
+    lowest = np.full((len(rows), LOWEST), len(distinct), dtype=np.int32)
+    lowest[np.arange(LOWEST) < known[:, None]] = rank
+    # A set known in full reaches beyond every hash.
+    reach = np.where(size <= LOWEST, len(distinct) - 1, lowest[np.arange(len(rows)), known - 1])
+    found, own = [], np.zeros(len(distinct) + 1, dtype=bool)
+    for i, end in enumerate(ends):
+        near = i + 1 + np.flatnonzero(root[i + 1 : end] != root[i])
+        near = near[may_link(sketch[near], sketch[i], size[i])]
+        if not len(near):
+            continue
+        mine = lowest[i, : known[i]]
+        own[mine] = True
+        shared = np.minimum(reach[near], reach[i])
+        common = own[lowest[near]].sum(axis=1)
+        united = np.searchsorted(mine, shared, side="right") + (lowest[near] <= shared[:, None]).sum(axis=1) - common
+        own[mine] = False
+        level, whole = LINK_PERCENT / 100, size[near] <= LOWEST
+        slack = np.where(whole, 0, TOLERANCE * np.sqrt(level * (1 - level) / united))
+        found += [(min(node[i], node[j]), max(node[i], node[j])) for j in near[common >= (level - slack) * united]]
+    return pd.DataFrame(found, columns=["a", "b"])
+
+
+def remaining_pairs(members: DataFrame, roots: DataFrame, marked: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Candidate pairs (``a``, ``b``) among ``members`` whose bucket still spans several components.
+
+    A crowded bucket, as a passage shared by many texts makes, is first split by the
+    buckets of its members in later bands: sets that may be linked share several
+    bands, sets with one passage in common rarely do. A bucket that stays crowded is
+    cut into parts, and every part meets every other.
+    """
+    rows = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    ready = None
+    for split in range(SPLITS + 1):
+        counts = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+        rows = scratch.save(rows.join(counts.where("low != high").select("bucket", "n"), "bucket"))
+        crowded = rows.where(F.col("n") > BUCKET_ROWS)
+        if split == SPLITS or crowded.isEmpty():
+            ready = rows if ready is None else ready.union(rows)
+            break
+        fitting = rows.where(F.col("n") <= BUCKET_ROWS)
+        ready = fitting if ready is None else ready.union(fitting)
+        later = F.posexplode(F.expr(f"slice(buckets, band + 2, {BANDS})")).alias("step", "other")
+        rows = crowded.join(marked.select("node", "buckets"), "node").select("*", later).select(
+            F.xxhash64("bucket", "other").alias("bucket"), "node", "size", "sketch", (F.col("band") + F.col("step") + 1).alias("band"), "root"
+        )
+    parts = F.ceil(F.col("n") / BUCKET_ROWS).cast("int")
+    own = F.pmod(F.xxhash64("node"), parts)
+    lowest = F.transform(F.slice("shingles", 1, LOWEST), lambda h: F.shiftright(h, 32).cast("int"))
+    met = ready.join(sets.select("node", lowest.alias("lowest")), "node").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    keys = ["bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    return met.select(*keys, "node", "size", "root", "sketch", "lowest").groupBy("bucket", "low", "high").applyInPandas(_alike_in_bucket, "a binary, b binary").distinct()
+
+
 def near_duplicate_links(docs: DataFrame, marks: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root`` of every shingle set linked to a different one."""
-    placed = (
-        marks.join(groups.select(F.col("first_id").alias("doc_id"), "node"), ["doc_id", "node"])
-        .dropDuplicates(["node"])
-        .select("node", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
-    )
+    first = marks.join(groups.select(F.col("first_id").alias("doc_id"), "node"), ["doc_id", "node"]).dropDuplicates(["node"])
+    placed = first.select("node", F.col("n_shingles").alias("size"), "sketch", F.posexplode("buckets").alias("band", "bucket"))
     shared = placed.groupBy("bucket").count().where("count > 1")
     members = scratch.save(placed.join(shared.select("bucket"), "bucket"))
-    wanted = scratch.save(members.select("node").distinct().join(groups.select("node", "first_id"), "node"))
-    sets = scratch.save(full_sets(docs, wanted))
-
-    roots, tried, links, turn = None, None, None, 0
-    while True:
-        if roots is None:
-            labelled = members.withColumn("root", F.col("node"))
-            orders = [F.xxhash64("node")]
-        else:
-            labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            orders = [F.xxhash64("node", "bucket", F.lit(CENTRES * turn + k)) for k in range(CENTRES)]
-        firsts = F.array(*[F.min(F.struct(order, "node", "size", "root")) for order in orders])
+    marked = scratch.save(first.join(members.select("node").distinct(), "node").select("node", F.col("doc_id").alias("first_id"), "buckets"))
+    sets = scratch.save(full_sets(docs, marked.select("node", "first_id")))
+
+    roots, tried, links = None, None, None
+    for turn, drawn in enumerate(CENTRES):
+        labelled = members.withColumn("root", F.col("node")) if roots is None else members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        orders = [F.xxhash64("node", "bucket", F.lit(k)) if turn else F.xxhash64("node") for k in range(drawn)]
+        firsts = F.array(*[F.min(F.struct(order, "node", "size", "root", "sketch")) for order in orders])
         centres = (
             labelled.groupBy("bucket")
             .agg(firsts.alias("firsts"), F.min("root").alias("low"), F.max("root").alias("high"))
             .where("low != high")
-            .selectExpr("bucket", "array_distinct(transform(firsts, c -> struct(c.node, c.size, c.root))) AS centres")
+            .selectExpr("bucket", "array_distinct(transform(firsts, c -> struct(c.node, c.size, c.root, c.sketch))) AS centres")
         )
         # Centres leave their bucket once all others have been compared with them; settled buckets leave whole.
         compared = scratch.save(labelled.join(centres, "bucket"))
-        members = compared.where("NOT exists(centres, c -> c.node = node)").select("bucket", "node", "size")
+        members = compared.where("NOT exists(centres, c -> c.node = node)").select("bucket", "node", "size", "sketch", "band")
+        smaller = F.least("size", "centre.size")
         pairs = (
             compared.withColumn("centre", F.explode("centres"))
             .where("root != centre.root")
-            .where(100 * F.least("size", "centre.size") >= LINK_PERCENT * F.greatest("size", "centre.size"))
+            .where(100 * smaller >= LINK_PERCENT * F.greatest("size", "centre.size"))
+            .where(_may_link("sketch", "centre.sketch", smaller))
             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
             .distinct()
         )
@@ -191,10 +288,10 @@ def near_duplicate_links(docs: DataFrame, marks: DataFrame, groups: DataFrame, s
         found = scratch.save(confirmed_links(pairs, sets))
         tried = pairs if tried is None else tried.union(pairs)
         links = found if links is None else links.union(found)
-        if turn and found.isEmpty():
-            return roots
         roots = connected_components(links, scratch)
-        turn += 1
+    rest = scratch.save(remaining_pairs(members, roots, marked, sets, scratch).join(tried, ["a", "b"], "left_anti"))
+    found = scratch.save(confirmed_links(rest, sets))
+    return roots if found.isEmpty() else connected_components(links.union(found), scratch)
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -216,7 +313,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     heads = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = scratch.save(linked.join(heads, "root").select("node", "component_id"))
     return (
-        marks.drop("buckets")
+        marks.drop("buckets", "sketch")
         .join(classes, "node", "left")
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

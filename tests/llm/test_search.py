@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from martkit.llm import near_duplicates
 from martkit.llm.contamination import drop_contaminated, find_contained
 from martkit.llm.licences import find_licences
 from martkit.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
@@ -22,6 +23,16 @@ def edited(rnd, words, share):
     return [f"w{rnd.randrange(10**6)}" if rnd.random() < share else w for w in words]
 
 
+def smallest_reachable(sets):
+    label = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    return label
+
+
 def test_components_equal_brute_force(spark):
     rnd = random.Random(5)
     texts = [None, "", "  ", "one two", "One  two", "one two three"]
@@ -30,12 +41,8 @@ def test_components_equal_brute_force(spark):
         texts += [" ".join(edited(rnd, base, share)) for share in (0, 0, 0.01, 0.02, 0.03, 0.05)]
     rows = [(i, t, "kept column") for i, t in enumerate(texts)]
     docs = spark.createDataFrame([*rows, rows[20], (None, "one two", "x")], "doc_id long, text string, node string")
-    sets, label = [shingle_set(t) for t in texts], list(range(len(texts)))
-    for i, a in enumerate(sets):
-        for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                low, high = sorted((label[i], label[j]))
-                label = [low if x == high else x for x in label]
+    sets = [shingle_set(t) for t in texts]
+    label = smallest_reachable(sets)
     got = near_duplicate_components(docs).where("doc_id IS NOT NULL").distinct().collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
         i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)
@@ -46,6 +53,19 @@ def test_components_equal_brute_force(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_around_one_passage_link_only_where_the_rest_agrees(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 20)  # so that buckets of the passage are split and cut into parts
+    rnd = random.Random(9)
+    passage, texts = [f"p{i}" for i in range(60)], []
+    for _ in range(80):
+        own = [f"w{rnd.randrange(10**6)}" for _ in range(rnd.choice((12, 30, 300)))]
+        texts += [" ".join(passage + edited(rnd, own, share)) for share in (0, 0.04)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = smallest_reachable([shingle_set(t) for t in texts])
+    assert len(set(want)) > 40
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(docs).collect()} == dict(enumerate(want))
+
+
 def test_quoted_items_are_found_inside_long_documents(spark):
     rnd = random.Random(6)
     word = lambda: f"w{rnd.randrange(10**5)}"
