@@ -1,70 +1,46 @@
 """Sessionization by inactivity gap that stays parallel for a hot key.
 
-A plain window over each key puts every event of a hot key in one task. Here
-events are cut first into (key, hour) buckets and sessionized inside each bucket;
-only one edge row per (key, bucket) then goes through a per-key window to stitch
-sessions that run across bucket edges. The per-key window sees at most one row
-per bucket, so even a key holding a third of all events stays small there.
+Events of one key that fall into the same bucket, a stretch of time no wider than
+the gap, always share a session. So events are first reduced to one row per key
+and bucket, which Spark combines before the shuffle; only these rows are then put
+in order to see where a session begins. No task sorts single events.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessionize(events: DataFrame, key: str, ts: str, gap_minutes: int = 30, bucket: str = "hour") -> DataFrame:
+def sessionize(
+    events: DataFrame, keys: str | Sequence[str], ts: str, gap_minutes: int = 30, ends: Sequence[str] = ()
+) -> DataFrame:
     """Sessions per key: a new one starts when the gap to the previous event exceeds the limit.
 
-    A gap of exactly ``gap_minutes`` stays in the session. Returns key,
-    session_start, session_end and n_views.
+    A gap of exactly ``gap_minutes`` stays in the session. Returns the keys,
+    session_start, session_end and n_views. With ``ends``, the structs ``entry`` and
+    ``exit`` hold the time and these columns of the first and the last event; events
+    at the same moment are ordered by these columns.
     """
-    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    ev = events.select(key, ts).withColumn("__b", F.date_trunc(bucket, F.col(ts)))
-
-    # 1. sessions inside each (key, bucket)
-    wb = Window.partitionBy(key, "__b").orderBy(ts)
-    prev = F.lag(ts).over(wb)
-    starts = ev.withColumn("__new", prev.isNull() | (F.col(ts) > prev + gap))
-    starts = starts.withColumn(
-        "__start",
-        F.max(F.when(F.col("__new"), F.col(ts))).over(wb.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    local = starts.groupBy(key, "__b", "__start").agg(
-        F.max(ts).alias("__end"), F.count(F.lit(1)).alias("n_views")
-    )
-
-    # 2. one edge row per (key, bucket): first and last local session
-    edges = local.groupBy(key, "__b").agg(
-        F.min("__start").alias("__first_start"),
-        F.max("__start").alias("__last_start"),
-        F.min_by("__end", "__start").alias("__first_end"),
-        F.max("__end").alias("__last_end"),
-        F.count(F.lit(1)).alias("__n_local"),
-    )
-    we = Window.partitionBy(key).orderBy("__b")
-    prev_end = F.lag("__last_end").over(we)
-    edges = edges.withColumn("__cont", F.coalesce(F.col("__first_start") <= prev_end + gap, F.lit(False)))
-    # where the last session of a bucket starts, unless it continues the previous bucket
-    anchor = (
-        F.when(F.col("__n_local") > 1, F.col("__last_start"))
-        .when(~F.col("__cont"), F.col("__first_start"))
-    )
-    edges = edges.withColumn(
-        "__last_global", F.last(anchor, ignorenulls=True).over(we.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    edges = edges.withColumn(
-        "__first_global",
-        F.when(F.col("__cont"), F.lag("__last_global").over(we)).otherwise(F.col("__first_start")),
-    )
-
-    # 3. map local sessions to global starts and combine
-    mapped = local.join(edges.select(key, "__b", "__first_start", "__first_global"), [key, "__b"])
-    session_start = F.when(F.col("__start") == F.col("__first_start"), F.col("__first_global")).otherwise(
-        F.col("__start")
-    )
-    return (
-        mapped.withColumn("session_start", session_start)
-        .groupBy(key, "session_start")
-        .agg(F.max("__end").alias("session_end"), F.sum("n_views").cast("bigint").alias("n_views"))
-    )
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    event = F.struct(ts, *ends) if ends else F.col(ts)
+
+    def time(edge: str):
+        return F.col(f"{edge}.{ts}") if ends else F.col(edge)
+
+    minute = F.hour(ts) * 60 + F.minute(ts)
+    buckets = events.groupBy(*keys, F.to_date(ts).alias("__day"), F.floor(minute / gap_minutes).alias("__part")).agg(
+        F.min(event).alias("entry"), F.max(event).alias("exit"), F.count(F.lit(1)).alias("n_views")
+    )
+    in_order = Window.partitionBy(*keys).orderBy("__day", "__part")
+    before = F.lag(time("exit")).over(in_order)
+    begins = before.isNull() | (time("entry") > before + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES"))
+    started = buckets.withColumn("__start", F.when(begins, time("entry")))
+    sessions = (
+        started.withColumn("session_start", F.last("__start", ignorenulls=True).over(in_order))
+        .groupBy(*keys, "session_start")
+        .agg(F.min("entry").alias("entry"), F.max("exit").alias("exit"), F.sum("n_views").alias("n_views"))
+    )
+    return sessions.select(*keys, "session_start", time("exit").alias("session_end"), "n_views", *(["entry", "exit"] if ends else []))

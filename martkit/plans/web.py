@@ -59,6 +59,16 @@ def page_view_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessionize(distinct_views(known), "customer_id", "viewed_at", gap_minutes=30)
 
 
+def page_view_sessions_by_host(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of each known customer on each landing host, with the paths they entered and left by."""
+    known = read_source(spark, root, "page_views").where(F.col("customer_id").isNotNull())
+    views = url_breakdown(distinct_views(known))
+    return sessionize(views, ["customer_id", "url_host"], "viewed_at", ends=["view_id", "url_path"]).select(
+        "customer_id", "url_host", "session_start", "session_end", "n_views",
+        F.col("entry.url_path").alias("entry_path"), F.col("exit.url_path").alias("exit_path"),
+    )
+
+
 def approx_top_landing_urls(spark: SparkSession, root: str, k: int = 20, heavy_share: float = 0.01) -> DataFrame:
     """The k most viewed (host, path) pairs, plus every pair holding more than
     ``heavy_share`` of all views, with their view counts.
