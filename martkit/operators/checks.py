@@ -173,9 +173,7 @@ def check_cardinality_equality(df: DataFrame, column: str, to: DataFrame, field:
     """(value, num_rows) pairs found on one side only, tagged with ``side``. NULL is a value."""
     a = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("num_rows"))
     b = to.groupBy(F.col(field).alias("value")).agg(F.count(F.lit(1)).alias("num_rows"))
-    return a.subtract(b).withColumn("side", F.lit("a_minus_b")).unionByName(
-        b.subtract(a).withColumn("side", F.lit("b_minus_a"))
-    )
+    return _on_one_side(a, b, "side")
 
 
 def _counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -255,6 +253,16 @@ def check_fewer_rows_than(
     )
 
 
+def _on_one_side(a: DataFrame, b: DataFrame, tag: str) -> DataFrame:
+    """Distinct rows of ``a`` or ``b`` that the other lacks, tagged a_minus_b or b_minus_a.
+
+    Each side is computed once and all rows are grouped once. NULLs compare equal.
+    """
+    both = a.withColumn("__side", F.lit("a_minus_b")).union(b.withColumn("__side", F.lit("b_minus_a")))
+    sides = both.groupBy(*a.columns).agg(F.min("__side").alias(tag), F.max("__side").alias("__other"))
+    return sides.where(F.col(tag) == F.col("__other")).drop("__other")
+
+
 def check_equality(
     df: DataFrame,
     compare: DataFrame,
@@ -288,10 +296,7 @@ def check_equality(
             out.append(col.alias(c))
         return frame.select(*out)
 
-    a, b = shape(df), shape(compare)
-    return a.subtract(b).withColumn("which_diff", F.lit("a_minus_b")).unionByName(
-        b.subtract(a).withColumn("which_diff", F.lit("b_minus_a"))
-    )
+    return _on_one_side(shape(df), shape(compare), "which_diff")
 
 
 def equality_failures(diff: DataFrame) -> Column:
