@@ -36,7 +36,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_examples(docs, f"{os.environ['TOKENIZER_DIR']}/{RANKS}")
+    return pack_examples(docs, f"{os.environ['TOKENIZER_DIR']}/{RANKS}", keep_ids=True)
 
 
 STAGES = [
@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``; returns the packed pieces."""
+    """All stages over the documents of ``sf_dir``; returns the packed pieces with their token ids."""
     scratch = Scratch(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from corpus_pipeline import packed_sequences
 from martkit.llm import chat
 from martkit.llm.packing import RANKS, Limits, pack, pack_examples
 from martkit.llm.sharding import assign_shards, least_loaded
@@ -69,6 +70,14 @@ def test_packed_ids_are_the_tokenizers(spark):
     assert pack_examples(docs.limit(0), f"{folder}/{RANKS}").count() == 0
 
 
+def test_the_pipeline_ends_with_training_sequences(spark):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    docs = spark.createDataFrame([(1, "two words"), (2, "and three more")], "doc_id long, text string")
+    pieces = sorted(packed_sequences(spark, docs, "").collect(), key=lambda p: (p.doc_id, p.start))
+    for doc, text in ((1, "two words"), (2, "and three more")):
+        assert sum((p.ids for p in pieces if p.doc_id == doc), []) == tokenizer.encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_shards_keep_groups_whole_and_near_equal(spark):
     assert least_loaded([("a", 5), ("b", 4), ("c", 3), ("d", 3)], 2) == [("a", 0), ("b", 1), ("c", 1), ("d", 0)]
     texts = [f"text {i} " * (i % 17) for i in range(400)] + ["same"] * 150 + [None, "", None]
