@@ -2,7 +2,8 @@
 
 Multiple-instance learning: a document is a bag of sentences, each sentence gets
 a logistic score from hashed word and character n-gram features, and the noisy-or
-of the sentence scores is the document's score. The gradient of the document loss
+of the sentence scores is the document's score. A sentence without evidence adds
+nothing to it, so a clean text stays clean at any length. The gradient of the document loss
 reaches each sentence in proportion to its part in the noisy-or, so the model
 learns which sentences offend although no sentence was ever labelled.
 """
@@ -27,6 +28,8 @@ SAMPLE_PER_CLASS = 1500
 SAMPLE_CHARS = 30_000
 TOXIC_FROM = 0.7
 OFFENDING_FROM = 0.5
+#: Chance in training that a text is labelled toxic although no sentence shows why.
+UNEXPLAINED = 0.01
 
 
 @dataclass
@@ -55,6 +58,15 @@ def bag_of_sentences(texts: Sequence[bytes]) -> Bag:
     return Bag(words, vocabulary(words, ORDERS, BITS), sentence, words.text[first])
 
 
+def sigmoid(logits: np.ndarray | float) -> np.ndarray | float:
+    return 1 / (1 + np.exp(-np.clip(logits, -40, 40)))
+
+
+def doubt(logits: np.ndarray, bias: float) -> np.ndarray:
+    """What each sentence adds to the noisy-or: exactly nothing without evidence, however many there are."""
+    return np.logaddexp(0, logits) - np.logaddexp(0, bias)
+
+
 @dataclass
 class ToxicityModel:
     weights: np.ndarray
@@ -67,7 +79,7 @@ class ToxicityModel:
         for low, high in blocks(encoded):
             bag = bag_of_sentences(encoded[low:high])
             logits, _ = bag.logits(self.weights, self.bias)
-            scores[low:high] = -np.expm1(-np.bincount(bag.text, weights=np.logaddexp(0, logits), minlength=high - low))
+            scores[low:high] = -np.expm1(-np.bincount(bag.text, weights=doubt(logits, self.bias), minlength=high - low))
             bad = np.flatnonzero(logits >= np.log(OFFENDING_FROM / (1 - OFFENDING_FROM)))
             if len(bad):
                 begin = np.searchsorted(bag.sentence, bad, side="left")
@@ -80,7 +92,7 @@ class ToxicityModel:
 
 def train(texts: Sequence[str], labels: Sequence[int], steps: int = 1600, rate: float = 0.2, decay: float = 1e-5, seed: int = 7) -> ToxicityModel:
     """Minimise the noisy-or log loss of the document labels with adaptive gradient steps."""
-    weights, bias = np.zeros(1 << BITS), -8.0  # a long clean text has hundreds of sentences
+    weights, bias = np.zeros(1 << BITS), -8.0  # so low that a sentence needs plain evidence to count
     if len(set(labels)) < 2:
         return ToxicityModel(weights, bias)
     rng = np.random.default_rng(seed)
@@ -93,17 +105,17 @@ def train(texts: Sequence[str], labels: Sequence[int], steps: int = 1600, rate:
         for i in rng.permutation(len(bags)):
             bag, target = bags[i]
             logits, own = bag.logits(weights, bias)
-            clean = np.bincount(bag.text, weights=np.logaddexp(0, logits), minlength=len(target))
-            toxic = np.maximum(-np.expm1(-clean), 1e-9)
-            pull = np.where(target == 1, -np.exp(-clean) / toxic, 1.0)
-            slope = pull[bag.text] / (1 + np.exp(-np.clip(logits, -40, 40))) / len(target)
+            clean = (1 - UNEXPLAINED) * np.exp(-np.bincount(bag.text, weights=doubt(logits, bias), minlength=len(target)))
+            pull = np.where(target == 1, -clean / (1 - clean), 1.0)[bag.text] / len(target)
+            slope = pull * sigmoid(logits)
             per_word = np.bincount(bag.known.index, weights=slope[bag.sentence], minlength=bag.known.size) * (own >= -1)
             gradient = np.bincount(bag.known.feature, weights=per_word[bag.known.owner], minlength=1 << BITS)
             gradient += decay * weights
             seen += gradient**2
             weights -= rate * gradient / np.sqrt(seen)
-            seen_bias += slope.sum() ** 2
-            bias -= rate * slope.sum() / np.sqrt(seen_bias)
+            bias_slope = slope.sum() - pull.sum() * sigmoid(bias)
+            seen_bias += bias_slope**2
+            bias -= rate * bias_slope / np.sqrt(seen_bias)
     return ToxicityModel(weights, float(bias))
 
 

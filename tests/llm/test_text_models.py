@@ -38,6 +38,10 @@ def test_toxicity_finds_the_offending_sentence_from_document_labels():
     assert (scores[:20] < 0.5).all() and (scores[20:40] > 0.5).all()
     assert all(len(found) == 1 and "grumpfel" in found[0] for found in offending[20:40])
     assert not scores[40:].any()
+    book = sentences(rnd, NORTH, 20_000)
+    for judge in (model, toxicity.train(clean, [0] * 80)):
+        scores, offending = judge.score([book, clean[0]])
+        assert (scores < 0.5).all() and offending == [[], []]
 
 
 def test_language_labels_words_of_switched_text():
