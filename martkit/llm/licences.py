@@ -6,10 +6,15 @@ paragraphs of the corpus as the class "none". The probability needed to name a
 family is calibrated on corpus paragraphs kept out of the training, and a named
 family is confirmed by comparing the paragraph with the family's notices. A
 paragraph that looks like a notice but matches no known one is "unknown".
+
+A paragraph is a line. Lines are also read joined where a line break falls between
+two neighbouring words of a notice, as it does in notices wrapped to a width.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, StringIndexer
@@ -58,23 +63,73 @@ LOOKALIKES = [
 CORPUS_PARAGRAPHS = 2000
 #: Share of a notice's word pairs that a paragraph must hold to confirm the family.
 CONFIRMED_FROM = 0.7
+#: Characters at a line's ends in which its first and last word are looked up; longer than any word of a notice.
+EDGE_CHARS = 80
+
+
+def split_words(text: Column) -> Column:
+    """Lower-cased words of a text; punctuation is dropped."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}.\-]+|[.\-]+(?=\s|$)"), "")
 
 
 def word_ngrams(text: Column) -> Column:
-    """Lower-cased words and word pairs of a text; punctuation is dropped."""
+    """Words and word pairs of a text."""
 
     def joined(words: Column) -> Column:
         pairs = F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.concat_ws(" ", F.element_at(words, i + 1), w))
         return F.concat(words, pairs)
 
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}.\-]+|[.\-]+(?=\s|$)"), "")
-    return F.flatten(F.transform(F.array(words), joined))
+    return F.flatten(F.transform(F.array(split_words(text)), joined))
+
+
+def wrapped_runs(lines: Column, pairs: Sequence[str]) -> Column:
+    """Runs of neighbouring ``lines`` whose breaks all fall inside one of the word ``pairs``.
+
+    A list of ``paragraph`` (the first line's number), ``lines`` (how many) and ``text``.
+    """
+
+    def runs(goes_on: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(goes_on) - 1)
+        here, before = (lambda i: F.get(goes_on, i)), (lambda i: F.coalesce(F.get(goes_on, i - 1), F.lit(False)))
+        first, last = F.filter(numbers, lambda i: here(i) & ~before(i)), F.filter(numbers, lambda i: ~here(i) & before(i))
+        return F.zip_with(first, last, lambda a, b: _unit(a, b - a + 1, F.array_join(F.slice(lines, a + 1, b - a + 1), "\n")))
+
+    def edges(line: Column) -> Column:
+        first = F.get(split_words(F.substring(line, 1, EDGE_CHARS)), F.lit(0))
+        last = F.try_element_at(split_words(F.right(F.rtrim(line), F.lit(EDGE_CHARS))), F.lit(-1))
+        return F.struct(first.alias("first"), last.alias("last"))
+
+    def goes_on(ends: Column) -> Column:
+        return F.transform(ends, lambda end, i: F.concat_ws(" ", end["last"], F.get(ends, i + 1)["first"]).isin(*pairs))
+
+    return F.flatten(F.transform(F.transform(F.array(F.transform(lines, edges)), goes_on), runs))
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``paragraph`` (its number from 0), ``text`` and ``ngrams`` of every non-blank line."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("paragraph", "text"))
-    return lines.where(F.trim("text") != "").withColumn("ngrams", word_ngrams(F.col("text")))
+def _unit(paragraph: Column, lines: Column, text: Column) -> Column:
+    return F.struct(paragraph.alias("paragraph"), lines.alias("lines"), text.alias("text"))
+
+
+def paragraphs(docs: DataFrame, pairs: Sequence[str]) -> DataFrame:
+    """The columns of ``docs`` with every non-blank line and every wrapped run in place of the text.
+
+    Adds ``paragraph`` (the number of the first line, from 0), ``lines`` (how many) and ``ngrams``.
+    """
+
+    def units(lines: Column) -> Column:
+        return F.concat(F.transform(lines, lambda line, i: _unit(i, F.lit(1), line)), wrapped_runs(lines, pairs))
+
+    listed = F.flatten(F.transform(F.array(F.split("text", r"\r?\n")), units))
+    found = docs.where("text IS NOT NULL").select(*[c for c in docs.columns if c != "text"], F.explode(listed).alias("unit"))
+    return found.select("*", "unit.*").drop("unit").where(F.trim("text") != "").withColumn("ngrams", word_ngrams(F.col("text")))
+
+
+def without_fragments(named: DataFrame) -> DataFrame:
+    """Leaves out runs that match no better than one of their lines, and lines that match less than their run."""
+    lines, runs = named.where("lines = 1").alias("line"), named.where("lines > 1").alias("run")
+    inside = "line.row = run.row AND line.paragraph >= run.paragraph AND line.paragraph < run.paragraph + run.lines"
+    same = f"(line.family = run.family OR run.family = '{UNKNOWN}')"
+    runs = runs.join(lines, F.expr(f"{inside} AND {same} AND line.likeness >= run.likeness"), "left_anti").alias("run")
+    return lines.join(runs, F.expr(f"{inside} AND line.likeness < run.likeness"), "left_anti").union(runs)
 
 
 def notices(spark: SparkSession) -> DataFrame:
@@ -82,15 +137,19 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "family string, text string").withColumn("ngrams", word_ngrams(F.col("text")))
 
 
-def fit_licence_model(docs: DataFrame, scratch: Scratch) -> tuple[PipelineModel, float]:
+def notice_pairs(spark: SparkSession) -> list[str]:
+    """All pairs of neighbouring words in the notices."""
+    return [r[0] for r in notices(spark).select(F.explode("ngrams").alias("n")).where("n LIKE '% %'").distinct().collect()]
+
+
+def fit_licence_model(docs: DataFrame, pairs: Sequence[str], scratch: Scratch) -> tuple[PipelineModel, float]:
     """The paragraph classifier and the probability from which it names a family.
 
     The class "none" is learned from at most ``CORPUS_PARAGRAPHS`` first
-    paragraphs in hash order; those that hold a word pair of a notice are left out.
+    paragraphs in hash order; those that hold one of the notices' word ``pairs`` are left out.
     """
     spark = docs.sparkSession
     known = notices(spark)
-    pairs = [r[0] for r in known.select(F.explode("ngrams").alias("n")).where("n LIKE '% % %' OR n LIKE '% %'").distinct().collect()]
     opening = docs.select("doc_id", F.substring_index("text", "\n", 3).alias("text")).where("text IS NOT NULL")
     sample = scratch.save(
         opening.orderBy(F.xxhash64("doc_id", "text")).limit(CORPUS_PARAGRAPHS)
@@ -129,22 +188,23 @@ def classify(texts: DataFrame, model: PipelineModel) -> DataFrame:
 def find_licences(docs: DataFrame) -> DataFrame:
     """Every paragraph of ``docs`` that reads like a licence notice.
 
+    A notice wrapped over several lines is one row with the number of its first line.
     Returns ``doc_id``, ``paragraph``, ``text``, ``family``, ``score`` and
     ``likeness``, the largest share of a notice of that family found in the
     paragraph. Null and empty texts have no paragraphs; repeated rows are
     reported each; an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "licences")
-    docs = docs.select("doc_id", "text")
-    model, least = fit_licence_model(docs, scratch)
+    docs, pairs = docs.select("doc_id", "text"), notice_pairs(docs.sparkSession)
+    model, least = fit_licence_model(docs, pairs, scratch)
     templates = notices(docs.sparkSession).groupBy("family").agg(F.collect_list("ngrams").alias("templates"))
-    named = classify(paragraphs(docs), model).where(F.col("score") >= least)
+    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    named = classify(paragraphs(numbered, pairs), model).where(F.col("score") >= least)
     likeness = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, "ngrams")) / F.size(F.array_distinct(t))))
-    return (
-        named.join(F.broadcast(templates), "family")
-        .withColumn("likeness", likeness)
-        .select("doc_id", "paragraph", "text", F.when(F.col("likeness") >= CONFIRMED_FROM, F.col("family")).otherwise(UNKNOWN).alias("family"), "score", "likeness")
-    )
+    family = F.when(F.col("likeness") >= CONFIRMED_FROM, F.col("family")).otherwise(UNKNOWN).alias("family")
+    confirmed = named.join(F.broadcast(templates), "family").withColumn("likeness", likeness)
+    found = scratch.save(confirmed.select("row", "doc_id", "paragraph", "lines", "text", family, "score", "likeness"))
+    return without_fragments(found).drop("row", "lines")
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

@@ -114,3 +114,17 @@ def test_licence_notices_are_named_and_ordinary_text_is_not(spark):
     ]
     found = find_licences(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in found if r.family != "unknown"} == {(100, 1, "mit"), (101, 0, "apache-2.0")}
+
+
+def test_wrapped_licence_notices_are_found_whole(spark):
+    # the usual opening lines of three licences, set in invented text
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:"
+    gpl = " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by"
+    rnd = random.Random(8)
+    plain = [" ".join(f"w{rnd.randrange(300)}" for _ in range(30)) for _ in range(60)]
+    docs = [*enumerate(plain), (100, f"{plain[0]}\n{mit}\n{plain[1]}"), (101, bsd), (102, f"{gpl}\n\nReleased under the MIT License"), (None, mit), (None, mit)]
+    found = find_licences(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.paragraph, r.family, r.text) for r in found) == [
+        (0, 0, "mit", mit), (0, 0, "mit", mit), (100, 1, "mit", mit), (101, 0, "bsd", bsd), (102, 0, "gpl", gpl), (102, 3, "mit", "Released under the MIT License")
+    ]
