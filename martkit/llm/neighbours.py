@@ -23,7 +23,7 @@ QUERY_EVERY = 20
 #: A query looks at this share of a table's signed axes. On vectors without near
 #: copies that finds 95% of the nearest among 500 rows and 99% among 50,000.
 TABLES, PROBED_SHARE, ROTATIONS = 8, 1 / 8, 3
-#: Filed vectors that one task compares at a time.
+#: Filed vectors, and queries, that one task compares at a time.
 PART_ROWS = 4000
 
 
@@ -98,17 +98,24 @@ def _best_in_part(key: tuple, queries: pd.DataFrame, filed: pd.DataFrame, neares
     return pd.DataFrame({"query": query, "group": group, "score": score})
 
 
+def _dealt(queries: DataFrame, filed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides cut into parts of bounded size: every ``asked`` part of a bucket meets every filed ``part`` once."""
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("bucket").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias(name))
+
+    sizes = F.broadcast(parts(queries, "asked_parts").join(parts(filed, "parts"), "bucket"))
+    own, every = (lambda n: F.pmod(F.xxhash64("group"), n)), (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)))
+    left = queries.join(sizes, "bucket").withColumn("asked", own("asked_parts")).withColumn("part", every("parts"))
+    right = filed.join(sizes, "bucket").withColumn("part", own("parts")).withColumn("asked", every("asked_parts"))
+    left, right = (t.select("bucket", F.col("asked").cast("long").alias("asked"), F.col("part").cast("long").alias("part"), "group", "vector") for t in (left, right))
+    return left, right
+
+
 def _compared(queries: DataFrame, filed: DataFrame, nearest: int) -> DataFrame:
     """``query``, ``group`` and ``score`` of the best pairs within equal ``bucket``, in parts of bounded size."""
-    sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-    right = filed.join(F.broadcast(sizes), "bucket").withColumn("part", F.pmod(F.xxhash64("group"), "parts"))
-    left = queries.join(F.broadcast(sizes), "bucket").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    left, right = (t.select("bucket", F.col("part").cast("long").alias("part"), "group", "vector") for t in (left, right))
-    return (
-        left.groupBy("bucket", "part")
-        .cogroup(right.groupBy("bucket", "part"))
-        .applyInPandas(lambda key, a, b: _best_in_part(key, a, b, nearest), "query long, group long, score double")
-    )
+    left, right = (t.groupBy("bucket", "asked", "part") for t in _dealt(queries, filed))
+    return left.cogroup(right).applyInPandas(lambda key, a, b: _best_in_part(key, a, b, nearest), "query long, group long, score double")
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = NEAREST) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from martkit.llm import near_duplicates
+from martkit.llm import near_duplicates, neighbours
 from martkit.llm.contamination import drop_contaminated, find_contained
 from martkit.llm.licences import find_licences
 from martkit.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
@@ -101,6 +101,16 @@ def test_neighbours_by_inner_product(spark):
     assert sorted(r.vec_id for r in few.collect()) == [1, 2, 3]
 
 
+def test_a_crowded_bucket_is_compared_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 50)
+    rows = spark.range(400).selectExpr("7L AS bucket", "id AS group", "array(1.0D) AS vector")
+    left, right = neighbours._dealt(rows, rows.where("group < 300"))
+    keys = ["bucket", "asked", "part"]
+    assert all(r["count"] < 100 for side in (left, right) for r in side.groupBy(keys).count().collect())
+    pairs = left.join(right.withColumnRenamed("group", "other"), keys).select("group", "other")
+    assert pairs.count() == pairs.distinct().count() == 400 * 300
+
+
 def test_licence_notices_are_named_and_ordinary_text_is_not(spark):
     # invented documents around common notice sentences
     rnd = random.Random(8)
