@@ -94,7 +94,7 @@ def _bag(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     times = np.bincount(known.index, minlength=known.size)[known.owner]
     counts = np.bincount(known.feature, weights=times, minlength=1)
     feature = np.flatnonzero(counts)
-    return feature, (counts[feature] / max(counts.sum(), 1)).astype(np.float32)
+    return feature.astype(np.int32), (counts[feature] / max(counts.sum(), 1)).astype(np.float32)
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.samples import id_remainder, labelled_texts
-from martkit.llm.words import NOT_LETTER, Vocabulary, Words, blocks, byte_class, split_words, vocabulary
+from martkit.llm.words import NOT_LETTER, Lexicon, Vocabulary, Words, blocks, byte_class, split_words, vocabulary
 
 ORDERS = (3, 4, 5)
 BITS = 17
@@ -36,7 +36,6 @@ UNEXPLAINED = 0.01
 class Bag:
     """Texts of one block: ``sentence`` numbers each word's sentence, ``text`` each sentence's text."""
 
-    words: Words
     known: Vocabulary
     sentence: np.ndarray
     text: np.ndarray
@@ -51,11 +50,11 @@ class Bag:
         return np.bincount(self.sentence, weights=per_word, minlength=len(self.text)) + bias, own
 
 
-def bag_of_sentences(texts: Sequence[bytes]) -> Bag:
+def bag_of_sentences(texts: Sequence[bytes]) -> tuple[Words, Bag]:
     words = split_words(texts, NOT_LETTER)
     ends = np.cumsum(SENTENCE_END[words.data], dtype=np.int64)
     _, first, sentence = np.unique(ends[words.start], return_index=True, return_inverse=True)
-    return Bag(words, vocabulary(words, ORDERS, BITS), sentence, words.text[first])
+    return words, Bag(vocabulary(words, ORDERS, BITS), sentence, words.text[first])
 
 
 def sigmoid(logits: np.ndarray | float) -> np.ndarray | float:
@@ -77,7 +76,7 @@ class ToxicityModel:
         encoded = [(t or "").lower().encode() for t in texts]
         scores, offending = np.zeros(len(encoded)), [[] for _ in encoded]
         for low, high in blocks(encoded):
-            bag = bag_of_sentences(encoded[low:high])
+            words, bag = bag_of_sentences(encoded[low:high])
             logits, _ = bag.logits(self.weights, self.bias)
             scores[low:high] = -np.expm1(-np.bincount(bag.text, weights=doubt(logits, self.bias), minlength=high - low))
             bad = np.flatnonzero(logits >= np.log(OFFENDING_FROM / (1 - OFFENDING_FROM)))
@@ -85,7 +84,7 @@ class ToxicityModel:
                 begin = np.searchsorted(bag.sentence, bad, side="left")
                 end = np.searchsorted(bag.sentence, bad, side="right") - 1
                 for s, b, e in zip(bad, begin, end, strict=True):
-                    span = bag.words.data[bag.words.start[b] : bag.words.start[e] + bag.words.length[e]]
+                    span = words.data[words.start[b] : words.start[e] + words.length[e]]
                     offending[low + bag.text[s]].append(span.tobytes().decode(errors="replace"))
         return scores, offending
 
@@ -99,11 +98,17 @@ def train(texts: Sequence[str], labels: Sequence[int], steps: int = 1600, rate:
     order = rng.permutation(len(texts))
     encoded = [texts[i].lower().encode() for i in order]
     y = np.asarray(labels, dtype=np.float64)[order]
-    bags = [(bag_of_sentences(encoded[a:b]), y[a:b]) for a, b in blocks(encoded, 100_000)]
+    lexicon, bags = Lexicon(), []
+    for low, high in blocks(encoded, 100_000):
+        words, bag = bag_of_sentences(encoded[low:high])
+        parts = (bag.known.index, bag.sentence, bag.text)
+        bags.append((lexicon.number(words, bag.known), *(x.astype(np.int32) for x in parts), y[low:high]))
+    del encoded
     seen, seen_bias = np.full(1 << BITS, 1e-4), 1e-4
     for _ in range(-(-steps // len(bags))):
         for i in rng.permutation(len(bags)):
-            bag, target = bags[i]
+            numbers, index, sentence, text, target = bags[i]
+            bag = Bag(lexicon.vocabulary(numbers, index), sentence, text)
             logits, own = bag.logits(weights, bias)
             clean = (1 - UNEXPLAINED) * np.exp(-np.bincount(bag.text, weights=doubt(logits, bias), minlength=len(target)))
             pull = np.where(target == 1, -clean / (1 - clean), 1.0)[bag.text] / len(target)

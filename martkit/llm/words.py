@@ -41,10 +41,10 @@ def mix(keys: np.ndarray) -> np.ndarray:
 def _power_table(base: np.uint64, name: str, size: int) -> np.ndarray:
     table = _powers.get(name)
     if table is None or len(table) < size:
-        table = np.full(max(size, BLOCK_BYTES + 1), base, dtype=np.uint64)
+        table = np.full(1 << size.bit_length(), base, dtype=np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
-        if size <= BLOCK_BYTES + 1:
+        if size <= BLOCK_BYTES + 1:  # tables for one longer text are not kept
             _powers[name] = table
     return table
 
@@ -139,3 +139,38 @@ def vocabulary(words: Words, orders: Sequence[int], bits: int) -> Vocabulary:
         features.append(mix(rolled[whole] + np.uint64(order)) >> shift)
         owners.append(owner[whole])
     return Vocabulary(index, np.concatenate(features).astype(np.int64), np.concatenate(owners), size)
+
+
+class Lexicon:
+    """Features of the distinct words of many blocks, each word stored once.
+
+    A model that passes over its texts again and again keeps them as word numbers
+    and gets a block's ``Vocabulary`` back when it needs it.
+    """
+
+    def __init__(self) -> None:
+        self._numbers: dict[int, int] = {}
+        self._new: list[np.ndarray] = []
+        self._features, self._ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
+
+    def number(self, words: Words, known: Vocabulary) -> np.ndarray:
+        """The numbers of a block's distinct words, in the order of ``known``."""
+        features = known.feature[np.argsort(known.owner, kind="stable")].astype(np.int32)
+        ends = np.cumsum(known.counts())
+        numbers = []
+        for key, own in zip(np.unique(words.key).tolist(), np.split(features, ends[:-1]), strict=True):
+            if key not in self._numbers:
+                self._numbers[key] = len(self._numbers)
+                self._new.append(own.copy())
+            numbers.append(self._numbers[key])
+        return np.array(numbers, dtype=np.int32)
+
+    def vocabulary(self, numbers: np.ndarray, index: np.ndarray) -> Vocabulary:
+        if self._new:
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(x) for x in self._new])])
+            self._features = np.concatenate([self._features, *self._new])
+            self._new = []
+        start = self._ends[numbers]
+        sizes = self._ends[numbers + 1] - start
+        place = np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+        return Vocabulary(index, self._features[place], np.repeat(np.arange(len(numbers)), sizes), len(numbers))
