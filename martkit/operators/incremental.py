@@ -2,9 +2,9 @@
 
 Each strategy has two layers. The pure function ``(target, batch) -> next state``
 states the semantics on DataFrames. The ``load_*`` function applies the same
-semantics to a ``StoredTable`` partitioned by a date column and rewrites only the
-partitions the batch touches, including the old partition of a key whose date
-moved, so a daily run costs the size of its batch rather than of the table.
+semantics to a ``StoredTable`` partitioned by a date column. It looks up the
+partitions that hold keys of the batch (reading the key and partition columns
+only), rewrites those, and adds the batch's other rows to theirs.
 
 Watermarks (the target's latest date) reach the driver as one value and come back
 as literals, so the batch filter is pushed into the source scan.
@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.store import StoredTable
+from martkit.operators.reshape import deduplicate
+from martkit.operators.store import Note, StoredTable
 
 
 # ---------------------------------------------------------------------------
@@ -137,59 +138,31 @@ def replace_where(target: DataFrame, batch: DataFrame, predicate: Column) -> Dat
 # the same strategies on a stored table partitioned by a date column
 
 
-def load_full(store: StoredTable, rows: DataFrame) -> None:
+def load_full(store: StoredTable, rows: DataFrame, note: Note = None) -> None:
     """First run or full refresh: the stored table becomes exactly ``rows``."""
-    store.overwrite(rows)
+    store.overwrite(rows, note)
 
 
-def load_append(store: StoredTable, batch: DataFrame) -> None:
-    store.append(batch)
+def load_append(store: StoredTable, batch: DataFrame, note: Note = None) -> None:
+    store.append(batch, note)
 
 
-def in_partitions(column: str, values: set) -> Column:
-    non_null = [v for v in values if v is not None]
-    cond = F.col(column).isin(non_null) if non_null else F.lit(False)
-    if None in values:
-        cond = cond | F.col(column).isNull()
-    return cond
-
+def _hit_partitions(store: StoredTable, batch: DataFrame, key: list[str]) -> set:
+    """Partitions with stored rows whose key is in the batch; only partition values reach the driver."""
+    p = store.partition_by
+    hits = store.read().select(*key, p).join(batch.select(*key), key, "left_semi")
+    return {r[0] for r in hits.select(p).distinct().collect()}
 
-def _plan_partitions(store: StoredTable, batch: DataFrame, key: list[str], moves: bool) -> tuple[set, set]:
-    """Partitions a keyed load rewrites, and those of them left holding rows.
 
-    One small job: stored (key, partition) pairs are matched with the batch keys and
-    reduced per partition; only partition values reach the driver. With ``moves``
-    matched stored rows leave their partition (they are replaced by batch rows).
-    """
-    p = store.partition_by
-    hit_keys = batch.select(*key).distinct().withColumn("__hit", F.lit(True))
-    stored = (
-        store.read()
-        .select(*key, p)
-        .join(hit_keys, key, "left")
-        .groupBy(p)
-        .agg(
-            F.count_if(F.col("__hit").isNotNull()).alias("__hits"),
-            F.count_if(F.col("__hit").isNull()).alias("__rest"),
-        )
-        .where(F.col("__hits") > 0)
-        .select(p, (F.col("__rest") > 0).alias("__kept"), F.lit(False).alias("__batch"))
-    )
-    incoming = batch.select(p).distinct().select(p, F.lit(True).alias("__kept"), F.lit(True).alias("__batch"))
-    rows = stored.unionByName(incoming).collect()
-    wanted = {r[0] for r in rows}
-    present = {r[0] for r in rows if r[2] or r[1] or not moves}
-    return wanted, present
-
-
-def load_merge(store: StoredTable, batch: DataFrame, unique_key: str | Sequence[str], check_keys: bool = True) -> None:
+def load_merge(
+    store: StoredTable, batch: DataFrame, unique_key: str | Sequence[str], check_keys: bool = True, note: Note = None
+) -> None:
     """Full-row upsert; ``check_keys=False`` when the batch is unique by construction."""
     key = _keys(unique_key)
     if check_keys:
         _unique_keys(batch, key)
-    parts, present = _plan_partitions(store, batch, key, moves=True)
-    affected = store.read().where(in_partitions(store.partition_by, parts))
-    store.replace_partitions(merge(affected, batch, key), parts, present)
+    hit = _hit_partitions(store, batch, key)
+    store.replace_partitions(merge(store.read(hit), batch, key), hit, note)
 
 
 def load_merge_columns(
@@ -198,6 +171,7 @@ def load_merge_columns(
     unique_key: str | Sequence[str],
     update_columns: Sequence[str],
     check_keys: bool = True,
+    note: Note = None,
 ) -> None:
     """Upsert where matched rows keep every column but ``update_columns`` (and stay put)."""
     key = _keys(unique_key)
@@ -205,45 +179,44 @@ def load_merge_columns(
         _unique_keys(batch, key)
     if store.partition_by in update_columns:
         raise ValueError("the partition column cannot be an update column")
-    parts, present = _plan_partitions(store, batch, key, moves=False)
-    affected = store.read().where(in_partitions(store.partition_by, parts))
-    new = merge_columns(affected, batch, key, update_columns)
-    # matched rows stay in their stored partition; only new keys land in batch partitions
-    store.replace_partitions(new, parts, None)
+    hit = _hit_partitions(store, batch, key)
+    store.replace_partitions(merge_columns(store.read(hit), batch, key, update_columns), hit, note)
 
 
-def load_delete_insert(store: StoredTable, batch: DataFrame, unique_key: str | Sequence[str]) -> None:
+def load_delete_insert(
+    store: StoredTable, batch: DataFrame, unique_key: str | Sequence[str], note: Note = None
+) -> None:
     key = _keys(unique_key)
-    parts, present = _plan_partitions(store, batch, key, moves=True)
-    affected = store.read().where(in_partitions(store.partition_by, parts))
-    store.replace_partitions(delete_insert(affected, batch, key), parts, present)
+    hit = _hit_partitions(store, batch, key)
+    store.replace_partitions(delete_insert(store.read(hit), batch, key), hit, note)
 
 
-def load_insert_overwrite(store: StoredTable, batch: DataFrame) -> None:
-    """Dynamic partition overwrite: the batch's partitions are replaced, nothing else."""
-    store.overwrite_partitions(batch)
+def load_insert_overwrite(store: StoredTable, batch: DataFrame, note: Note = None) -> None:
+    """The batch's partitions are replaced, nothing else."""
+    store.overwrite_partitions(batch, note)
 
 
-def load_replace_where(store: StoredTable, batch: DataFrame, predicate: Column, check_batch: bool = True) -> None:
+def load_replace_where(
+    store: StoredTable, batch: DataFrame, predicate: Column, check_batch: bool = True, note: Note = None
+) -> None:
     """Delete stored rows matching the predicate, then insert the batch.
 
-    Only partitions holding matching rows or batch rows are rewritten; with a
-    predicate on the partition column that is exactly the matching partitions.
+    Only partitions holding matching rows are rewritten.
     """
-    p = store.partition_by
     hit = F.coalesce(predicate, F.lit(False))
     if check_batch and batch.where(~hit).limit(1).count():
         raise ValueError("batch holds rows outside the replace predicate")
-    stored = (
-        store.read()
-        .groupBy(p)
-        .agg(F.count_if(hit).alias("__hits"), F.count_if(~hit).alias("__rest"))
-        .where(F.col("__hits") > 0)
-        .select(p, (F.col("__rest") > 0).alias("__kept"))
-    )
-    incoming = batch.select(p).distinct().select(p, F.lit(True).alias("__kept"))
-    rows = stored.unionByName(incoming).collect()
-    parts = {r[0] for r in rows}
-    present = {r[0] for r in rows if r[1]}
-    affected = store.read().where(in_partitions(p, parts))
-    store.replace_partitions(affected.where(~hit).unionByName(batch), parts, present)
+    parts = {r[0] for r in store.read().where(hit).select(store.partition_by).distinct().collect()}
+    store.replace_partitions(store.read(parts).where(~hit).unionByName(batch), parts, note)
+
+
+def load_latest(store: StoredTable, batch: DataFrame, unique_key: str, order_by: Sequence[Column], note: Note = None) -> None:
+    """Keep per key the row that ranks first by ``order_by`` among stored and new rows.
+
+    Loading a batch again, or an older one after it, changes nothing. The rows
+    are reduced per key before they are compared with the stored ones.
+    """
+    newest = deduplicate(batch, [unique_key], order_by)
+    hit = _hit_partitions(store, newest, [unique_key]) if store.exists() else set()
+    rows = deduplicate(store.read(hit).unionByName(newest), [unique_key], order_by) if hit else newest
+    store.replace_partitions(rows, hit, note)

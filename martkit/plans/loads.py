@@ -1,12 +1,8 @@
 """Scheduled incremental loads of the order facts and the staged payments.
 
-A load run happens at a run time: it reads the order source as it stood then
-(replayed from the change feed), builds the order fact rows for it against the
-staged payments, and applies its strategy to the stored target. Runs are
-idempotent given the source, so a failed run is repaired by running it again.
-
-The staged payments do not depend on the run, so they are aggregated per order
-once and stored; every run joins its orders to that stored table.
+A load run happens at a run time: it takes the order fact rows that held then, of
+the order dates that it loads, and applies its strategy to the stored target. Runs
+are idempotent given the source, so a failed run is repaired by running it again.
 """
 
 from __future__ import annotations
@@ -15,7 +11,7 @@ import datetime as dt
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -28,9 +24,9 @@ from pyspark.sql.types import (
 )
 
 from martkit.operators import incremental as inc
+from martkit.operators.batches import batch_starts, process_batches, run_batches
 from martkit.operators.store import StoredTable
 from martkit.plans import marts, staging
-from martkit.plans.replay import replay_source
 from martkit.session import workspace
 from martkit.sources import read_source
 
@@ -81,29 +77,52 @@ def monthly_run_times(first: dt.date, last: dt.date) -> list[dt.datetime]:
     return out
 
 
-class OrderFactSource:
-    """Order fact rows as of any run time: replayed orders joined to stored payments."""
+VERSION_SCHEMA = StructType(
+    [
+        *ORDER_FACT_SCHEMA,
+        StructField("valid_from", TimestampNTZType()),
+        StructField("valid_to", TimestampNTZType()),
+    ]
+)
 
-    def __init__(self, spark: SparkSession, root: str, work: str):
-        self.spark = spark
-        self.changes = read_source(spark, root, "order_changes")
-        paid = marts.order_payments(staging.stg_payments(read_source(spark, root, "payments")))
-        self.paid = StoredTable(
-            spark,
-            f"{work}/order_payments",
-            StructType([StructField("order_id", LongType()), StructField("amount", DecimalType(30, 2))]),
-        )
-        self.paid.overwrite(paid)
 
+def order_versions(changes: DataFrame) -> DataFrame:
+    """Every state of every order with the time it held: from its commit until a later change of the order was committed.
 
-    def orders(self, as_of: dt.datetime) -> DataFrame:
-        return staging.stg_orders(replay_source(self.changes, as_of))
+    A change counts as later by its ``change_id``; one that is committed after a
+    later change was never visible. Deletions end a state and begin none.
+    """
+    later = Window.partitionBy("id").orderBy("change_id").rowsBetween(1, Window.unboundedFollowing)
+    timed = changes.dropDuplicates(["change_id"]).withColumn("valid_to", F.min("changed_at").over(later))
+    held = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("changed_at"))
+    return timed.where(held & (F.lower("op") != "delete")).withColumnRenamed("changed_at", "valid_from")
 
-    def order_status_fact(self, as_of: dt.datetime) -> DataFrame:
-        return marts.order_status_fact(self.orders(as_of), self.paid.read())
 
-    def fct_orders(self, as_of: dt.datetime) -> DataFrame:
-        return marts.fct_orders(self.orders(as_of), self.paid.read())
+class OrderFactSource:
+    """Order fact rows as of any run time.
+
+    The change feed is turned into order states with their validity once, joined
+    to the paid amounts (which do not depend on the run) and stored by order date,
+    so a run reads only the order dates that it loads.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, work: str):
+        self.versions = StoredTable(spark, f"{work}/order_versions", VERSION_SCHEMA, partition_by="order_date")
+        if not self.versions.exists():
+            paid = marts.order_payments(staging.stg_payments(read_source(spark, root, "payments")))
+            versions = order_versions(read_source(spark, root, "order_changes"))
+            fact = marts.order_status_fact(staging.stg_orders(versions, also=["valid_from", "valid_to"]), paid, also=["valid_from", "valid_to"])
+            self.versions.overwrite(fact)
+
+    def order_status_fact(self, as_of: dt.datetime, since: dt.date | None = None) -> DataFrame:
+        """The order fact with status at ``as_of``; with ``since``, of orders dated that day or later."""
+        days = None if since is None else [d for d in self.versions.partitions() if d is not None and d >= since]
+        valid = (F.col("valid_from") <= F.lit(as_of)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(as_of)))
+        return self.versions.read(days).where(valid).drop("valid_from", "valid_to")
+
+    def fct_orders(self, as_of: dt.datetime, since: dt.date | None = None) -> DataFrame:
+        dated = self.order_status_fact(as_of, since).where(F.col("order_date") > F.lit(staging.DATE_FLOOR))
+        return dated.drop("status")
 
 
 def _store(spark: SparkSession, path: str, schema: StructType) -> StoredTable:
@@ -116,133 +135,74 @@ def _watermark(store: StoredTable):
     return store.max_partition_value()
 
 
-def _date_of(run: dt.datetime) -> dt.date:
-    return run.date()
-
-
 def run_append(store: StoredTable, src: OrderFactSource, run: dt.datetime) -> None:
-    rows = src.order_status_fact(run)
     mark = _watermark(store)
     if mark is None:
-        inc.load_full(store, rows)
+        inc.load_full(store, src.order_status_fact(run))
     else:
-        inc.load_append(store, rows.where(F.col("order_date") > F.lit(mark)))
+        inc.load_append(store, src.order_status_fact(run, mark + dt.timedelta(days=1)))
 
 
 def run_delete_insert(store: StoredTable, src: OrderFactSource, run: dt.datetime) -> None:
-    rows = src.order_status_fact(run)
     mark = _watermark(store)
     if mark is None:
-        inc.load_full(store, rows)
+        inc.load_full(store, src.order_status_fact(run))
     else:
-        batch = rows.where(F.col("order_date") >= F.lit(mark - dt.timedelta(days=LOOKBACK_DAYS)))
-        inc.load_delete_insert(store, batch, "order_id")
+        inc.load_delete_insert(store, src.order_status_fact(run, mark - dt.timedelta(days=LOOKBACK_DAYS)), "order_id")
 
 
 def run_merge_update_columns(store: StoredTable, src: OrderFactSource, run: dt.datetime) -> None:
-    rows = src.order_status_fact(run).withColumn("updated_at", F.lit(run).cast("timestamp_ntz"))
     mark = _watermark(store)
+    since = None if mark is None else mark - dt.timedelta(days=LOOKBACK_DAYS)
+    rows = src.order_status_fact(run, since).withColumn("updated_at", F.lit(run).cast("timestamp_ntz"))
     if mark is None:
         inc.load_full(store, rows)
     else:
-        batch = rows.where(F.col("order_date") >= F.lit(mark - dt.timedelta(days=LOOKBACK_DAYS)))
-        inc.load_merge_columns(store, batch, "order_id", MERGE_UPDATE_COLUMNS, check_keys=False)
+        inc.load_merge_columns(store, rows, "order_id", MERGE_UPDATE_COLUMNS, check_keys=False)
 
 
-def run_fct_orders_merge(store: StoredTable, src: OrderFactSource, run: dt.datetime) -> None:
-    rows = src.fct_orders(run)
+def run_fct_orders_merge(store: StoredTable, src: OrderFactSource, run: dt.datetime, note: dict | None = None) -> None:
     mark = _watermark(store)
     if mark is None:
-        inc.load_full(store, rows)
+        inc.load_full(store, src.fct_orders(run), note)
     else:
-        batch = rows.where(F.col("order_date") > F.lit(mark - dt.timedelta(days=LOOKBACK_DAYS)))
-        inc.load_merge(store, batch, "order_id", check_keys=False)
+        batch = src.fct_orders(run, mark - dt.timedelta(days=LOOKBACK_DAYS - 1))
+        inc.load_merge(store, batch, "order_id", check_keys=False, note=note)
 
 
 def run_insert_overwrite(store: StoredTable, src: OrderFactSource, run: dt.datetime) -> None:
-    rows = src.order_status_fact(run)
     if _watermark(store) is None:
-        inc.load_full(store, rows)
+        inc.load_full(store, src.order_status_fact(run))
     else:
-        clock = _date_of(run) - dt.timedelta(days=LOOKBACK_DAYS)
-        inc.load_insert_overwrite(store, rows.where(F.col("order_date") >= F.lit(clock)))
+        inc.load_insert_overwrite(store, src.order_status_fact(run, run.date() - dt.timedelta(days=LOOKBACK_DAYS)))
 
 
 def run_replace_where(store: StoredTable, src: OrderFactSource, run: dt.datetime) -> None:
-    rows = src.order_status_fact(run)
     if _watermark(store) is None:
-        inc.load_full(store, rows)
+        inc.load_full(store, src.order_status_fact(run))
     else:
-        predicate = F.col("order_date") >= F.lit(_date_of(run) - dt.timedelta(days=LOOKBACK_DAYS))
-        inc.load_replace_where(store, rows.where(predicate), predicate, check_batch=False)
+        # the predicate is on the partition column, so whole partitions are replaced
+        since = run.date() - dt.timedelta(days=LOOKBACK_DAYS)
+        replaced = [d for d in store.partitions() if d is not None and d >= since]
+        store.replace_partitions(src.order_status_fact(run, since), replaced)
 
 
-def replace_days(store: StoredTable, rows: DataFrame, days: Iterable[dt.date]) -> None:
-    """Make each listed day of the target hold exactly the source rows of that day."""
-    days = sorted(set(days))
+def replace_days(store: StoredTable, src: OrderFactSource, days: list[dt.datetime], as_of: dt.datetime, label: str) -> list[dt.datetime]:
+    """Make each listed day of the target hold exactly the source's rows of that day, one day at a time."""
     if not days:
-        return
-    batch = rows.where(F.col("order_date").isin(days))
-    store.replace_partitions(batch, days)
-
-
-def microbatch_days(run: dt.datetime, begin: dt.date, first: bool, lookback: int = LOOKBACK_DAYS) -> list[dt.date]:
-    """Day batches of one run: begin..run date on the first run, else run date and ``lookback`` before."""
-    end = _date_of(run)
-    start = begin if first else max(begin, end - dt.timedelta(days=lookback))
-    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+        return []
+    rows = src.order_status_fact(as_of, min(days).date())
+    return process_batches(
+        store, lambda day: rows.where(F.col("order_date") == F.lit(day.date())), days, label, lambda day: day.date()
+    )
 
 
 def run_microbatch(store: StoredTable, src: OrderFactSource, run: dt.datetime, begin: dt.date) -> None:
-    first = not store.exists()
-    rows = src.order_status_fact(run)
-    days = microbatch_days(run, begin, first)
-    if first:
-        store.overwrite(rows.where(F.col("order_date").between(days[0], days[-1])))
-    else:
-        replace_days(store, rows, days)
-
-
-class BatchLog:
-    """Completed batch days of a backfill, kept beside the target so a restart skips them."""
-
-    SCHEMA = StructType([StructField("batch_day", DateType()), StructField("source_as_of", TimestampNTZType())])
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, self.SCHEMA)
-        self.spark = spark
-
-    def done(self, source_as_of: dt.datetime) -> set:
-        rows = self.table.read().where(F.col("source_as_of") == F.lit(source_as_of)).select("batch_day")
-        return {r[0] for r in rows.collect()}
-
-    def record(self, days: list[dt.date], source_as_of: dt.datetime) -> None:
-        self.table.append(self.spark.createDataFrame([(d, source_as_of) for d in days], self.SCHEMA))
-
-
-def backfill_days(
-    store: StoredTable,
-    src: OrderFactSource,
-    start: dt.date,
-    end: dt.date,
-    source_as_of: dt.datetime,
-    batch_log: BatchLog,
-    retry_only: bool = True,
-) -> list[dt.date]:
-    """Re-process the day batches ``start..end`` with the source at ``source_as_of``.
-
-    Days already recorded as done for this source time are skipped when
-    ``retry_only``; replacing a day is idempotent, so a full rerun gives the same table.
-    Returns the days processed.
-    """
-    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    if retry_only:
-        done = batch_log.done(source_as_of)
-        days = [d for d in days if d not in done]
-    replace_days(store, src.order_status_fact(source_as_of), days)
-    if days:
-        batch_log.record(days, source_as_of)
-    return days
+    start = dt.datetime.combine(begin, dt.time())
+    if store.exists():
+        replace_days(store, src, run_batches(run, start, "day", first=False, lookback=LOOKBACK_DAYS), run, f"run {run}")
+    else:  # nothing is stored yet, so the days of a first run are written together
+        store.overwrite(src.order_status_fact(run, begin).where(F.col("order_date") <= F.lit(run.date())))
 
 
 def run_schedule(runner, store: StoredTable, src: OrderFactSource, runs: Iterable[dt.datetime], **kw) -> StoredTable:
@@ -328,19 +288,26 @@ BACKFILL_SOURCE_AS_OF = dt.datetime(2025, 1, 16)
 
 
 class MicrobatchTarget:
-    """A microbatch target with its batch log, for scheduled runs and explicit backfills."""
+    """A microbatch target for scheduled runs and explicit backfills."""
 
     def __init__(self, spark: SparkSession, root: str, name: str = "microbatch_backfill"):
         work = workspace(spark, name)
         self.src = OrderFactSource(spark, root, work)
         self.store = _store(spark, f"{work}/target", ORDER_FACT_SCHEMA)
-        self.batch_log = BatchLog(spark, f"{work}/batch_log")
 
     def run(self, runs: list[dt.datetime], begin: dt.date = MICROBATCH_BEGIN) -> None:
         run_schedule(run_microbatch, self.store, self.src, runs, begin=begin)
 
-    def backfill(self, start: dt.date, end: dt.date, source_as_of: dt.datetime, retry_only: bool = True) -> list:
-        return backfill_days(self.store, self.src, start, end, source_as_of, self.batch_log, retry_only)
+    def backfill(self, start: dt.date, end: dt.date, source_as_of: dt.datetime, retry_only: bool = True) -> list[dt.date]:
+        """Replace the days ``start`` to ``end`` with the source at ``source_as_of``; returns the days processed.
+
+        Days that an earlier call finished with the same source are skipped if
+        ``retry_only``; replacing them again gives the same table.
+        """
+        first, last = (dt.datetime.combine(d, dt.time()) for d in (start, end))
+        label = f"backfill at {source_as_of}" + ("" if retry_only else f", repeated after change {self.store.version}")
+        days = batch_starts(first, last, "day")
+        return [d.date() for d in replace_days(self.store, self.src, days, source_as_of, label)]
 
 
 def microbatch_backfill_rerun(spark: SparkSession, root: str) -> DataFrame:

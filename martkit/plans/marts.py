@@ -7,6 +7,8 @@ grain and turns every join here into a key-to-key join on ``order_id`` or
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +25,15 @@ def order_payments(stg_payments: DataFrame) -> DataFrame:
     )
 
 
-def order_status_fact(stg_orders: DataFrame, paid: DataFrame) -> DataFrame:
-    """One row per staged order with status and paid amount (0 when none); no date floor."""
+def order_status_fact(stg_orders: DataFrame, paid: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """One row per staged order with status, paid amount (0 when none) and the columns ``also``; no date floor."""
     return stg_orders.join(paid, "order_id", "left").select(
         "order_id",
         "customer_id",
         "order_date",
         "status",
         F.coalesce(paid["amount"], F.lit(0)).cast(AMOUNT).alias("amount"),
+        *also,
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -40,13 +41,14 @@ def limit_in_dev(
     return df.where(F.col(column) >= F.lit(as_of - dt.timedelta(days=n_days)))
 
 
-def stg_orders(orders: DataFrame, target: str = PROD, as_of: dt.date | None = None) -> DataFrame:
-    """order_id, customer_id, order_date, status as stored; the last 30 days outside prod."""
+def stg_orders(orders: DataFrame, target: str = PROD, as_of: dt.date | None = None, also: Sequence[str] = ()) -> DataFrame:
+    """order_id, customer_id, order_date, status as stored, and the columns ``also``; the last 30 days outside prod."""
     staged = orders.select(
         F.col("id").alias("order_id"),
         F.col("user_id").alias("customer_id"),
         F.col("order_date"),
         F.col("status"),
+        *also,
     )
     return limit_in_dev(staged, "order_date", 30, target, as_of)
 

@@ -126,7 +126,7 @@ class HourlyViews:
             F.count(F.lit(1)).alias("n_views"),
             F.count_distinct("customer_id").alias("n_customers"),
         ).withColumn("view_day", F.to_date("window_start"))
-        self.hourly.replace_partitions(counts, days, days)
+        self.hourly.replace_partitions(counts, days)
 
 
 def page_views_hourly(spark: SparkSession, stream: DataFrame, work: str) -> StoredTable:
