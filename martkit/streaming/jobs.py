@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from martkit.operators.incremental import in_partitions
+from martkit.operators.incremental import load_latest
 from martkit.operators.store import StoredTable
 from martkit.plans import staging
 from martkit.plans.replay import SOURCE_COLUMNS
 from martkit.session import workspace
 from martkit.sources.tables import SCHEMAS
-from martkit.streaming.upserts import BUCKET, bucketed_store, run_to_end, upsert_latest
-
-# Buckets of the upsert targets: a micro-batch rewrites only the buckets its keys hash to.
-UPSERT_BUCKETS = 16
+from martkit.streaming.upserts import run_to_end
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -33,14 +30,19 @@ def capture_order():
     return [F.col("batched_at").desc(), F.col("amount").desc(), F.col("status").desc()]
 
 
+def captures_store(spark: SparkSession, path: str) -> StoredTable:
+    """Payment captures by the month in which the payment was created: a micro-batch touches few months."""
+    return StoredTable(spark, path, StructType([*SCHEMAS["payments"], StructField("created_month", DateType())]), "created_month")
+
+
+def with_month(captures: DataFrame) -> DataFrame:
+    return captures.withColumn("created_month", F.trunc("created", "month"))
+
+
 def payments_upsert(spark: SparkSession, stream: DataFrame, work: str) -> StoredTable:
     """Keep the latest capture of every payment id; late older captures never overwrite it."""
-    store = bucketed_store(spark, f"{work}/latest_captures", SCHEMAS["payments"])
-    run_to_end(
-        stream,
-        lambda batch: upsert_latest(store, batch, "id", capture_order(), UPSERT_BUCKETS),
-        f"{work}/checkpoint",
-    )
+    store = captures_store(spark, f"{work}/latest_captures")
+    run_to_end(stream, lambda batch, _: load_latest(store, with_month(batch), "id", capture_order()), f"{work}/checkpoint")
     return store
 
 
@@ -48,7 +50,7 @@ def payments_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Staged payments kept current from the payment landing stream."""
     work = workspace(spark, "payments_stream")
     store = payments_upsert(spark, read_stream(spark, root, "payments"), work)
-    return staging.stage_payments(store.read().drop(BUCKET))
+    return staging.stage_payments(store.read())
 
 
 # order changes ---------------------------------------------------------------
@@ -60,12 +62,8 @@ def change_order():
 
 def order_changes_apply(spark: SparkSession, stream: DataFrame, work: str) -> StoredTable:
     """Keep per order id its latest change, deletes included, so no change regresses an order."""
-    store = bucketed_store(spark, f"{work}/latest_changes", SCHEMAS["order_changes"])
-    run_to_end(
-        stream,
-        lambda batch: upsert_latest(store, batch, "id", change_order(), UPSERT_BUCKETS),
-        f"{work}/checkpoint",
-    )
+    store = StoredTable(spark, f"{work}/latest_changes", SCHEMAS["order_changes"], "order_date")
+    run_to_end(stream, lambda batch, _: load_latest(store, batch, "id", change_order()), f"{work}/checkpoint")
     return store
 
 
@@ -110,7 +108,7 @@ class HourlyViews:
         self.seen = StoredTable(spark, f"{work}/views_seen", SEEN_SCHEMA, partition_by="view_day")
         self.hourly = StoredTable(spark, f"{work}/hourly", HOURLY_SCHEMA, partition_by="view_day")
 
-    def add(self, batch: DataFrame) -> None:
+    def add(self, batch: DataFrame, _number: int = 0) -> None:
         fresh = batch.select("view_id", "viewed_at", "customer_id").withColumn(
             "view_day", F.to_date("viewed_at")
         ).dropDuplicates(["view_id"])
@@ -118,10 +116,10 @@ class HourlyViews:
         if not days:
             return
         if self.seen.exists():
-            known = self.seen.read().where(in_partitions("view_day", days)).select("view_id")
+            known = self.seen.read(days).select("view_id")
             fresh = fresh.join(known, "view_id", "left_anti")
         self.seen.append(fresh)
-        views = self.seen.read().where(in_partitions("view_day", days))
+        views = self.seen.read(days)
         counts = views.groupBy(F.date_trunc("hour", "viewed_at").cast("timestamp_ntz").alias("window_start")).agg(
             F.count(F.lit(1)).alias("n_views"),
             F.count_distinct("customer_id").alias("n_customers"),

@@ -1,59 +1,21 @@
-"""Keep stored tables current from streams, one micro-batch at a time.
+"""Run a stream's pending data through a handler, one micro-batch at a time.
 
-The stored table is the state: each micro-batch is reduced to one row per key,
-compared with the stored row of that key, and only the winners are written back,
-into hash buckets of the key so that a batch rewrites the buckets it touches.
-A replayed micro-batch finds its rows already stored and changes nothing, so
-restarts from the checkpoint neither lose nor duplicate rows.
+The stored tables that handlers keep are the state. A replayed micro-batch finds
+its rows already stored and changes nothing, so restarts from the checkpoint
+neither lose nor duplicate rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql import DataFrame
 
-from martkit.operators.incremental import in_partitions
-from martkit.operators.reshape import deduplicate
-from martkit.operators.store import StoredTable
 
-BUCKET = "__bucket"
-
-
-def bucketed_store(spark: SparkSession, path: str, schema: StructType) -> StoredTable:
-    return StoredTable(spark, path, StructType(schema.fields + [StructField(BUCKET, IntegerType())]), BUCKET)
-
-
-def key_bucket(key: str, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
-
-
-def upsert_latest(
-    store: StoredTable,
-    batch: DataFrame,
-    key: str,
-    order_by: Sequence[Column],
-    n_buckets: int,
-) -> None:
-    """Store per key the row that ranks first by ``order_by`` among stored and new rows."""
-    incoming = deduplicate(batch, [key], order_by).withColumn(BUCKET, key_bucket(key, n_buckets))
-    if not store.exists():
-        store.overwrite(incoming)
-        return
-    buckets = {r[0] for r in incoming.select(BUCKET).distinct().collect()}
-    if not buckets:
-        return
-    stored = store.read().where(in_partitions(BUCKET, buckets))
-    merged = deduplicate(stored.unionByName(incoming), [key], order_by)
-    store.replace_partitions(merged, buckets)
-
-
-def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now through ``handler`` and stop; progress is checkpointed."""
+def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process everything available now through ``handler(rows, batch number)`` and stop; progress is checkpointed."""
     query = (
-        stream.writeStream.foreachBatch(lambda df, _epoch: handler(df))
+        stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from martkit.plans import staging
+from martkit.operators.store import StoredTable
+from martkit.plans import marts, staging
 from martkit.plans.replay import replay_source
 from martkit.session import workspace
 from martkit.sources import SCHEMAS, read_source
 from martkit.streaming import jobs
-from martkit.streaming.upserts import BUCKET
+from martkit.streaming.order_fact import OrderFact
 from tests.compare import diff
 
 
@@ -31,7 +34,7 @@ def test_payments_upsert_in_small_batches_with_restart(spark, data_dir):
     jobs.payments_upsert(spark, _stream(spark, "payments", landing), work)
     _landing(spark, second, landing, 3, mode="append")
     store = jobs.payments_upsert(spark, _stream(spark, "payments", landing), work)
-    got = staging.stage_payments(store.read().drop(BUCKET))
+    got = staging.stage_payments(store.read())
     want = staging.stg_payments(payments)
     assert not diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
@@ -78,3 +81,41 @@ def test_stream_jobs_read_a_file_and_a_folder_alike(spark, data_dir):
         read_source(spark, f"{data_dir}/sf0.001", name).repartition(3).write.parquet(f"{work}/{name}.parquet")
         assert from_file
         assert not diff([tuple(r) for r in job(spark, work).collect()], from_file)
+
+
+def test_order_fact_from_two_streams_equals_the_batch_fact(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/odd"
+    changes, payments = (read_source(spark, root, n) for n in ("order_changes", "payments"))
+    # made up for the test: newer captures that move a payment to another order or fail it, and older ones that come too late
+    late = payments.where("status = 'success'").limit(40).selectExpr(
+        "id", "IF(pmod(hash(id), 2) = 0, orderid + 1, orderid) AS orderid", "paymentmethod",
+        "IF(pmod(hash(id), 3) = 0, 'fail', status) AS status", "amount + 5 AS amount", "created",
+        "batched_at + IF(pmod(hash(id), 5) = 0, INTERVAL '-90' DAY, INTERVAL '90' DAY) AS batched_at")
+    payments = payments.unionByName(late)
+    work = workspace(spark, "test_order_fact")
+    parts = {n: df.randomSplit([0.5, 0.5], seed=7) for n, df in (("order_changes", changes), ("payments", payments))}
+    for name, (first, _) in parts.items():
+        _landing(spark, first, f"{work}/{name}", 2)
+
+    def run():
+        fact = OrderFact(spark, work)
+        fact.run(_stream(spark, "order_changes", f"{work}/order_changes"), _stream(spark, "payments", f"{work}/payments"))
+        return fact.rows()
+
+    run()
+    for name, (_, second) in parts.items():
+        _landing(spark, second, f"{work}/{name}", 1, mode="append")
+    publish, stopped = StoredTable._publish, []
+
+    def stop_once(self, *args):
+        if self.path.endswith("latest_captures") and not stopped:  # after the orders were changed, before the captures are
+            stopped.append(self.path)
+            raise RuntimeError("stopped for the test")
+        publish(self, *args)
+
+    monkeypatch.setattr(StoredTable, "_publish", stop_once)
+    with pytest.raises(StreamingQueryException):
+        run()
+    got = run()
+    want = marts.order_status_fact(staging.stg_orders(replay_source(changes)), marts.order_payments(staging.stg_payments(payments)))
+    assert stopped and not diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
