@@ -6,8 +6,7 @@ keys missing from the extract keep their open row.
 
 The stored history is partitioned by ``valid_to``: closed rows sit in the
 partition of the run that closed them and are never rewritten; open rows sit in
-the NULL partition. A run rewrites exactly two partitions, the open one and its
-own, so its cost follows the open rows and the changes, not the whole history.
+the NULL partition. A run rewrites the open partition and adds its own, so its cost follows the open rows and the changes, not the whole history.
 """
 
 from __future__ import annotations
@@ -85,17 +84,13 @@ def snapshot_run(
 ) -> bool:
     """Apply one snapshot run to the stored history; returns False if it was already applied.
 
-    Snapshots move forward in time: a run at or before the latest ``valid_from``
-    has already been applied, so rerunning it after a failure changes nothing.
+    Snapshots move forward in time, and the table records the last one, so
+    rerunning a snapshot after a failure changes nothing.
     """
-    history = store.read()
-    latest = history.agg(F.max("valid_from")).first()[0]
-    if latest is not None and latest >= as_of:
+    last = store.note.get("as_of")
+    if last is not None and dt.datetime.fromisoformat(last) >= as_of:
         return False
-    open_rows = history.where(F.col("valid_to").isNull())
-    nxt = scd2_snapshot(open_rows, current, unique_key, check_cols, as_of)
-    if latest is None:
-        store.overwrite(nxt)
-    else:
-        store.replace_partitions(nxt, {None, as_of})
+    nxt = scd2_snapshot(store.read([None]), current, unique_key, check_cols, as_of)
+    # closed rows go to their own partition, the open ones are replaced
+    store.replace_partitions(nxt, [None], {"as_of": as_of.isoformat()})
     return True

@@ -75,6 +75,7 @@ class StoredTable:
         self.version = 0
         # by partition key, the changes whose folders hold its rows; None before the first change
         self._parts: dict[str, list[str]] | None = None
+        self._frames: dict[tuple[str, ...], DataFrame] = {}  # by folders: a table read again is not listed again
         self._load_state()
 
     # the state file --------------------------------------------------------
@@ -106,7 +107,7 @@ class StoredTable:
         stream.close()
         if not fs.rename(aside, self._files(target)[1]):
             raise RuntimeError(f"{target} exists: another writer changed the table")
-        self.version, self._parts, self.note = self.version + 1, parts, note
+        self.version, self._parts, self.note, self._frames = self.version + 1, parts, note, {}
 
     # reading ---------------------------------------------------------------
     def exists(self) -> bool:
@@ -130,7 +131,9 @@ class StoredTable:
         folders = [f"{self.path}/data/{change}/{PART}={key}" for key in keys for change in parts[key]]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        if tuple(folders) not in self._frames:
+            self._frames[tuple(folders)] = self.spark.read.schema(self.schema).parquet(*folders)
+        return self._frames[tuple(folders)]
 
     # writing ---------------------------------------------------------------
     def _write(self, df: DataFrame) -> tuple[str, set[str]]:

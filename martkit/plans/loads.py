@@ -350,75 +350,51 @@ def payments_as_of(payments: DataFrame, run: dt.datetime) -> DataFrame:
     return staging.latest_captures(payments.where(F.col("batched_at") < F.lit(run)))
 
 
-def payment_watermark(store: StoredTable):
-    """Latest created_at loaded: read from the newest month partition only."""
-    month = store.max_partition_value()
-    if month is None:
-        return None
-    newest = store.read().where(F.col("created_month") == F.lit(month))
-    return inc.high_water_mark(newest, "created_at")
+def run_payment_ingest(store: StoredTable, payments: DataFrame, run: dt.datetime) -> None:
+    """One high-water-mark run at ``run``, unless the target records it as done.
 
+    The run's time and the new mark are recorded in the same step as its rows, so
+    a stopped run leaves neither.
 
-COMPLETED_RUNS_SCHEMA = StructType([StructField("run", TimestampNTZType()), StructField("mark", TimestampNTZType())])
-
-
-def last_completed_run(completed: StoredTable) -> tuple[dt.datetime | None, dt.datetime | None]:
-    """Time and high-water mark of the newest completed run, or (None, None)."""
-    newest = completed.read().agg(F.max(F.struct("run", "mark")).alias("newest")).first().newest
-    return (newest.run, newest.mark) if newest else (None, None)
-
-
-def run_payment_ingest(
-    store: StoredTable, payments: DataFrame, run: dt.datetime, since: dt.datetime | None = None, mark: dt.datetime | None = None
-) -> None:
-    """One high-water-mark run at ``run``; ``since`` and ``mark`` are those of the previous completed run, if any.
-
-    The mark comes from the record of completed runs, never from the target: a
-    stopped run may have written its newest month only, and taking the mark from
-    there would skip the rest for good.
-
-    After a completed run every payment whose latest capture came before it is
-    either loaded or at or below the high-water mark for good, so only captures
-    from ``since`` on can enter the batch: a run reads the captures that arrived
-    since the previous one, not the whole landing table.
+    After a run every payment whose latest capture came before it is either
+    loaded or at or below the high-water mark for good, so only captures that
+    arrived since can enter the next batch: a run reads those, not the whole
+    landing table.
     """
+    since, mark = (dt.datetime.fromisoformat(v) if v else None for v in (store.note.get("run"), store.note.get("mark")))
+    if since is not None and run <= since:
+        return
     window = payments.where(F.col("batched_at") < F.lit(run))
-    if mark is not None and since is not None:
+    if mark is not None:
         window = window.where(F.col("batched_at") >= F.lit(since))
     source = staging.latest_captures(window)
     if mark is not None:
         source = source.where(F.col("created") > F.lit(mark))
-    staged = staging.stage_payments(source).withColumn("created_month", F.trunc("created_at", "month"))
-    if mark is None:
-        inc.load_full(store, staged)
-        return
-    # the batch is planned and then written: keep it so its deduplication runs once
-    # (lost blocks are recomputed from lineage)
-    staged = staged.persist()
+    # the batch is read for its mark and then written: keep it so its deduplication
+    # runs once (lost blocks are recomputed from lineage)
+    staged = staging.stage_payments(source).withColumn("created_month", F.trunc("created_at", "month")).persist()
+    newest = inc.high_water_mark(staged, "created_at") or mark
+    note = {"run": run.isoformat(), "mark": newest.isoformat() if newest else None}
     try:
-        inc.load_merge(store, staged, "payment_id", check_keys=False)
+        if mark is None:
+            inc.load_full(store, staged, note)
+        else:
+            inc.load_merge(store, staged, "payment_id", check_keys=False, note=note)
     finally:
         staged.unpersist()
 
 
+def payment_store(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, STG_PAYMENTS_SCHEMA, partition_by="created_month")
+
+
 def payment_ingest_runs(spark: SparkSession, root: str, runs: list[dt.datetime]) -> DataFrame:
     """Staged payments after the given high-water-mark runs."""
-    work = workspace(spark, "payments_ingest")
     payments = read_source(spark, root, "payments")
-    store = StoredTable(spark, f"{work}/stg_payments", STG_PAYMENTS_SCHEMA, partition_by="created_month")
-    ingest_payments(store, StoredTable(spark, f"{work}/completed_runs", COMPLETED_RUNS_SCHEMA), payments, runs)
-    return store.read().drop("created_month")
-
-
-def ingest_payments(store: StoredTable, completed: StoredTable, payments: DataFrame, runs: list[dt.datetime]) -> None:
-    """The runs not yet recorded in ``completed``, each recorded once its rows are written."""
-    since, mark = last_completed_run(completed)
+    store = payment_store(spark, f"{workspace(spark, 'payments_ingest')}/stg_payments")
     for run in runs:
-        if since is not None and run <= since:
-            continue
-        run_payment_ingest(store, payments, run, since, mark)
-        since, mark = run, payment_watermark(store)
-        completed.append(store.spark.createDataFrame([(since, mark)], COMPLETED_RUNS_SCHEMA))
+        run_payment_ingest(store, payments, run)
+    return store.read().drop("created_month")
 
 
 def payments_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -31,18 +31,18 @@ def capture_order():
 
 
 def captures_store(spark: SparkSession, path: str) -> StoredTable:
-    """Payment captures by the month in which the payment was created: a micro-batch touches few months."""
-    return StoredTable(spark, path, StructType([*SCHEMAS["payments"], StructField("created_month", DateType())]), "created_month")
+    """Payment captures by the quarter in which the payment was created: a micro-batch touches few quarters."""
+    return StoredTable(spark, path, StructType([*SCHEMAS["payments"], StructField("created_quarter", DateType())]), "created_quarter")
 
 
-def with_month(captures: DataFrame) -> DataFrame:
-    return captures.withColumn("created_month", F.trunc("created", "month"))
+def with_quarter(captures: DataFrame) -> DataFrame:
+    return captures.withColumn("created_quarter", F.trunc("created", "quarter"))
 
 
 def payments_upsert(spark: SparkSession, stream: DataFrame, work: str) -> StoredTable:
     """Keep the latest capture of every payment id; late older captures never overwrite it."""
     store = captures_store(spark, f"{work}/latest_captures")
-    run_to_end(stream, lambda batch, _: load_latest(store, with_month(batch), "id", capture_order()), f"{work}/checkpoint")
+    run_to_end(stream, lambda batch, _: load_latest(store, with_quarter(batch), "id", capture_order()), f"{work}/checkpoint")
     return store
 
 
@@ -60,10 +60,19 @@ def change_order():
     return [F.col("change_id").desc()]
 
 
+def changes_store(spark: SparkSession, path: str) -> StoredTable:
+    """Order changes by the month of the order date."""
+    return StoredTable(spark, path, StructType([*SCHEMAS["order_changes"], StructField("order_month", DateType())]), "order_month")
+
+
+def with_order_month(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("order_month", F.trunc("order_date", "month"))
+
+
 def order_changes_apply(spark: SparkSession, stream: DataFrame, work: str) -> StoredTable:
     """Keep per order id its latest change, deletes included, so no change regresses an order."""
-    store = StoredTable(spark, f"{work}/latest_changes", SCHEMAS["order_changes"], "order_date")
-    run_to_end(stream, lambda batch, _: load_latest(store, batch, "id", change_order()), f"{work}/checkpoint")
+    store = changes_store(spark, f"{work}/latest_changes")
+    run_to_end(stream, lambda batch, _: load_latest(store, with_order_month(batch), "id", change_order()), f"{work}/checkpoint")
     return store
 
 

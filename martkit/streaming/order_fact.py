@@ -24,7 +24,7 @@ from martkit.plans import marts, staging
 from martkit.plans.replay import latest_changes
 from martkit.session import workspace
 from martkit.sources import SCHEMAS
-from martkit.streaming.jobs import capture_order, captures_store, read_stream, with_month
+from martkit.streaming.jobs import capture_order, captures_store, read_stream, with_quarter
 from martkit.streaming.upserts import run_to_end
 
 #: Orders are stored in ranges of so many ids; since ids grow, a micro-batch touches few ranges of a large table.
@@ -82,7 +82,7 @@ class OrderFact:
 
     def add(self, batch: DataFrame, number: int) -> None:
         batch = batch.persist()  # read several times; lost blocks are computed anew
-        captures = with_month(batch.where("capture IS NOT NULL").select("capture.*"))
+        captures = with_quarter(batch.where("capture IS NOT NULL").select("capture.*"))
         if self.orders.note.get("batch") != number:
             self._change_orders(batch.where("change IS NOT NULL").select("change.*"), captures, number)
         if self.captures.note.get("batch") != number:

@@ -76,23 +76,26 @@ def test_backfill_is_idempotent_and_resumable(spark, data_dir):
     assert not diff(*rows(stopped))
 
 
-def test_payment_ingest_restarts_after_a_half_written_run(spark, data_dir):
+def test_payment_ingest_stopped_at_any_change_ends_like_an_unbroken_one(spark, data_dir, monkeypatch):
     payments = read_source(spark, f"{data_dir}/odd", "payments")
-    runs = loads.monthly_run_times(dt.date(2024, 9, 1), dt.date(2025, 1, 1))
-
-    def tables(name):
-        work = workspace(spark, name)
-        return (
-            StoredTable(spark, f"{work}/target", loads.STG_PAYMENTS_SCHEMA, partition_by="created_month"),
-            StoredTable(spark, f"{work}/completed", loads.COMPLETED_RUNS_SCHEMA),
-        )
-
-    whole, whole_runs = tables("test_ingest_whole")
-    loads.ingest_payments(whole, whole_runs, payments, runs)
-    stopped, stopped_runs = tables("test_ingest_stopped")
-    loads.ingest_payments(stopped, stopped_runs, payments, runs[:2])
-    # the third run stops after its newest month: only that partition reaches the target
-    newest = whole.read().where("created_month = date'2024-10-01'")
-    stopped.replace_partitions(newest, {dt.date(2024, 10, 1)})
-    loads.ingest_payments(stopped, stopped_runs, payments, runs)
-    assert not diff([tuple(r) for r in stopped.read().collect()], [tuple(r) for r in whole.read().collect()])
+    runs = loads.monthly_run_times(dt.date(2024, 10, 1), dt.date(2025, 1, 1))
+    publish, broken = StoredTable._publish, []
+
+    def stop_before_third(self, *args):
+        if self.version == 2 and not broken:  # all rows of the run are written, nothing is published yet
+            broken.append(self)
+            raise RuntimeError("stopped for the test")
+        publish(self, *args)
+
+    stores = [loads.payment_store(spark, f"{workspace(spark, 'test_ingest')}/target") for _ in range(2)]
+    for run in runs:
+        loads.run_payment_ingest(stores[0], payments, run)
+    monkeypatch.setattr(StoredTable, "_publish", stop_before_third)
+    with pytest.raises(RuntimeError):
+        for run in runs:
+            loads.run_payment_ingest(stores[1], payments, run)
+    again = loads.payment_store(spark, stores[1].path)
+    assert again.version == 2
+    for run in runs:
+        loads.run_payment_ingest(again, payments, run)
+    assert not diff([tuple(r) for r in again.read().collect()], [tuple(r) for r in stores[0].read().collect()])
