@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql.types import (
 
 from martkit.operators import incremental as inc
 from martkit.operators.batches import batch_starts, process_batches, run_batches
+from martkit.operators.drift import measure_drift
 from martkit.operators.store import StoredTable
 from martkit.plans import marts, staging
 from martkit.session import workspace
@@ -282,6 +284,40 @@ def inc_microbatch_orders(spark: SparkSession, root: str) -> DataFrame:
     return _scheduled(spark, root, "microbatch", begin=MICROBATCH_BEGIN)
 
 
+#: Strategy and arguments of each order load whose drift is measured.
+MEASURED_LOADS = {
+    "inc_append_orders": ("append", {}),
+    "inc_merge_update_columns": ("merge_columns", {}),
+    "inc_delete_insert_orders": ("delete_insert", {}),
+    "inc_insert_overwrite_orders": ("insert_overwrite", {}),
+    "inc_replace_where_orders": ("replace_where", {}),
+    "inc_microbatch_orders": ("microbatch", {"begin": MICROBATCH_BEGIN}),
+}
+
+
+def load_drift(spark: SparkSession, root: str, runs: list[dt.datetime], source_as_of: dt.datetime) -> DataFrame:
+    """Drift of every order load from the source at ``source_as_of``, after the given runs.
+
+    The loads share one stored source and run side by side, each on its own target.
+    """
+    work = workspace(spark, "load_drift")
+    src = OrderFactSource(spark, root, work)
+
+    def load(name: str) -> DataFrame:
+        strategy, arguments = MEASURED_LOADS[name]
+        runner, schema = STRATEGIES[strategy]
+        return run_schedule(runner, _store(spark, f"{work}/{name}", schema), src, runs, **arguments).read()
+
+    with ThreadPoolExecutor(len(MEASURED_LOADS)) as pool:
+        targets = dict(zip(MEASURED_LOADS, pool.map(load, MEASURED_LOADS), strict=True))
+    return measure_drift(targets, src.order_status_fact(source_as_of), "order_id", "amount")
+
+
+def load_strategy_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each order load's target has drifted from its source after the daily runs."""
+    return load_drift(spark, root, daily_run_times(FIRST_RUN, LAST_RUN), dt.datetime.combine(LAST_RUN, dt.time()))
+
+
 BACKFILL_START = dt.date(2024, 11, 10)
 BACKFILL_END = dt.date(2024, 11, 24)
 BACKFILL_SOURCE_AS_OF = dt.datetime(2025, 1, 16)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
+from martkit.operators.drift import measure_drift
 from martkit.operators.store import StoredTable
 from martkit.plans import loads
 from martkit.session import workspace
@@ -99,3 +101,40 @@ def test_payment_ingest_stopped_at_any_change_ends_like_an_unbroken_one(spark, d
     for run in runs:
         loads.run_payment_ingest(again, payments, run)
     assert not diff([tuple(r) for r in again.read().collect()], [tuple(r) for r in stores[0].read().collect()])
+
+
+def test_drift_counts_every_kind_of_difference(spark):
+    columns = "order_id long, status string, amount decimal(30,2)"
+    table = lambda rows: spark.createDataFrame([(i, s, Decimal(a)) for i, s, a in rows], columns)
+    source = table([(1, "placed", 10), (2, None, 20), (3, "shipped", 30)])
+    targets = {
+        "same": source,
+        "empty": source.limit(0),
+        "other": table([(1, "placed", 10), (1, "shipped", 10), (2, "", 20), (9, "placed", 5), (9, "placed", 5)]),
+    }
+    got = {tuple(r)[0]: tuple(r)[1:] for r in measure_drift(targets, source, "order_id", "amount").collect()}
+    assert got == {"same": (3, 0, 0, 0, 0, 0), "empty": (0, 3, 0, 0, 0, -60), "other": (5, 1, 1, 2, 2, -10)}
+
+
+def test_drift_of_all_loads_matches_simulation(spark, data_dir):
+    root, runs = f"{data_dir}/odd", RUNS[:4]
+    got = {r.load: r for r in loads.load_drift(spark, root, runs, RUNS[-1]).collect()}
+    changes = brute.read(root, "order_changes")
+    paid = brute.order_payments(brute.stg_payments(brute.read(root, "payments")))
+    source = {r["order_id"]: r for r in brute.order_rows(brute.replay(changes, RUNS[-1]), paid)}
+    for name, (strategy, arguments) in loads.MEASURED_LOADS.items():
+        target = brute.simulate(strategy, changes, paid, runs, **arguments)
+        keys = {r["order_id"] for r in target}
+        outdated = {r["order_id"] for r in target if r["order_id"] in source and any(source[r["order_id"]][c] != r[c] for c in ("customer_id", "order_date", "status", "amount"))}
+        want = (len(target), len(source.keys() - keys), len(keys - source.keys()), len(outdated))
+        assert tuple(got[name])[1:5] == want, name
+        assert got[name].amount_gap == sum(r["amount"] for r in target) - sum(r["amount"] for r in source.values())
+    assert len(got) == 6
+
+
+def test_a_full_refresh_discards_what_was_stored(spark):
+    store = StoredTable(spark, f"{workspace(spark, 'test_refresh')}/t", spark.createDataFrame([], "k int, d date").schema, partition_by="d")
+    day = dt.date(2024, 1, 1)
+    loads.full_refresh(store, spark.createDataFrame([(1, day), (2, None)], "k int, d date"))
+    loads.full_refresh(store, spark.createDataFrame([(3, None)], "k int, d date"))
+    assert [tuple(r) for r in store.read().collect()] == [(3, None)]
