@@ -12,6 +12,7 @@ import tiktoken
 from martkit.llm.words import WHITESPACE, blocks, split_words
 
 CACHED_WORDS = 500_000
+END_MARK = "<|endoftext|>"
 #: How byte-level BPE cuts a text before merging: contractions, letters, digits, signs, white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space that is not one of the ASCII separators; texts with it are encoded whole.
@@ -23,20 +24,20 @@ class WordEncoder:
 
     The cut before merging never joins a word with the white space after it,
     so a text's ids are the ids of its words, each taken with the white space
-    before it. Control strings in a text are encoded as ordinary text.
+    before it. The end-of-text mark gets its own id, the one after the ranks.
     """
 
     def __init__(self, ranks: bytes) -> None:
         merges = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=merges, special_tokens={})
+        self._encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=merges, special_tokens={END_MARK: len(merges)})
         self._known: dict[int, np.ndarray] = {}
 
     def _plain(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(self._encoding.encode_ordinary(t), dtype="<u4") for t in texts]
+        return [np.array(self._encoding.encode(t, allowed_special="all"), dtype="<u4") for t in texts]
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         result: list[np.ndarray] = [np.zeros(0, dtype="<u4")] * len(texts)
-        odd = [i for i, t in enumerate(texts) if OTHER_SPACE.search(t) or t[-1:].isspace()]
+        odd = [i for i, t in enumerate(texts) if OTHER_SPACE.search(t) or END_MARK in t or t[-1:].isspace()]
         for i, ids in zip(odd, self._plain([texts[i] for i in odd]), strict=True):
             result[i] = ids
         whole = set(odd)
