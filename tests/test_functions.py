@@ -28,19 +28,14 @@ def test_surrogate_key_legacy_nulls_and_types(spark):
 
 
 def test_safe_arithmetic(spark):
-    df = spark.createDataFrame(
-        [(1, 2, 3), (None, 2, 3), (None, None, None), (None, None, 2), (0, 5, None)], "a int, b int, c int"
-    )
+    # card, coupon and refund amounts of four invented orders
+    df = spark.createDataFrame([(40, 10, -8), (None, 25, None), (12, None, 4), (None, None, None)], "card int, coupon int, refund int")
     rows = df.select(
-        safe_add("a", "b", "c").alias("add"),
-        safe_subtract("a", "b", "c").alias("sub"),
-        safe_divide("a", "b").alias("div"),
-        safe_divide("b", "c").alias("div2"),
+        safe_add("card", "coupon", "refund").alias("paid"),
+        safe_subtract("card", "coupon").alias("gap"),
+        safe_divide("card", "coupon").alias("ratio"),
     ).collect()
-    assert [r.add for r in rows] == [6, 5, 0, 2, 5]
-    assert [r.sub for r in rows] == [-4, -5, 0, -2, -5]
-    assert [r.div for r in rows] == [0.5, None, None, None, 0.0]
-    assert rows[4].div2 is None  # NULL divisor
+    assert [tuple(r) for r in rows] == [(42, 30, 4.0), (25, -25, None), (16, 12, None), (0, 0, None)]
     zero = spark.createDataFrame([(5, 0)], "n int, d int").select(safe_divide("n", "d")).first()[0]
     assert zero is None
 

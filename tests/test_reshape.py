@@ -15,9 +15,9 @@ def rows(df):
 
 
 def test_star_excludes_any_case_and_renames(spark):
-    df = spark.createDataFrame([("a", "b", "c")], "field_1 string, FIELD_2 string, field_3 string")
-    out = R.star(df, except_=["field_2", "FIELD_3"], prefix="p_", suffix="_x")
-    assert out.columns == ["p_field_1_x"]
+    df = spark.createDataFrame([(4, "oak", 2.5, True)], "shelf int, Wood string, width double, painted boolean")
+    out = R.star(df, except_=["WOOD", "painted"], prefix="p_", suffix="_x")
+    assert out.columns == ["p_shelf_x", "p_width_x"]
     assert R.star(df).columns == df.columns
 
 
@@ -78,14 +78,11 @@ def test_union_relations_resolves_types_and_fills_nulls(spark):
 
 
 def test_union_by_pattern_uses_like_semantics(spark):
-    base = spark.createDataFrame([(1, "a")], "user_id int, event string")
-    base.createOrReplaceTempView("events_20240101")
-    base.createOrReplaceTempView("Events_20240102")
-    base.createOrReplaceTempView("eventsx20240103")
-    base.createOrReplaceTempView("event_20240104")
-    out = R.union_by_pattern(spark, "EVENTS_%", source_column_name="src")
+    for depot, name in enumerate(["stock_lyon", "Stock_Turin", "stock9bern", "stock", "restock_graz"]):
+        spark.createDataFrame([(depot, 12.5)], "depot int, tons double").createOrReplaceTempView(name)
+    out = R.union_by_pattern(spark, "STOCK_%", source_column_name="src")
     # '_' stands for any one character; names match in any case
-    assert sorted(r.src.lower() for r in out.collect()) == ["events_20240101", "events_20240102", "eventsx20240103"]
+    assert sorted((r.depot, r.src.lower()) for r in out.collect()) == [(0, "stock_lyon"), (1, "stock_turin"), (2, "stock9bern")]
     assert R.like_to_regex("a_b%") == "^a.b.*$"
 
 
