@@ -26,7 +26,8 @@ from martkit.llm.tokens import WordEncoder
 
 RANKS = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 0
-BLOCK_TOKENS = 1_000_000
+#: A block is packed once it holds so many tokens or texts.
+BLOCK_TOKENS, BLOCK_TEXTS = 1_000_000, 200_000
 BATCH_CHARS = 2_000_000
 
 
@@ -44,45 +45,62 @@ def pack(lengths: Sequence[int], loss_from: Sequence[int], limits: Limits) -> li
 
     Tokens of example ``i`` from position ``loss_from[i]`` on bear loss.
     """
-    top = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=np.float64)
-    pieces, sequence = [], 0
+    full = np.array([limits.tokens, limits.segments, limits.loss_tokens])
     whole = min(limits.tokens, limits.loss_tokens)
-    example, start, size = [], [], []
+    pieces, sequence = [], 0
+    # What is left of examples is filed by its demands: equal ones are scored once, however many there are.
+    kinds: dict[tuple[int, int], int] = {}
+    rests: list[list[tuple[int, int]]] = []
+
+    def file(example: int, start: int, size: int) -> int:
+        loss = min(size, max(0, start + size - loss_from[example]))
+        kind = kinds.setdefault((size, loss), len(kinds))
+        if kind == len(rests):
+            rests.append([])
+        rests[kind].append((example, start))
+        return kind
+
     for i, length in enumerate(lengths):
-        done = 0
-        while length - done >= whole:
-            pieces.append((i, done, whole, sequence, 0))
-            done, sequence = done + whole, sequence + 1
+        done = length - length % whole
+        for start in range(0, done, whole):
+            pieces.append((i, start, whole, sequence, 0))
+            sequence += 1
         if done < length:
-            example.append(i), start.append(done), size.append(length - done)
-    example, start, size = (np.array(x, dtype=np.int64) for x in (example, start, size))
-    prompt = np.maximum(np.asarray(loss_from, dtype=np.int64)[example] - start, 0) if len(example) else size
-    need = np.stack([size, np.ones_like(size), np.maximum(size - prompt, 0)], axis=1) / top
-    waiting = np.ones(len(size), dtype=bool)
-    left, offset, room = len(size), 0, np.ones(3)
-    while left:
-        fits = waiting & (need <= room + 1e-9).all(axis=1)
-        score = np.where(fits, need @ room, -1.0)
-        best = int(score.argmax())
-        if score[best] >= 0:
-            taken = int(size[best])
-            waiting[best] = False
-            left -= 1
+            file(i, done, length - done)
+    need = np.array([(size, 1, loss) for size, loss in kinds], dtype=np.int64).reshape(-1, 3)
+    waiting = np.ones(len(need), dtype=bool)
+    offset, room = 0, full.copy()
+    while waiting.any():
+        fits = np.flatnonzero(waiting & (need <= room).all(axis=1))
+        if len(fits):
+            pull = need[fits] / full**2
+            best = (pull @ room).argmax()
+            lead, kind = pull[best] - pull, fits[best]
+            # Equal ones follow until another kind has the larger product with the room that is left.
+            lost = lead @ need[kind]
+            turns = ((lead @ room)[lost > 0] / lost[lost > 0]).min(initial=len(rests[kind])) + 1
+            used = need[kind] > 0
+            times = int(min(turns, len(rests[kind]), (room[used] // need[kind][used]).min()))
+            size = int(need[kind, 0])
+            for _ in range(times):
+                pieces.append((*rests[kind].pop(), size, sequence, offset))
+                offset += size
+            room = room - times * need[kind]
         else:
-            best = int(np.where(waiting, size, -1).argmax())
-            gap, loss_gap = int(round(room[0] * top[0])), int(round(room[2] * top[2]))
-            taken = min(gap, int(prompt[best]) + loss_gap) if room[1] * top[1] > 0.5 else 0
-        if taken:
-            pieces.append((int(example[best]), int(start[best]), taken, sequence, offset))
-            offset += taken
-            room = room - np.array([taken, 1, max(0, taken - int(prompt[best]))]) / top
-            if waiting[best]:
-                start[best] += taken
-                size[best] -= taken
-                prompt[best] = max(0, prompt[best] - taken)
-                need[best] = np.array([size[best], 1, size[best] - prompt[best]]) / top
-        if not taken or room.min() < 1e-9:
-            sequence, offset, room = sequence + 1, 0, np.ones(3)
+            kind = np.where(waiting, need[:, 0], -1).argmax()
+            size, _, loss = need[kind].tolist()
+            taken = min(int(room[0]), size - loss + int(room[2]))
+            example, start = rests[kind].pop()
+            pieces.append((example, start, taken, sequence, offset))
+            rest = file(example, start + taken, size - taken)
+            if rest == len(need):
+                need = np.vstack([need, [size - taken, 1, min(loss, size - taken)]])
+                waiting = np.append(waiting, True)
+            waiting[rest] = True
+            room = np.zeros_like(full)
+        waiting[kind] = bool(rests[kind])
+        if not room.all():
+            sequence, offset, room = sequence + 1, 0, full.copy()
     return pieces
 
 
@@ -139,7 +157,7 @@ def pack_examples(
                     held.append((doc, np.concatenate([head, body, np.array([END_OF_TEXT], dtype="<u4")]), len(head)))
                     n_held += len(held[-1][1])
                 low = high
-                if n_held >= BLOCK_TOKENS:
+                if n_held >= BLOCK_TOKENS or len(held) >= BLOCK_TEXTS:
                     yield packed()
                     held.clear()
                     n_held = 0

@@ -56,6 +56,11 @@ def test_packing_holds_every_token_once_within_the_limits(examples):
         assert [o for o, _, _, _ in inside] == np.cumsum([0] + [k for _, k, _, _ in inside])[:-1].tolist()
 
 
+def test_a_million_empty_texts_fill_every_sequence():
+    pieces = pack([1] * 1_000_000 + [700], [0] * 1_000_001, Limits())
+    assert len(pieces) == 1_000_001 and pieces[-1][3] == 1_000_000 // 256
+
+
 def test_packed_ids_are_the_tokenizers(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
