@@ -2,15 +2,17 @@
 
 An item is far shorter than the documents that may quote it, so the resemblance
 of whole texts says nothing. Items are partitioned by size instead. Each size
-class fixes how many of an item's smallest shingle hashes (its MinHash sketch)
-are looked up among the shingles of every document: one more than the number of
-shingles that a quotation at the threshold can lack, so none is missed. Documents
-with a hit are read again and compared by exact shingle containment.
+class fixes how many of an item's shingle hashes (its sketch) are looked up among
+the shingles of every document: one more than the number of shingles that a
+quotation at the threshold can lack, so none is missed. A sketch takes the shingles
+that the fewest items hold, the smallest hashes among those, so a prompt that many
+items share leads to no candidates. Documents with a hit are read again and
+compared by exact shingle containment.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.scratch import Scratch
@@ -52,9 +54,12 @@ def find_contained(docs: DataFrame, items: DataFrame) -> DataFrame:
     known = scratch.save(with_shingles(items.where("item_id IS NOT NULL"), "item_id").where(F.size("shingles") > 0).distinct())
     size_class = F.pow(2, F.ceil(F.log2(F.size("shingles"))))
     sketch_size = (F.floor(size_class * (100 - CONTAINED_PERCENT) / 100) + 1).cast("int")
-    sketches = scratch.save(
-        known.select("item_id", F.explode(F.slice(F.array_sort("shingles"), F.lit(1), sketch_size)).alias("shingle"))
-    )
+    entry = F.xxhash64("item_id", "shingles").alias("entry")  # an id may come with several texts
+    placed = known.select("item_id", entry, sketch_size.alias("wanted"), F.explode("shingles").alias("shingle"))
+    holders = placed.groupBy("shingle").agg(F.count("*").alias("holders"))
+    rarest = Window.partitionBy("item_id", "entry").orderBy("holders", "shingle")
+    ranked = placed.join(holders, "shingle").withColumn("place", F.row_number().over(rarest))
+    sketches = scratch.save(ranked.where("place <= wanted").select("item_id", "shingle").distinct())
     hits = with_shingles(docs.where("doc_id IS NOT NULL"), "doc_id").select("doc_id", F.explode("shingles").alias("shingle"))
     candidates = scratch.save(hits.join(sketches, "shingle").select("doc_id", "item_id").distinct())
     texts = docs.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from martkit.llm import near_duplicates, neighbours
+from martkit.llm import contamination, near_duplicates, neighbours
 from martkit.llm.contamination import drop_contaminated, find_contained
 from martkit.llm.licences import find_licences
 from martkit.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
@@ -80,6 +80,21 @@ def test_quoted_items_are_found_inside_long_documents(spark):
     assert {r.doc_id for r in drop_contaminated(table, asked).collect()} == {None, *range(30, 43)}
 
 
+def test_items_that_share_a_prompt_meet_only_documents_that_quote_them(spark, monkeypatch):
+    rnd, saved = random.Random(3), []
+    words = lambda n: " ".join(f"w{rnd.randrange(10**6)}" for _ in range(n))
+    prompt = words(12)
+    items = [f"{prompt} {words(20)}" for _ in range(40)]
+    docs = [f"{words(30)} {prompt} {words(30)}" for _ in range(60)] + [f"{words(9)} {items[7]}"]
+    save = contamination.Scratch.save
+    monkeypatch.setattr(contamination.Scratch, "save", lambda self, table: saved.append(save(self, table)) or saved[-1])
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    asked = spark.createDataFrame([*enumerate(items), (7, words(30))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_contained(table, asked).collect()] == [(60, 7)]
+    candidates = next(t for t in saved if t.columns == ["doc_id", "item_id"])
+    assert candidates.count() == 1
+
+
 def test_neighbours_by_inner_product(spark):
     rng = np.random.default_rng(7)
     points = rng.normal(size=(600, 24)) * rng.uniform(0.5, 2, size=(600, 1))
