@@ -25,8 +25,8 @@ from martkit.llm.words import NOT_LETTER, blocks, split_words, vocabulary
 ORDERS = (2, 3, 4)
 BITS = 16
 UNKNOWN = "und"
-#: Long texts are read in chains of this many words; only the link across a cut is missed.
-CHAIN_WORDS = 250
+#: Long texts are labelled in chains of this many words, each read with some words before and after it.
+CHAIN_WORDS, AROUND_WORDS = 250, 25
 SAMPLE_PER_CLASS = 400
 SAMPLE_CHARS = 8_000
 LETTER = regex.compile(r"\p{L}")
@@ -61,11 +61,21 @@ def forward_backward(evidence: np.ndarray, lengths: np.ndarray, transitions: np.
     return posterior / posterior.sum(axis=1, keepdims=True), expected
 
 
-def chain_lengths(lengths: np.ndarray) -> np.ndarray:
-    """Cut texts of the given word counts into chains of ``CHAIN_WORDS``; every word is in one chain."""
-    begin = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    starts = np.flatnonzero((np.arange(len(begin)) - begin) % CHAIN_WORDS == 0)
-    return np.diff(np.append(starts, len(begin)))
+def overlapping_chains(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts of the given word counts into chains that overlap by the words around them.
+
+    Returns the word numbers of all chains, the chains' lengths, and which of these
+    words a chain labels; every word is labelled by exactly one chain.
+    """
+    end = np.repeat(np.cumsum(lengths), lengths)
+    begin = end - np.repeat(lengths, lengths)
+    cuts = np.flatnonzero((np.arange(len(end)) - begin) % CHAIN_WORDS == 0)
+    low = np.maximum(cuts - AROUND_WORDS, begin[cuts])
+    high = np.minimum(cuts + CHAIN_WORDS + AROUND_WORDS, end[cuts])
+    size = high - low
+    word = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
+    first = np.repeat(cuts, size)
+    return word, size, (word >= first) & (word < first + CHAIN_WORDS)
 
 
 @dataclass
@@ -79,7 +89,8 @@ class LanguageModel:
         words = split_words(texts, NOT_LETTER)
         known = vocabulary(words, ORDERS, BITS)
         evidence = np.stack([known.sums(w) for w in self.weights], axis=1)[known.index]
-        return words.text, forward_backward(evidence, chain_lengths(words.per_text()), self.transitions)[0]
+        word, lengths, labelled = overlapping_chains(words.per_text())
+        return words.text, forward_backward(evidence[word], lengths, self.transitions)[0][labelled]
 
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
         """Each text's language and its expected share of the words; no letters give ``und`` and 0."""
@@ -96,11 +107,11 @@ class LanguageModel:
 
 
 def code_switched(texts: Sequence[str], labels: Sequence[int], rng: np.random.Generator, span: int = 12) -> tuple[list[bytes], list[np.ndarray]]:
-    """Training chains: runs of up to ``span`` words from texts in random order, three runs a chain."""
+    """Training chains: all words of the texts in runs of up to ``span``, in random order, three runs a chain."""
     runs = []
     for text, label in zip(texts, labels, strict=True):
         found = regex.findall(r"[A-Za-z\u0080-\U0010FFFF]+", text.lower())
-        runs += [(found[i : i + span], label) for i in range(0, min(len(found), 20 * span), span)]
+        runs += [(found[i : i + span], label) for i in range(0, len(found), span)]
     picked = [runs[i] for i in rng.permutation(len(runs))]
     chains = [picked[i : i + 3] for i in range(0, len(picked), 3)]
     return [" ".join(w for run, _ in c for w in run).encode() for c in chains], [np.repeat([y for _, y in c], [len(run) for run, _ in c]) for c in chains]

@@ -55,6 +55,22 @@ def test_language_labels_words_of_switched_text():
     assert posterior.argmax(axis=1).tolist() == [0, 0, 1, 1]
 
 
+def test_chains_of_a_long_text_label_it_as_one_chain_would(monkeypatch):
+    rng = np.random.default_rng(8)
+    evidence, moves, lengths = rng.normal(size=(903, 3)), rng.normal(size=(3, 3)), np.array([1, 0, 700, 2, 200])
+    whole = language.forward_backward(evidence, lengths[lengths > 0], moves)[0]
+    word, chains, labelled = language.overlapping_chains(lengths)
+    assert word[labelled].tolist() == list(range(903)) and chains.max() <= language.CHAIN_WORDS + 2 * language.AROUND_WORDS
+    assert np.abs(language.forward_backward(evidence[word], chains, moves)[0][labelled] - whole).max() < 1e-6
+
+
+def test_every_word_of_a_training_text_is_learned_from():
+    texts = [" ".join(f"{letter}{'abcdefghij'[i % 10] * (i // 10 + 1)}" for i in range(700)) for letter in "xy"]
+    chains, labels = language.code_switched(texts, [0, 1], np.random.default_rng(1))
+    assert sorted(w for c in chains for w in c.decode().split()) == sorted(w for t in texts for w in t.split())
+    assert sum(map(len, labels)) == 1400
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(4)
     evidence, moves = rng.normal(size=(4, 3)), rng.normal(size=(3, 3))
