@@ -7,8 +7,8 @@ bins hash into buckets; within a bucket each document is compared with one
 centre only (a star), so a bucket of n documents gives n - 1 candidate pairs. A
 second round draws a few more centres in buckets whose documents are not yet in one
 component. What is still apart after that is compared in full by the smallest hashes
-of each set, crowded buckets after a split by further bands, so that no link is left
-to the choice of centres. Every candidate is confirmed on the full shingle sets.
+of each set, crowded buckets part by part, so that no link is left to the choice of
+centres. Every candidate is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ LINK_PERCENT = 75
 BANDS, BAND_BINS, BINS = 21, 3, 64
 #: Centres that a bucket gets in each star round.
 CENTRES = (1, 4)
-#: Buckets with more rows are split by a further band, at most this many times.
-BUCKET_ROWS, SPLITS = 2000, 2
+#: Buckets with more rows are compared in parts of about this size.
+BUCKET_ROWS = 2000
 #: Smallest hashes of a set that stand for it where a whole bucket is compared; smaller sets are compared exactly.
 LOWEST = 256
 #: Standard deviations by which a pair's sketches may agree less than those of sets at the threshold do on average.
@@ -221,29 +221,15 @@ def _alike_in_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"])
 
 
-def remaining_pairs(members: DataFrame, roots: DataFrame, marked: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+def remaining_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
     """Candidate pairs (``a``, ``b``) among ``members`` whose bucket still spans several components.
 
-    A crowded bucket, as a passage shared by many texts makes, is first split by the
-    buckets of its members in later bands: sets that may be linked share several
-    bands, sets with one passage in common rarely do. A bucket that stays crowded is
-    cut into parts, and every part meets every other.
+    A crowded bucket, as a passage shared by many texts makes, is cut into parts, and
+    every part meets every other in a group of its own.
     """
     rows = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    ready = None
-    for split in range(SPLITS + 1):
-        counts = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-        rows = scratch.save(rows.join(counts.where("low != high").select("bucket", "n"), "bucket"))
-        crowded = rows.where(F.col("n") > BUCKET_ROWS)
-        if split == SPLITS or crowded.isEmpty():
-            ready = rows if ready is None else ready.union(rows)
-            break
-        fitting = rows.where(F.col("n") <= BUCKET_ROWS)
-        ready = fitting if ready is None else ready.union(fitting)
-        later = F.posexplode(F.expr(f"slice(buckets, band + 2, {BANDS})")).alias("step", "other")
-        rows = crowded.join(marked.select("node", "buckets"), "node").select("*", later).select(
-            F.xxhash64("bucket", "other").alias("bucket"), "node", "size", "sketch", (F.col("band") + F.col("step") + 1).alias("band"), "root"
-        )
+    counts = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    ready = rows.join(counts.where("low != high").select("bucket", "n"), "bucket")
     parts = F.ceil(F.col("n") / BUCKET_ROWS).cast("int")
     own = F.pmod(F.xxhash64("node"), parts)
     lowest = F.transform(F.slice("shingles", 1, LOWEST), lambda h: F.shiftright(h, 32).cast("int"))
@@ -255,11 +241,11 @@ def remaining_pairs(members: DataFrame, roots: DataFrame, marked: DataFrame, set
 def near_duplicate_links(docs: DataFrame, marks: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root`` of every shingle set linked to a different one."""
     first = marks.join(groups.select(F.col("first_id").alias("doc_id"), "node"), ["doc_id", "node"]).dropDuplicates(["node"])
-    placed = first.select("node", F.col("n_shingles").alias("size"), "sketch", F.posexplode("buckets").alias("band", "bucket"))
+    placed = first.select("node", F.col("n_shingles").alias("size"), "sketch", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").count().where("count > 1")
     members = scratch.save(placed.join(shared.select("bucket"), "bucket"))
-    marked = scratch.save(first.join(members.select("node").distinct(), "node").select("node", F.col("doc_id").alias("first_id"), "buckets"))
-    sets = scratch.save(full_sets(docs, marked.select("node", "first_id")))
+    marked = scratch.save(first.join(members.select("node").distinct(), "node").select("node", F.col("doc_id").alias("first_id")))
+    sets = scratch.save(full_sets(docs, marked))
 
     roots, tried, links = None, None, None
     for turn, drawn in enumerate(CENTRES):
@@ -274,7 +260,7 @@ def near_duplicate_links(docs: DataFrame, marks: DataFrame, groups: DataFrame, s
         )
         # Centres leave their bucket once all others have been compared with them; settled buckets leave whole.
         compared = scratch.save(labelled.join(centres, "bucket"))
-        members = compared.where("NOT exists(centres, c -> c.node = node)").select("bucket", "node", "size", "sketch", "band")
+        members = compared.where("NOT exists(centres, c -> c.node = node)").select("bucket", "node", "size", "sketch")
         smaller = F.least("size", "centre.size")
         pairs = (
             compared.withColumn("centre", F.explode("centres"))
@@ -289,7 +275,7 @@ def near_duplicate_links(docs: DataFrame, marks: DataFrame, groups: DataFrame, s
         tried = pairs if tried is None else tried.union(pairs)
         links = found if links is None else links.union(found)
         roots = connected_components(links, scratch)
-    rest = scratch.save(remaining_pairs(members, roots, marked, sets, scratch).join(tried, ["a", "b"], "left_anti"))
+    rest = scratch.save(remaining_pairs(members, roots, sets).join(tried, ["a", "b"], "left_anti"))
     found = scratch.save(confirmed_links(rest, sets))
     return roots if found.isEmpty() else connected_components(links.union(found), scratch)
 

@@ -54,7 +54,7 @@ def test_components_equal_brute_force(spark):
 
 
 def test_texts_around_one_passage_link_only_where_the_rest_agrees(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 20)  # so that buckets of the passage are split and cut into parts
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 20)  # so that buckets of the passage are cut into parts
     rnd = random.Random(9)
     passage, texts = [f"p{i}" for i in range(60)], []
     for _ in range(80):
