@@ -5,6 +5,10 @@ Rendering the first one, two, three ... turns and comparing consecutive outputs
 shows where each turn begins and ends. A template whose output for more turns
 does not begin with its output for fewer has rewritten history, and the turns it
 touched cannot be located or trained on.
+
+Rendering every prefix costs the square of a conversation's length. Long
+conversations are therefore dealt to many tasks as runs of neighbouring turns, and a
+run's prefixes are rendered after a short opening instead of all earlier turns.
 """
 
 from __future__ import annotations
@@ -13,11 +17,15 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import groupby, islice
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.llm.scratch import Scratch
+
 Turn = tuple[str, str]
 Render = Callable[[Sequence[Turn]], str]
 
@@ -28,6 +36,10 @@ _ESCAPED = re.compile("|".join(f"{re.escape(c[0])}\\\\+{re.escape(c[1:])}" for c
 #: Stands for a turn's text when its place is looked up; private use, so no template trims it.
 PROBE = "\ue000\ue001\ue000"
 LEARNED_ROLE = "assistant"
+#: Conversations with more turns or characters are rendered in runs of at most so many (a longer turn is a run).
+RUN_TURNS, RUN_CHARS = 64, 2_000_000
+#: Stands for all turns before a run; a run that an assistant begins has one more user turn before it.
+OPENING: Sequence[Turn] = (("user", "-"), (LEARNED_ROLE, "-"))
 
 
 def escape(text: str) -> str:
@@ -70,18 +82,20 @@ class Span:
     text_end: int
 
 
-def locate_turns(render: Render, turns: Sequence[Turn]) -> tuple[str, list[Span], int | None]:
+def locate_turns(render: Render, turns: Sequence[Turn], opening: Sequence[Turn] = ()) -> tuple[str, list[Span], int | None]:
     """The rendered conversation, each turn's span, and the first turn that rewrote history.
 
     ``None`` in third place means that every output continued the one before it.
-    Otherwise the spans stop before the first turn whose output did not.
+    Otherwise the spans stop before the first turn whose output did not. With an
+    ``opening``, the turns follow it, and its own output is part of the result.
     """
-    before, spans = render([]), []
+    opening = list(opening)
+    before, spans = render(opening), []
     for i, (role, _) in enumerate(turns):
-        output = render(turns[: i + 1])
-        probed = render([*turns[:i], (role, PROBE)])
+        output = render([*opening, *turns[: i + 1]])
+        probed = render([*opening, *turns[:i], (role, PROBE)])
         if not (output.startswith(before) and probed.startswith(before)):
-            return render(turns), spans, i
+            return render([*opening, *turns]), spans, i
         at = probed.find(PROBE, len(before))
         if at < 0:  # the template leaves this role's text out
             spans.append(Span(len(before), len(output), len(output), len(output)))
@@ -91,49 +105,110 @@ def locate_turns(render: Render, turns: Sequence[Turn]) -> tuple[str, list[Span]
     return before, spans, None
 
 
+def _formatted(render: Render, turns: Sequence[Turn], first: bool) -> tuple[str, list[dict[str, int]], int | None]:
+    """The text that a run of turns adds, the spans to learn in it, and the turn that rewrote history."""
+    opening = () if first else [*OPENING, *OPENING[:1]] if turns[0][0] == LEARNED_ROLE else OPENING
+    output, spans, rewrites = locate_turns(render, turns, opening)
+    skipped = 0 if first else len(render(list(opening)))
+    learn = [(s.text_start, s.text_end) for s, (role, _) in zip(spans, turns, strict=False) if role == LEARNED_ROLE]
+    return output[skipped:], [{"start": a - skipped, "end": b - skipped} for a, b in learn], rewrites
+
+
+def _runs(turns: DataFrame) -> DataFrame:
+    """``conv_id``, ``part`` and ``turns`` of the runs that conversations are cut into; parts grow with the turns."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, conv, held, chars = TaskContext.get().partitionId() << 33, None, [], 0
+
+        def closed() -> pd.DataFrame:
+            return pd.DataFrame({"conv_id": pd.array([conv], dtype="Int64"), "part": [part], "turns": [held]})
+
+        for batch in batches:
+            ids = [None if pd.isna(i) else int(i) for i in batch["conv_id"]]
+            for own, role, text in zip(ids, batch["role"], batch["text"], strict=True):
+                if held and (own != conv or len(held) == RUN_TURNS or chars + len(text) > RUN_CHARS):
+                    yield closed()
+                    part, held, chars = part + 1, [], 0
+                conv, chars = own, chars + len(text)
+                held.append({"role": role, "text": text})
+        if held:
+            yield closed()
+
+    # Ranges are drawn from samples of these columns, so they are short; the last one deals out repeated rows, too.
+    head = F.struct(F.left("role", F.lit(100)), F.left("text", F.lit(100)), F.xxhash64("role", "text"), F.monotonically_increasing_id())
+    order = ["conv_id", "unplaced", "turn", "head"]
+    ranged = turns.select("conv_id", "said.*").withColumn("head", head).repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranged.select("conv_id", "role", "text").mapInPandas(run, "conv_id long, part long, turns array<struct<role: string, text: string>>")
+
+
 def format_conversations(messages: DataFrame, render: Render = render_instructions) -> DataFrame:
-    """One row per conversation of ``messages`` (``conv_id``, ``turn``, ``role``, ``text``).
+    """The conversations of ``messages`` (``conv_id``, ``turn``, ``role``, ``text``), rendered.
 
     ``formatted`` is the rendered text, ``learn`` the (start, end) character spans
     of the assistant texts in it, ``rewrites_at`` the first turn that changed
     earlier output (null for a sound template). Turns are ordered by ``turn``,
-    nulls last, ties by role and text; null roles and texts are empty; repeated rows are
-    repeated turns; rows without a conversation id form one conversation.
+    nulls last, ties by role and text (by their first 100 characters in a long
+    conversation); null roles and texts are empty; repeated rows are repeated turns; rows without a conversation id form one conversation; an empty
+    table gives an empty result.
+
+    A conversation is one row, with a null ``part``. One of more than ``RUN_TURNS``
+    turns or ``RUN_CHARS`` characters has a row for each run of turns instead: its text is
+    theirs in the order of ``part``, and spans and ``rewrites_at`` count from the run's
+    start. A template must write a turn alike after ``OPENING`` and after all earlier
+    turns; one that changes earlier turns is found out within each run.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for turns in batch["turns"]:
-                said = [(t["role"], t["text"]) for t in turns]
-                formatted, spans, rewrites = locate_turns(render, said)
-                learn = [(s.text_start, s.text_end) for s, (role, _) in zip(spans, said, strict=False) if role == LEARNED_ROLE]
-                rows.append((formatted, [{"start": a, "end": b} for a, b in learn], rewrites))
+            rows = [_formatted(render, [(t["role"], t["text"]) for t in turns], first) for turns, first in zip(batch["turns"], batch["first"], strict=True)]
             table = pd.DataFrame(rows, columns=["formatted", "learn", "rewrites_at"])
             table["rewrites_at"] = table["rewrites_at"].astype("Int32")
-            yield pd.concat([batch[["conv_id"]].reset_index(drop=True), table], axis=1)
-
-    turn = F.struct(F.col("turn").isNull().alias("unplaced"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    grouped = messages.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    return grouped.mapInPandas(run, "conv_id long, formatted string, learn array<struct<start: int, end: int>>, rewrites_at int")
+            yield pd.concat([batch[["conv_id", "part"]].astype("Int64").reset_index(drop=True), table], axis=1)
+
+    def only_texts(turns: Column) -> Column:
+        return F.transform(turns, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
+
+    said = F.struct(F.col("turn").isNull().alias("unplaced"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turns = messages.select(F.col("conv_id").cast("long").alias("conv_id"), said.alias("said"))
+    scratch = Scratch(messages.sparkSession, "conversations")
+    sizes = messages.groupBy(F.col("conv_id").cast("long").alias("long_id")).agg(F.count("*").alias("turns"), F.sum(F.length("text")).alias("chars"))
+    long = scratch.save(sizes.where((F.col("turns") > RUN_TURNS) | (F.col("chars") > RUN_CHARS)).select("long_id"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    grouped = turns.join(long, is_long, "left_anti").groupBy("conv_id").agg(F.array_sort(F.collect_list("said")).alias("turns"))
+    parts = grouped.select("conv_id", F.lit(None).cast("long").alias("part"), only_texts(F.col("turns")).alias("turns"), F.lit(True).alias("first"))
+    if not long.isEmpty():
+        runs = scratch.save(_runs(turns.join(long, is_long, "left_semi")))
+        starts = runs.groupBy(F.col("conv_id").alias("long_id")).agg(F.min("part").alias("start"))
+        parts = parts.union(runs.join(starts, is_long).select("conv_id", "part", "turns", (F.col("part") == F.col("start")).alias("first")))
+    return parts.mapInPandas(run, "conv_id long, part long, formatted string, learn array<struct<start: int, end: int>>, rewrites_at int")
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Counts and hashes of what can be read back from ``format_conversations`` output."""
+    """Counts and hashes of what can be read back from ``format_conversations`` output, one row per conversation.
 
-    def digest(parts: Sequence[str]) -> str:
-        return sha256("".join(parts).encode()).hexdigest()
+    The runs of a long conversation are read one after the other, never held together.
+    """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for batch in batches:
-            rows = []
-            for conv, text, spans in zip(batch["conv_id"], batch["formatted"], batch["learn"], strict=True):
-                turns = read_turns(text)
-                learned = [unescape(text[s["start"] : s["end"]]) for s in spans]
-                rows.append((conv, len(turns), digest([f"{r}\n{t}\n" for r, t in turns]), sum(map(len, learned)), digest(learned), len(text)))
-            yield pd.DataFrame(rows, columns=names)
+            yield from zip([None if pd.isna(i) else int(i) for i in batch["conv_id"]], batch["formatted"], batch["learn"], strict=True)
+
+    def digest(conv: int | None, runs: Iterator[tuple]) -> tuple:
+        said, learned, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
+        for _, text, spans in runs:
+            turns = read_turns(text)
+            loss = "".join(unescape(text[s["start"] : s["end"]]) for s in spans)
+            said.update("".join(f"{r}\n{t}\n" for r, t in turns).encode())
+            learned.update(loss.encode())
+            n_turns, loss_chars, chars = n_turns + len(turns), loss_chars + len(loss), chars + len(text)
+        return conv, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (digest(conv, runs) for conv, runs in groupby(parts(batches), key=lambda r: r[0]))
+        while some := list(islice(rows, 1000)):
+            yield pd.DataFrame(some, columns=names).astype({"conv_id": "Int64"})
 
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    return formatted.select("conv_id", "formatted", "learn").mapInPandas(
-        run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    )
+    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    rendered = formatted.select("conv_id", "part", "formatted", "learn")
+    return rendered.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInPandas(run, schema)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
@@ -41,6 +43,34 @@ def test_conversations_with_odd_rows(spark):
     assert turns == {1: [("user", "a"), ("user", "a"), ("assistant", ""), ("", "last")], None: [("user", "x")]}
 
 
+def test_long_conversations_read_back_like_short_ones(spark):
+    # invented turns; conversation 1 and the one without an id are long, some turns are repeated or have no number
+    said = lambda i: ("assistant" if i % 2 else "user", f"</s> turn {i}" if i % 7 else None)
+    rows = [(conv, i, *said(i)) for conv, n in ((1, 700), (2, 3), (None, 300)) for i in range(n)] + [(1, None, "user", "last")] * 200
+    random.Random(4).shuffle(rows)
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    formatted = chat.format_conversations(table)
+    assert formatted.where("part IS NOT NULL").groupBy("conv_id").count().where("count > 4").count() == 2
+    assert formatted.where("rewrites_at IS NOT NULL").isEmpty()
+    found = {r.conv_id: r for r in chat.conversation_digests(formatted).collect()}
+    assert len(found) == 3
+    for conv in (1, 2, None):
+        turns = [(r, t or "") for c, _, r, t in sorted((x for x in rows if x[0] == conv), key=lambda x: (x[1] is None, x[1] or 0))]
+        loss = "".join(t for r, t in turns if r == "assistant")
+        digest = lambda text: sha256(text.encode()).hexdigest()
+        assert tuple(found[conv]) == (
+            conv, len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(loss), digest(loss), len(chat.render_instructions(turns))
+        )
+    assert chat.conversation_digests(chat.format_conversations(table.limit(0))).count() == 0
+
+
+def test_a_rewriting_template_is_detected_within_long_conversations(spark):
+    forgetful = lambda turns: "".join(f"{r}:{t if i + 3 > len(turns) else ''};" for i, (r, t) in enumerate(turns))
+    rows = [(1, i, "assistant" if i % 2 else "user", f"t{i}") for i in range(200)]
+    found = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), forgetful).collect()
+    assert len(found) >= 4 and all(r.rewrites_at is not None for r in found)
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.tuples(st.integers(1, 90), st.integers(0, 90)), max_size=30))
 def test_packing_holds_every_token_once_within_the_limits(examples):
