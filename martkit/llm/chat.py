@@ -154,7 +154,7 @@ def format_conversations(messages: DataFrame, render: Render = render_instructio
     A conversation is one row, with a null ``part``. One of more than ``RUN_TURNS``
     turns or ``RUN_CHARS`` characters has a row for each run of turns instead: its text is
     theirs in the order of ``part``, and spans and ``rewrites_at`` count from the run's
-    start. A template must write a turn alike after ``OPENING`` and after all earlier
+    start. These rows follow one another in one partition. A template must write a turn alike after ``OPENING`` and after all earlier
     turns; one that changes earlier turns is found out within each run.
     """
 
@@ -175,18 +175,22 @@ def format_conversations(messages: DataFrame, render: Render = render_instructio
     long = scratch.save(sizes.where((F.col("turns") > RUN_TURNS) | (F.col("chars") > RUN_CHARS)).select("long_id"))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     grouped = turns.join(long, is_long, "left_anti").groupBy("conv_id").agg(F.array_sort(F.collect_list("said")).alias("turns"))
-    parts = grouped.select("conv_id", F.lit(None).cast("long").alias("part"), only_texts(F.col("turns")).alias("turns"), F.lit(True).alias("first"))
-    if not long.isEmpty():
-        runs = scratch.save(_runs(turns.join(long, is_long, "left_semi")))
-        starts = runs.groupBy(F.col("conv_id").alias("long_id")).agg(F.min("part").alias("start"))
-        parts = parts.union(runs.join(starts, is_long).select("conv_id", "part", "turns", (F.col("part") == F.col("start")).alias("first")))
-    return parts.mapInPandas(run, "conv_id long, part long, formatted string, learn array<struct<start: int, end: int>>, rewrites_at int")
+    whole = grouped.select("conv_id", F.lit(None).cast("long").alias("part"), only_texts(F.col("turns")).alias("turns"), F.lit(True).alias("first"))
+    schema = "conv_id long, part long, formatted string, learn array<struct<start: int, end: int>>, rewrites_at int"
+    if long.isEmpty():
+        return whole.mapInPandas(run, schema)
+    runs = scratch.save(_runs(turns.join(long, is_long, "left_semi")))
+    starts = runs.groupBy(F.col("conv_id").alias("long_id")).agg(F.min("part").alias("start"))
+    placed = runs.join(starts, is_long).select("conv_id", "part", "turns", (F.col("part") == F.col("start")).alias("first"))
+    return whole.mapInPandas(run, schema).union(placed.mapInPandas(run, schema).repartition("conv_id").sortWithinPartitions("conv_id", "part"))
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Counts and hashes of what can be read back from ``format_conversations`` output, one row per conversation.
 
-    The runs of a long conversation are read one after the other, never held together.
+    The runs of a long conversation are read one after the other, never held together. They
+    must follow one another in one partition, as ``format_conversations`` leaves them; a table
+    that was stored in between is first repartitioned by ``conv_id`` and sorted by ``part``.
     """
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
@@ -210,5 +214,4 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    rendered = formatted.select("conv_id", "part", "formatted", "learn")
-    return rendered.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInPandas(run, schema)
+    return formatted.select("conv_id", "formatted", "learn").mapInPandas(run, schema)
