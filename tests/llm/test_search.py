@@ -141,6 +141,22 @@ def test_licence_notices_are_named_and_ordinary_text_is_not(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found if r.family != "unknown"} == {(100, 1, "mit"), (101, 0, "apache-2.0")}
 
 
+def test_licences_are_named_in_many_wordings(spark):
+    # common ways to name a licence, and invented sentences that only sound alike
+    lgpl = "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation"
+    want = {
+        "Licensed under the GNU General Public License v2": "gpl", "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "MIT License": "mit", lgpl: "lgpl",
+        "This file is made available under the Eclipse Public License 2.0": "unknown", "Distributed under the Boost Software License, Version 1.0.": "unknown",
+        "ISC License": "unknown", "Licensed under the EUPL License": "unknown", "Released under the Quillfeather License": "unknown",
+        "The hotel released the room into the public domain of guests": None, "The officer asked for my license and the papers of the car": None,
+    }
+    rnd = random.Random(8)
+    plain = [" ".join(f"w{rnd.randrange(300)}" for _ in range(30)) for _ in range(60)]
+    found = find_licences(spark.createDataFrame(list(enumerate([*want, *plain])), "doc_id long, text string")).collect()
+    named = {(r.doc_id, r.family) for r in found}
+    assert named == {(i, family) for i, family in enumerate(want.values()) if family}
+
+
 def test_wrapped_licence_notices_are_found_whole(spark):
     # the usual opening lines of three licences, set in invented text
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"
