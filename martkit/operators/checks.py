@@ -258,9 +258,10 @@ def _on_one_side(a: DataFrame, b: DataFrame, tag: str) -> DataFrame:
 
     Each side is computed once and all rows are grouped once. NULLs compare equal.
     """
-    both = a.withColumn("__side", F.lit("a_minus_b")).union(b.withColumn("__side", F.lit("b_minus_a")))
-    sides = both.groupBy(*a.columns).agg(F.min("__side").alias(tag), F.max("__side").alias("__other"))
-    return sides.where(F.col(tag) == F.col("__other")).drop("__other")
+    both = a.withColumn("__a", F.lit(True)).union(b.withColumn("__a", F.lit(False)))
+    sides = both.groupBy(*a.columns).agg(F.min("__a").alias("__all_a"), F.max("__a").alias("__any_a"))
+    side = F.when(F.col("__any_a"), "a_minus_b").otherwise("b_minus_a")
+    return sides.where(F.col("__all_a") == F.col("__any_a")).select(*a.columns, side.alias(tag))
 
 
 def check_equality(

@@ -51,6 +51,21 @@ def deduplicate(df: DataFrame, partition_by: Sequence[Column | str], order_by: S
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
+#: Rows that one task gets of a table dealt by ``dealt_by_key``.
+ROWS_PER_TASK = 250_000
+
+
+def dealt_by_key(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """``df`` of about ``rows`` rows, dealt by ``key`` to tasks of about ``ROWS_PER_TASK`` rows.
+
+    Spark merges the partitions of other shuffles up to a number of compressed
+    bytes. Rows with keys in sequence compress so well that many million of them
+    would be sorted in one task.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    return df.repartition(parts, key)
+
+
 def slugify(value: str) -> str:
     """Lower-case; runs of spaces or dashes to '_'; other symbols dropped; '_' before a leading digit."""
     s = re.sub(r"[ -]+", "_", str(value).lower())

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import checks as chk
+from martkit.operators.reshape import dealt_by_key
 from martkit.operators.suite import Check, run_checks
-from martkit.plans import staging
+from martkit.plans import marts, staging
 from martkit.plans.build import customer_history_snapshot as build_history
 from martkit.plans.project import Project
 from martkit.operators.enrich import url_breakdown
@@ -38,6 +39,12 @@ def _fct_with_status(p: Project) -> DataFrame:
     return p.fct_orders.join(status, "order_id", "left")
 
 
+def _by_order(p: Project) -> tuple[DataFrame, DataFrame]:
+    """Staged orders and paid amounts, both dealt by order to tasks of a bounded number of rows."""
+    rows = p.source("shop_orders").count()
+    return dealt_by_key(p.stg_orders, "order_id", rows), dealt_by_key(p.order_payments, "order_id", rows)
+
+
 # one builder per check: Project -> violations ---------------------------------
 
 def v_unique(p: Project) -> DataFrame:
@@ -74,7 +81,8 @@ def v_fewer_rows_than(p: Project) -> DataFrame:
 def v_equality(p: Project) -> DataFrame:
     """Rows of fct_orders and of the order fact with status found on one side only."""
     cols = ["order_id", "customer_id", "order_date", "amount"]
-    return chk.check_equality(p.fct_orders, p.order_status_fact, compare_columns=cols, precision=2).select(
+    sources = _by_order(p)
+    return chk.check_equality(marts.fct_orders(*sources), marts.order_status_fact(*sources), compare_columns=cols, precision=2).select(
         "order_id", "customer_id", "order_date", F.col("amount").cast("decimal(30,2)").alias("amount"), "which_diff"
     )
 

@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators import checks as C
+from martkit.operators import reshape
 from martkit.operators.suite import Check, run_checks
+from martkit.plans import quality
+from martkit.sources import read_source
 
 
 def rows(df):
@@ -197,3 +200,10 @@ def test_fewer_rows_than_grouped_strict(spark):
     assert strict == {("x", 1), (None, 0), ("y", 0)}
     strict_b = {(r.g, r.row_count_delta) for r in C.check_fewer_rows_than(b, a, by=["g"], strict=True).collect()}
     assert strict_b == {("x", 0), (None, 1), ("y", 1)}
+
+
+def test_equality_of_order_facts_is_dealt_to_tasks_of_bounded_size(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(reshape, "ROWS_PER_TASK", 50)
+    root = f"{data_dir}/sf0.001"
+    orders = read_source(spark, root, "shop_orders").count()
+    assert quality.check_equality(spark, root).rdd.getNumPartitions() >= orders / 50
