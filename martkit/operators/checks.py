@@ -170,10 +170,18 @@ def check_unique_combination(df: DataFrame, columns: Sequence[str]) -> DataFrame
 
 
 def check_cardinality_equality(df: DataFrame, column: str, to: DataFrame, field: str) -> DataFrame:
-    """(value, num_rows) pairs found on one side only, tagged with ``side``. NULL is a value."""
-    a = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("num_rows"))
-    b = to.groupBy(F.col(field).alias("value")).agg(F.count(F.lit(1)).alias("num_rows"))
-    return _on_one_side(a, b, "side")
+    """(value, num_rows) pairs found on one side only, tagged with ``side``. NULL is a value.
+
+    Both columns are counted in one grouping that holds two numbers per value.
+    """
+    tagged = df.select(F.col(column).alias("value"), F.lit(True).alias("__a")).union(to.select(F.col(field), F.lit(False)))
+    counts = tagged.groupBy("value").agg(F.count_if("__a").alias("a_minus_b"), F.count_if(~F.col("__a")).alias("b_minus_a"))
+    return (
+        counts.where("a_minus_b != b_minus_a")
+        .unpivot("value", ["a_minus_b", "b_minus_a"], "side", "num_rows")
+        .where("num_rows > 0")
+        .select("value", "num_rows", "side")
+    )
 
 
 def _counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:

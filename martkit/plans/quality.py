@@ -114,7 +114,7 @@ def v_not_empty_string(p: Project) -> DataFrame:
 
 def v_cardinality_equality(p: Project) -> DataFrame:
     """(order, row count) pairs that differ between the order fact and staged payments."""
-    return chk.check_cardinality_equality(p.fct_orders, "order_id", p.stg_payments, "order_id")
+    return chk.check_cardinality_equality(marts.fct_orders(*_by_order(p)), "order_id", p.stg_payments, "order_id")
 
 
 def v_not_null_proportion(p: Project) -> DataFrame:

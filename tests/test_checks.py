@@ -90,6 +90,12 @@ def test_cardinality_equality(spark):
         [(1, 2, "a_minus_b"), (2, 1, "a_minus_b"), (1, 1, "b_minus_a"), (2, 2, "b_minus_a")], key=str)
 
 
+def test_cardinality_equality_counts_without_sorting_the_values(spark, capsys):
+    a = spark.createDataFrame([(1,), (None,)], "v int")
+    C.check_cardinality_equality(a, "v", a, "v").explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_equal_rowcount_and_fewer_rows(spark):
     a = spark.createDataFrame([("x",), ("x",), ("y",), (None,)], "s string")
     b = spark.createDataFrame([("x",), ("z",), (None,)], "s string")
