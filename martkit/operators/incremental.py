@@ -147,21 +147,32 @@ def load_append(store: StoredTable, batch: DataFrame, note: Note = None) -> None
     store.append(batch, note)
 
 
-def _hit_partitions(store: StoredTable, batch: DataFrame, key: list[str]) -> set:
-    """Partitions with stored rows whose key is in the batch; only partition values reach the driver."""
+def _hit_partitions(store: StoredTable, batch: DataFrame, key: list[str], within: set | None = None) -> set:
+    """Partitions, of those in ``within`` or all, with stored rows whose key is in the batch; only partition values reach the driver."""
     p = store.partition_by
-    hits = store.read().select(*key, p).join(batch.select(*key), key, "left_semi")
+    if within is not None and not within & store.partitions():
+        return set()
+    hits = store.read(within).select(*key, p).join(batch.select(*key), key, "left_semi")
     return {r[0] for r in hits.select(p).distinct().collect()}
 
 
 def load_merge(
-    store: StoredTable, batch: DataFrame, unique_key: str | Sequence[str], check_keys: bool = True, note: Note = None
+    store: StoredTable,
+    batch: DataFrame,
+    unique_key: str | Sequence[str],
+    check_keys: bool = True,
+    note: Note = None,
+    within: set | None = None,
 ) -> None:
-    """Full-row upsert; ``check_keys=False`` when the batch is unique by construction."""
+    """Full-row upsert; ``check_keys=False`` when the batch is unique by construction.
+
+    A caller that knows which partitions can hold keys of the batch names them in
+    ``within``, and the others are not searched.
+    """
     key = _keys(unique_key)
     if check_keys:
         _unique_keys(batch, key)
-    hit = _hit_partitions(store, batch, key)
+    hit = _hit_partitions(store, batch, key, within)
     store.replace_partitions(merge(store.read(hit), batch, key), hit, note)
 
 

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DecimalType,
     LongType,
@@ -30,7 +31,7 @@ from martkit.operators.drift import measure_drift
 from martkit.operators.store import StoredTable
 from martkit.plans import marts, staging
 from martkit.session import workspace
-from martkit.sources import read_source
+from martkit.sources import SCHEMAS, read_source
 
 log = logging.getLogger("martkit")
 
@@ -386,7 +387,29 @@ def payments_as_of(payments: DataFrame, run: dt.datetime) -> DataFrame:
     return staging.latest_captures(payments.where(F.col("batched_at") < F.lit(run)))
 
 
-def run_payment_ingest(store: StoredTable, payments: DataFrame, run: dt.datetime) -> None:
+#: Landing table columns, the months in which earlier captures of the payment say that it was created, and the month of arrival.
+CAPTURE_SCHEMA = StructType(
+    [*SCHEMAS["payments"], StructField("known_months", ArrayType(DateType())), StructField("arrived_month", DateType())]
+)
+
+
+class PaymentArrivals:
+    """The payment landing table stored by month of arrival, so that a run reads only what came in since the last."""
+
+    def __init__(self, payments: DataFrame, path: str):
+        self.captures = StoredTable(payments.sparkSession, path, CAPTURE_SCHEMA, "arrived_month")
+        if not self.captures.exists():
+            earlier = Window.partitionBy("id").orderBy("batched_at").rowsBetween(Window.unboundedPreceding, -1)
+            known = F.collect_set(F.trunc("created", "month").cast("date")).over(earlier)
+            self.captures.overwrite(payments.withColumns({"known_months": known, "arrived_month": F.trunc("batched_at", "month")}))
+
+    def between(self, since: dt.datetime | None, run: dt.datetime) -> DataFrame:
+        """Captures of the months from ``since``, or from the first, until ``run``."""
+        first = since.date().replace(day=1) if since else dt.date.min
+        return self.captures.read([m for m in self.captures.partitions() if m and first <= m <= run.date()])
+
+
+def run_payment_ingest(store: StoredTable, payments: DataFrame | PaymentArrivals, run: dt.datetime) -> None:
     """One high-water-mark run at ``run``, unless the target records it as done.
 
     The run's time and the new mark are recorded in the same step as its rows, so
@@ -395,11 +418,15 @@ def run_payment_ingest(store: StoredTable, payments: DataFrame, run: dt.datetime
     After a run every payment whose latest capture came before it is either
     loaded or at or below the high-water mark for good, so only captures that
     arrived since can enter the next batch: a run reads those, not the whole
-    landing table.
+    landing table. With ``PaymentArrivals`` it also searches the target only in
+    months under which earlier captures of the batch's payments can be stored.
     """
     since, mark = (dt.datetime.fromisoformat(v) if v else None for v in (store.note.get("run"), store.note.get("mark")))
     if since is not None and run <= since:
         return
+    arrivals = isinstance(payments, PaymentArrivals)
+    if arrivals:
+        payments = payments.between(since if mark else None, run)
     window = payments.where(F.col("batched_at") < F.lit(run))
     if mark is not None:
         window = window.where(F.col("batched_at") >= F.lit(since))
@@ -408,14 +435,17 @@ def run_payment_ingest(store: StoredTable, payments: DataFrame, run: dt.datetime
         source = source.where(F.col("created") > F.lit(mark))
     # the batch is read for its mark and then written: keep it so its deduplication
     # runs once (lost blocks are recomputed from lineage)
-    staged = staging.stage_payments(source).withColumn("created_month", F.trunc("created_at", "month")).persist()
-    newest = inc.high_water_mark(staged, "created_at") or mark
+    known = F.col("known_months") if arrivals else F.lit(None).cast("array<date>")
+    staged = staging.stage_payments(source.withColumn("known_months", known), also=["known_months"])
+    staged = staged.withColumn("created_month", F.trunc("created_at", "month")).persist()
+    found = staged.agg(F.max("created_at").alias("newest"), F.flatten(F.collect_set("known_months")).alias("months")).first()
+    newest, batch = found.newest or mark, staged.drop("known_months")
     note = {"run": run.isoformat(), "mark": newest.isoformat() if newest else None}
     try:
         if mark is None:
-            inc.load_full(store, staged, note)
+            inc.load_full(store, batch, note)
         else:
-            inc.load_merge(store, staged, "payment_id", check_keys=False, note=note)
+            inc.load_merge(store, batch, "payment_id", check_keys=False, note=note, within=set(found.months) if arrivals else None)
     finally:
         staged.unpersist()
 
@@ -426,8 +456,9 @@ def payment_store(spark: SparkSession, path: str) -> StoredTable:
 
 def payment_ingest_runs(spark: SparkSession, root: str, runs: list[dt.datetime]) -> DataFrame:
     """Staged payments after the given high-water-mark runs."""
-    payments = read_source(spark, root, "payments")
-    store = payment_store(spark, f"{workspace(spark, 'payments_ingest')}/stg_payments")
+    work = workspace(spark, "payments_ingest")
+    payments = PaymentArrivals(read_source(spark, root, "payments"), f"{work}/captures")
+    store = payment_store(spark, f"{work}/stg_payments")
     for run in runs:
         run_payment_ingest(store, payments, run)
     return store.read().drop("created_month")

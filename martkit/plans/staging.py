@@ -70,8 +70,8 @@ def cents_to_units(cents) -> F.Column:
     return (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(20,2)")
 
 
-def stage_payments(rows: DataFrame) -> DataFrame:
-    """Rename, convert cents to units, and drop payments created at or before 1900-01-01."""
+def stage_payments(rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Rename, convert cents to units, keep the columns ``also``, and drop payments created at or before 1900-01-01."""
     return rows.where(F.col("created") > F.lit(TIMESTAMP_FLOOR)).select(
         F.col("id").alias("payment_id"),
         F.col("orderid").alias("order_id"),
@@ -79,6 +79,7 @@ def stage_payments(rows: DataFrame) -> DataFrame:
         F.col("status"),
         cents_to_units(F.col("amount")).alias("amount"),
         F.col("created").alias("created_at"),
+        *also,
     )
 
 

@@ -43,6 +43,27 @@ def test_payment_ingest_matches_simulation(spark, data_dir):
     assert not problem, problem
 
 
+def test_payment_run_reads_new_arrivals_and_finds_payments_that_changed_their_date(spark, monkeypatch):
+    day = lambda month, d=10: dt.datetime(2024, month, d)
+    rows = [  # made up for the test: "moved" is captured again with a later date of creation
+        ("moved", 1, "coupon", "success", 100, day(1), day(1, 11)),
+        ("early", 2, "coupon", "success", 200, day(2), day(2, 11)),
+        ("moved", 1, "coupon", "success", 300, day(3), day(3, 11)),
+        ("new", 3, "coupon", "success", 400, day(3), day(3, 12)),
+    ]
+    work = workspace(spark, "test_arrivals")
+    payments = loads.PaymentArrivals(spark.createDataFrame(rows, loads.SCHEMAS["payments"]), f"{work}/captures")
+    store = loads.payment_store(spark, f"{work}/target")
+    read, months = StoredTable.read, []
+    monkeypatch.setattr(StoredTable, "read", lambda self, values=None: months.append((self, values)) or read(self, values))
+    for run in loads.monthly_run_times(dt.date(2024, 2, 1), dt.date(2024, 4, 1)):
+        months.clear()
+        loads.run_payment_ingest(store, payments, run)
+    assert all(values is not None and dt.date(2024, 2, 1) not in values for table, values in months if table is store)
+    assert [sorted(values) for table, values in months if table is not store] == [[dt.date(2024, 3, 1)]]
+    assert sorted((r.payment_id, int(r.amount)) for r in store.read().collect()) == [("early", 2), ("moved", 3), ("new", 4)]
+
+
 def test_rerunning_a_run_changes_nothing(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     once = loads.scheduled_load(spark, root, "delete_insert", RUNS)
