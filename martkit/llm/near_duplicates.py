@@ -18,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.components import connected_components
@@ -38,8 +38,8 @@ BUCKET_ROWS = 2000
 LOWEST = 256
 #: Standard deviations by which a pair's sketches may agree less than those of sets at the threshold do on average.
 TOLERANCE = 4.5
-#: Size of the bitmap of wanted documents: one megabyte.
-FILTER_BITS = 1 << 23
+#: Bits a wanted document gets in the bitmap that finds it again, and the bitmap's least and greatest size (1 and 16 MB).
+BITS_EACH, FILTER_BITS = 16, (1 << 23, 1 << 27)
 _BIN_SHIFT = np.uint64(64 - 6)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 #: For every bin, the order in which an empty bin looks for a filled one.
@@ -146,19 +146,20 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_shingles long, node binary, buckets array<long>, sketch binary")
 
 
-def _bit(doc_id: str) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
-
-
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``node`` and ``shingles``, the whole shingle set, for the ``wanted`` (``node``, ``first_id``).
 
-    A bitmap of fixed size, in which every wanted id sets one bit, keeps most other
+    A bitmap of bounded size, in which every wanted id sets one bit, keeps most other
     texts from being hashed and sent on; the join then leaves exactly the wanted.
     """
-    bits = wanted.select(_bit("first_id").alias("bit")).groupBy(F.shiftright("bit", 6).alias("at"))
+    size = min(max(1 << (BITS_EACH * wanted.count()).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
+
+    def bit_of(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(size)).alias("bit")
+
+    bits = wanted.select(bit_of("first_id")).groupBy(F.shiftright("bit", 6).alias("at"))
     found = bits.agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).collect()
-    bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bitmap = np.zeros(size // 64, dtype=np.int64)
     bitmap[[r.at for r in found]] = [r.bits for r in found]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,12 +169,11 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             texts = [(t or "").encode() for t in batch["text"]]
             for low, high in blocks(texts):
                 sets = shingle_sets(texts[low:high])
-                ids = batch["doc_id"].iloc[low:high].to_numpy()
-                yield pd.DataFrame({"doc_id": ids, "node": [_digest(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
+                yield pd.DataFrame({"node": [_digest(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
 
-    hashed = docs.where("doc_id IS NOT NULL").select("doc_id", "text", _bit("doc_id").alias("bit"))
-    sets = hashed.mapInPandas(run, "doc_id long, node binary, shingles array<long>")
-    return sets.join(wanted, "node").where("doc_id = first_id").dropDuplicates(["node"]).select("node", "shingles")
+    hashed = docs.where("doc_id IS NOT NULL").select("text", bit_of("doc_id"))
+    # Copies have equal sets, so any of them will do, and one shuffle by node serves the join and the choice.
+    return hashed.mapInPandas(run, "node binary, shingles array<long>").join(wanted, "node", "left_semi").dropDuplicates(["node"])
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -238,14 +238,23 @@ def remaining_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame) -> Da
     return met.select(*keys, "node", "size", "root", "sketch", "lowest").groupBy("bucket", "low", "high").applyInPandas(_alike_in_bucket, "a binary, b binary").distinct()
 
 
-def near_duplicate_links(docs: DataFrame, marks: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+def bucket_members(groups: DataFrame) -> DataFrame:
+    """``bucket``, ``node``, ``first_id``, ``size`` and ``sketch`` of the sets that share a bucket, one row per bucket.
+
+    Most buckets hold one set. So sets meet there by a short key alone, and only
+    those with company are given their sketch.
+    """
+    named = groups.where("first_id IS NOT NULL").withColumn("key", F.xxhash64("node"))
+    placed = named.select("key", F.explode("buckets").alias("bucket"))
+    shared = placed.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").select("bucket", "key")
+    return shared.join(named.select("key", "node", "first_id", "size", "sketch"), "key").drop("key")
+
+
+def near_duplicate_links(docs: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root`` of every shingle set linked to a different one."""
-    first = marks.join(groups.select(F.col("first_id").alias("doc_id"), "node"), ["doc_id", "node"]).dropDuplicates(["node"])
-    placed = first.select("node", F.col("n_shingles").alias("size"), "sketch", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").count().where("count > 1")
-    members = scratch.save(placed.join(shared.select("bucket"), "bucket"))
-    marked = scratch.save(first.join(members.select("node").distinct(), "node").select("node", F.col("doc_id").alias("first_id")))
-    sets = scratch.save(full_sets(docs, marked))
+    found = scratch.save(bucket_members(groups))
+    members = found.drop("first_id")
+    sets = scratch.save(full_sets(docs, scratch.save(found.select("node", "first_id").distinct())))
 
     roots, tried, links = None, None, None
     for turn, drawn in enumerate(CENTRES):
@@ -290,10 +299,12 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     marks = scratch.save(fingerprints(docs))
+    same = [F.first(c).alias(name) for c, name in (("n_shingles", "size"), ("buckets", "buckets"), ("sketch", "sketch"))]
     groups = scratch.save(
-        marks.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        marks.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *same)
     )
-    roots = near_duplicate_links(docs, marks, groups, scratch)
+    roots = near_duplicate_links(docs, groups, scratch)
+    groups = groups.select("node", "first_id", "copies")
     linked = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).where("copies > 1 OR root != node OR first_id IS NULL")
     linked = linked.union(groups.join(roots.where("root = node"), "node").select("node", "first_id", "copies", "root").where("copies = 1"))
     heads = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))

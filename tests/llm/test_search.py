@@ -66,6 +66,24 @@ def test_texts_around_one_passage_link_only_where_the_rest_agrees(spark, monkeyp
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(docs).collect()} == dict(enumerate(want))
 
 
+def test_shingle_sets_are_shuffled_once_and_sketches_only_for_shared_buckets(spark):
+    docs = spark.createDataFrame([(i, f"text {i // 2} of a few words") for i in range(6)] + [(2, "text 1 of a few words")], "doc_id long, text string")
+    marks = near_duplicates.fingerprints(docs)
+    groups = marks.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.lit(9).alias("size"), F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch"))
+    wanted = groups.select("node", "first_id").where("first_id < 4").localCheckpoint()
+    plan = lambda table: table._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        sets = near_duplicates.full_sets(docs, wanted)
+        assert plan(sets).count("Exchange hashpartitioning") == 2  # the sets and the wanted nodes
+        assert sets.count() == 2
+        members = near_duplicates.bucket_members(groups.localCheckpoint())
+        assert not any("sketch" in line for line in plan(members).splitlines() if "Generate explode" in line)
+        assert members.count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_quoted_items_are_found_inside_long_documents(spark):
     rnd = random.Random(6)
     word = lambda: f"w{rnd.randrange(10**5)}"
