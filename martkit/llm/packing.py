@@ -17,7 +17,8 @@ from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 0
 #: A block is packed once it holds so many tokens or texts.
 BLOCK_TOKENS, BLOCK_TEXTS = 1_000_000, 200_000
-BATCH_CHARS = 2_000_000
+#: Texts are taken out of a batch in parts of about this size.
+PART_BYTES = 500_000
 
 
 @dataclass(frozen=True)
@@ -109,6 +111,15 @@ def _encoder(ranks: bytes) -> WordEncoder:
     return WordEncoder(ranks)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``batch`` with about ``PART_BYTES`` of text, or one longer text more."""
+    sizes = [pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False) for c in ("text", "prompt")]
+    part = np.cumsum(sum(sizes), dtype=np.int64) // PART_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+    for low, high in zip(edges, edges[1:], strict=False):
+        yield batch.slice(low, high - low)
+
+
 def pack_examples(
     examples: DataFrame, ranks_path: str, limits: Limits = Limits(), prompt: str | None = None, keep_ids: bool = False
 ) -> DataFrame:
@@ -123,40 +134,34 @@ def pack_examples(
     with open(ranks_path, "rb") as file:
         ranks = file.read()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, base = _encoder(ranks), TaskContext.get().partitionId() << 40
         held: list[tuple[object, np.ndarray, int]] = []
         n_held = 0
 
-        def packed() -> pd.DataFrame:
+        def packed() -> pa.RecordBatch:
             nonlocal base
             rows = pack([len(ids) for _, ids, _ in held], [loss for _, _, loss in held], limits)
-            table = pd.DataFrame(rows, columns=["example", "start", "length", "sequence_id", "offset"])
-            table["sequence_id"] += base
-            base = int(table["sequence_id"].max()) + 1
+            example, start, length, sequence, offset = np.array(rows, dtype=np.int64).T
+            sequence = sequence + base
+            base = int(sequence.max()) + 1
             cut = [held[e][1][s : s + n] for e, s, n, _, _ in rows]
-            table["doc_id"] = pd.array([held[e][0] for e in table["example"]], dtype="Int64")
-            table["doc_tokens"] = [len(held[e][1]) for e in table["example"]]
-            table["ids_crc32"] = [crc32(ids.tobytes()) for ids in cut]
+            docs = pa.array([held[e][0] for e in example], pa.int64())
+            sums = pa.array([crc32(ids.tobytes()) for ids in cut], pa.int64())
+            sizes = pa.array([len(held[e][1]) for e in example], pa.int64())
+            table = [docs, pa.array(start), pa.array(length), sums, sizes, pa.array(sequence), pa.array(offset)]
             if keep_ids:
-                table["ids"] = [ids.astype(np.int32) for ids in cut]
-            return table[columns]
+                ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                table.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(cut).astype(np.int32))))
+            return pa.RecordBatch.from_arrays(table, columns)
 
         for batch in batches:
-            prompts = batch["prompt"].fillna("").tolist()
-            texts = batch["text"].fillna("").tolist()
-            ids = [None if pd.isna(i) else int(i) for i in batch["doc_id"]]
-            low = 0
-            while low < len(texts):
-                high, chars = low, 0
-                while high < len(texts) and (high == low or chars + len(texts[high]) <= BATCH_CHARS):
-                    chars += len(texts[high])
-                    high += 1
-                before = encoder.encode(prompts[low:high]) if prompt else [np.zeros(0, dtype="<u4")] * (high - low)
-                for doc, head, body in zip(ids[low:high], before, encoder.encode(texts[low:high]), strict=True):
+            for part in _parts(batch):
+                ids, texts, prompts = (part.column(c).to_pylist() for c in ("doc_id", "text", "prompt"))
+                before = encoder.encode([p or "" for p in prompts]) if prompt else [np.zeros(0, dtype="<u4")] * len(ids)
+                for doc, head, body in zip(ids, before, encoder.encode([t or "" for t in texts]), strict=True):
                     held.append((doc, np.concatenate([head, body, np.array([END_OF_TEXT], dtype="<u4")]), len(head)))
                     n_held += len(held[-1][1])
-                low = high
                 if n_held >= BLOCK_TOKENS or len(held) >= BLOCK_TEXTS:
                     yield packed()
                     held.clear()
@@ -166,8 +171,8 @@ def pack_examples(
 
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * keep_ids
     schema = ", ".join(f"{c} {'array<int>' if c == 'ids' else 'long'}" for c in columns)
-    source = examples.select("doc_id", "text", (F.col(prompt) if prompt else F.lit("")).cast("string").alias("prompt"))
-    return source.mapInPandas(run, schema)
+    source = examples.select(F.col("doc_id").cast("long"), "text", (F.col(prompt) if prompt else F.lit("")).cast("string").alias("prompt"))
+    return source.mapInArrow(run, schema)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -30,7 +30,21 @@ class WordEncoder:
     def __init__(self, ranks: bytes) -> None:
         merges = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=merges, special_tokens={END_MARK: len(merges)})
-        self._known: dict[int, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Keys of known words in order; word i has the ids from _start[i] on, _size[i] of them.
+        self._known = np.zeros(0, dtype=np.uint64)
+        self._start, self._size = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32)
+        self._ids = np.zeros(0, dtype="<u4")
+
+    def _learn(self, keys: np.ndarray, ids: list[np.ndarray]) -> None:
+        """Add new words, whose ``keys`` are in order, to the flat arrays that hold all known ones."""
+        at, size = np.searchsorted(self._known, keys), np.array([len(x) for x in ids], dtype=np.int32)
+        self._start = np.insert(self._start, at, len(self._ids) + np.cumsum(size) - size)
+        self._size = np.insert(self._size, at, size)
+        self._known = np.insert(self._known, at, keys)
+        self._ids = np.concatenate([self._ids, *ids])
 
     def _plain(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(self._encoding.encode(t, allowed_special="all"), dtype="<u4") for t in texts]
@@ -63,18 +77,16 @@ class WordEncoder:
         for i in np.flatnonzero(space > 1):
             key[i] ^= np.uint64(hash(words.data[begin[i] : words.start[i]].tobytes()) & (2**64 - 1))
         distinct, at, index = np.unique(key, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
         if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        new = [i for i, k in enumerate(keys) if k not in self._known]
-        raw = words.data.tobytes()
-        for i, ids in zip(new, self._plain([raw[begin[at[i]] : end[at[i]]].decode() for i in new]), strict=True):
-            self._known[keys[i]] = ids
-        parts = [self._known[k] for k in keys]
-        sizes = np.array([len(p) for p in parts])
-        flat, starts = np.concatenate(parts), np.cumsum(sizes) - sizes
-        taken = sizes[index]
+            self._forget()
+        place = np.searchsorted(self._known, distinct)
+        new = np.flatnonzero(self._known.take(place, mode="clip") != distinct) if len(self._known) else np.arange(len(distinct))
+        if len(new):
+            raw = words.data.tobytes()
+            self._learn(distinct[new], self._plain([raw[begin[i] : end[i]].decode() for i in at[new]]))
+        word = np.searchsorted(self._known, distinct)[index]
+        taken = self._size[word]
         ends = np.cumsum(taken)
-        ids = flat[np.repeat(starts[index] - ends + taken, taken) + np.arange(int(ends[-1]))]
+        ids = self._ids[np.repeat(self._start[word] - ends + taken, taken) + np.arange(int(ends[-1]))]
         per_text = np.bincount(words.text, weights=taken, minlength=len(texts)).astype(np.int64)
         return np.split(ids, np.cumsum(per_text)[:-1])

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_BYTES = 2_000_000
+#: A block's arrays take about a hundred times its bytes at their peak.
+BLOCK_BYTES = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _powers: dict[str, np.ndarray] = {}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from hashlib import sha256
 from zlib import crc32
 
@@ -16,6 +17,7 @@ from corpus_pipeline import packed_sequences
 from martkit.llm import chat
 from martkit.llm.packing import RANKS, Limits, pack, pack_examples
 from martkit.llm.sharding import assign_shards, least_loaded
+from martkit.llm.tokens import WordEncoder
 
 # invented texts that contain or nearly contain the template's marks
 MARKED = st.lists(st.sampled_from([*chat.CONTROLS, "[", "<", "\\", "INST]", "/s>", "ok", "\n", "é"]), max_size=8).map("".join)
@@ -129,3 +131,18 @@ def test_shards_keep_groups_whole_and_near_equal(spark):
         slots = sorted(r.slot for r in rows if r.shard == shard)
         assert slots == list(range(len(slots)))
     assert assign_shards(docs.limit(0)).count() == 0
+
+
+def test_known_words_are_held_in_a_few_bytes_each():
+    with open(f"{os.environ['TOKENIZER_DIR']}/{RANKS}", "rb") as file:
+        encoder = WordEncoder(file.read())
+    texts = [" ".join(f"w{i * 1000 + j}" for j in range(1000)) for i in range(60)]
+    encoder.encode(["a " * 240_000 + "a"])
+    tracemalloc.start()
+    whole = encoder.encode(texts)
+    again = encoder.encode(texts[::-1])[::-1]
+    size = sum(x.nbytes for x in whole + again)
+    held = tracemalloc.get_traced_memory()[0] - size
+    tracemalloc.stop()
+    assert all((a == b).all() for a, b in zip(whole, again, strict=True))
+    assert held < 60_000 * 60
