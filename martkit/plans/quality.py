@@ -8,6 +8,7 @@ and severity per check.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,15 @@ FORBIDDEN_METHODS = ("paypal", "store_credit")
 RECENCY_AS_OF = dt.datetime(2025, 1, 15)
 
 
+class CheckedProject(Project):
+    """The project with its payments deduplicated in tasks of a bounded number of captures."""
+
+    @cached_property
+    def stg_payments(self) -> DataFrame:
+        captures = self.source("payments")
+        return staging.stg_payments(dealt_by_key(captures, "id", captures.count()))
+
+
 def _views_with_parts(p: Project) -> DataFrame:
     return url_breakdown(p.source("page_views"))
 
@@ -34,17 +44,17 @@ def _known_order_ids(p: Project) -> DataFrame:
     return p.source("shop_orders").select("id").unionByName(p.source("order_changes").select("id"))
 
 
-def _fct_with_status(p: Project) -> DataFrame:
-    status = p.stg_orders.select("order_id", "status")
-    return p.fct_orders.join(status, "order_id", "left")
-
-
 def _by_order(p: Project) -> tuple[DataFrame, DataFrame]:
     """Staged orders and paid amounts, both dealt by order to tasks of a bounded number of rows."""
     rows = p.source("shop_orders").count()
     return dealt_by_key(p.stg_orders, "order_id", rows), dealt_by_key(p.order_payments, "order_id", rows)
 
 
+def _fct_with_status(p: Project) -> DataFrame:
+    orders, paid = _by_order(p)
+    return marts.fct_orders(orders, paid).join(orders.select("order_id", "status"), "order_id", "left")
+
+
 # one builder per check: Project -> violations ---------------------------------
 
 def v_unique(p: Project) -> DataFrame:
@@ -162,7 +172,7 @@ def v_accepted_range(p: Project) -> DataFrame:
 
 def _job(builder):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return builder(Project(spark, root))
+        return builder(CheckedProject(spark, root))
 
     job.__doc__ = builder.__doc__
     return job
@@ -192,7 +202,7 @@ check_accepted_range = _job(v_accepted_range)
 
 def check_non_negative_order_totals(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose staged payments, of any status, sum below zero."""
-    return chk.check_non_negative_total(Project(spark, root).stg_payments)
+    return chk.check_non_negative_total(CheckedProject(spark, root).stg_payments)
 
 
 SUITE = (
@@ -224,7 +234,7 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
 
     Each check's violations are stored under a fresh folder before counting.
     """
-    p = Project(spark, root)
+    p = CheckedProject(spark, root)
     checks = [
         Check(name, (lambda b=build: b(p)), failures, severity) for name, build, failures, severity in SUITE
     ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -213,3 +214,12 @@ def test_equality_of_order_facts_is_dealt_to_tasks_of_bounded_size(spark, data_d
     root = f"{data_dir}/sf0.001"
     orders = read_source(spark, root, "shop_orders").count()
     assert quality.check_equality(spark, root).rdd.getNumPartitions() >= orders / 50
+
+
+def test_more_payments_and_orders_give_more_tasks_not_larger_ones(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(reshape, "ROWS_PER_TASK", 100)
+    project = quality.CheckedProject(spark, f"{data_dir}/sf0.001")
+    for rows, check, key in (("payments", quality.v_expression_is_true, "id"), ("shop_orders", quality.v_equal_rowcount, "order_id")):
+        tasks = -(-project.source(rows).count() // 100)
+        plan = check(project)._jdf.queryExecution().executedPlan().toString()
+        assert tasks > 4 and re.search(rf"hashpartitioning\({key}#\d+L?, {tasks}\), REPARTITION_BY_NUM", plan)
